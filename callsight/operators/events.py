@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.operators import relations as R
-from callsight.operators.topics import _ranked, _relabel, _section_leg
+from callsight.operators.topics import _ranked, _relabel, _section_leg, rank_key
 from callsight.sources.catalog import Catalog
 
 
@@ -24,8 +24,9 @@ def company_top_events(cat: Catalog, uri: str, k: int = 30) -> DataFrame:
         .groupBy("label").agg(R.weighted_mean("n_copies").alias("confidence"))
         .filter(F.col("confidence").isNotNull())
     )
-    top = means.orderBy(F.desc("confidence"), F.asc("label")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("confidence"), F.asc("label")))
+    order = [rank_key("confidence").desc(), F.asc("label")]
+    top = means.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select("label", "confidence", rank.alias("rank"))
 
 
@@ -46,7 +47,7 @@ def top_event_classes_by_section(cat: Catalog, uri: str, labels: dict[str, str]
         )
         legs = leg if legs is None else legs.unionByName(leg)
     return (
-        _ranked(legs, "section", [F.desc("confidence"), F.asc("class")], k)
+        _ranked(legs, "section", [rank_key("confidence").desc(), F.asc("class")], k)
         .select("section", "class", _relabel("class", labels).alias("label"), "confidence", "rank")
     )
 

@@ -22,8 +22,13 @@ AsOf = str | _dt.datetime
 RANGE_BUCKET = 64
 
 
-def _direction(diff: str = "diff"):
-    return F.when(F.col(diff) > 0, "positive").when(F.col(diff) < 0, "negative")
+def _direction(diff: str = "diff", tolerance: float = 0.0):
+    return F.when(F.col(diff) > tolerance, "positive").when(F.col(diff) < -tolerance, "negative")
+
+
+# Equal mean scores reached through different row weights may differ in the last bits;
+# score differences within this tolerance count as zero (no direction).
+SCORE_TOLERANCE = 1e-9
 
 
 def _topic_stats(cat: Catalog, calls: DataFrame | None, name: str | None = None) -> DataFrame:
@@ -108,11 +113,21 @@ def topic_difference_by_score(cat: Catalog, uri: str, qa_title: str = R.QA_TITLE
         leg(qa_title, "qa_score").join(leg(md_title, "md_score"), "name")
         .filter(F.col("qa_score").isNotNull() & F.col("md_score").isNotNull())
         .withColumn("diff", F.col("qa_score") - F.col("md_score"))
-        .withColumn("direction", _direction())
+        .withColumn("direction", _direction("diff", SCORE_TOLERANCE))
         .select("name", "qa_score", "md_score", "diff", "direction")
     )
 
 
+# Means ranked against each other are compared after rounding to this many places, so
+# means that are equal in exact arithmetic tie (and fall to the name tie-break) even
+# when summation order leaves them a few ulps apart.
+RANK_DIGITS = 9
+
+
+def rank_key(col: str):
+    return F.round(F.col(col), RANK_DIGITS)
+
+
 def _ranked(df: DataFrame, part: str, order: list, k: int) -> DataFrame:
     w = Window.partitionBy(part).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -160,7 +175,7 @@ def top_topics_by_section_score(cat: Catalog, uri: str, labels: dict[str, str] |
         )
         legs = leg if legs is None else legs.unionByName(leg)
     return (
-        _ranked(legs, "section", [F.desc("score"), F.asc("name")], k)
+        _ranked(legs, "section", [rank_key("score").desc(), F.asc("name")], k)
         .select("section", "name", _relabel("name", labels).alias("label"), "score", "rank")
     )
 
@@ -259,8 +274,9 @@ def sector_top_topics_by_score(cat: Catalog, sector: str, as_of: AsOf, days: int
         rows.groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("score"))
         .filter(F.col("score").isNotNull())
     )
-    top = scores.orderBy(F.desc("score"), F.asc("name")).limit(k)
-    return top.select("name", "score", F.row_number().over(Window.orderBy(F.desc("score"), F.asc("name"))).alias("rank"))
+    order = [rank_key("score").desc(), F.asc("name")]
+    top = scores.orderBy(*order).limit(k)
+    return top.select("name", "score", F.row_number().over(Window.orderBy(*order)).alias("rank"))
 
 
 # ---------------------------------------------------------------- whole-table profiles
