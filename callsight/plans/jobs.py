@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsight.operators import events, sentiment, topics
+from callsight.operators import companies, events, keywords, relations, scores, sentiment, topics
 from callsight.plans import defaults as D
+from callsight.session import checkpoint_root
+from callsight.sinks import shared_table_path, write_table
 from callsight.sources.catalog import Catalog
 
 
@@ -196,3 +198,118 @@ def call_qa_md_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.sector_sentiment_quantiles(Catalog(spark, root))
+
+
+# ---------------------------------------------------------------- shared relations
+
+
+def company_documents(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Build the call -> company relation, write it as a shared table and return the table.
+
+    Later jobs read the written table instead of re-deriving it. ``output`` defaults to a
+    folder under spark.checkpoint.dir named after the source root.
+    """
+    cat = Catalog(spark, root)
+    path = output or shared_table_path(spark, "company_documents", root)
+    write_table(relations.company_documents(cat), path, sort_by=["docid"])
+    return spark.read.parquet(path)
+
+
+def section_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return relations.section_sentiment(Catalog(spark, root))
+
+
+def call_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return relations.call_category_sentiment(Catalog(spark, root))
+
+
+# ---------------------------------------------------------------- companies
+
+
+def resolve_company(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    if prefix is None:
+        prefix = D.company_prefix(_company(cat, None))
+    return companies.resolve_company(cat, prefix)
+
+
+def company_label_candidates(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    if prefix is None:
+        prefix = D.company_prefix(_company(cat, None))
+    return companies.company_label_candidates(cat, prefix)
+
+
+def company_names(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_names(Catalog(spark, root))
+
+
+def company_name_forms(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_name_forms(Catalog(spark, root))
+
+
+def sector_peers(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    return companies.sector_peers(cat, _company(cat, uri))
+
+
+def available_calls(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    return companies.available_calls(cat, _company(cat, uri))
+
+
+def company_index_membership(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_index_membership(Catalog(spark, root))
+
+
+def company_listing_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_listing_pairs(Catalog(spark, root))
+
+
+def company_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return companies.company_alias_groups(Catalog(spark, root))
+
+
+# ---------------------------------------------------------------- keywords
+
+
+def entity_label_mentions_by_day(spark: SparkSession, root: str, pattern: str = D.DEFAULT_LABEL_PATTERN,
+                                 cutoff: str = D.DEFAULT_CUTOFF, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
+    return keywords.entity_label_mentions_by_day(Catalog(spark, root), pattern, as_of, cutoff)
+
+
+def keyword_mentions_by_month(spark: SparkSession, root: str, word: str = D.DEFAULT_KEYWORD,
+                              as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
+    return keywords.keyword_mentions_by_month(Catalog(spark, root), word, as_of)
+
+
+def approx_keyword_doc_counts(spark: SparkSession, root: str, word: str = D.DEFAULT_KEYWORD) -> DataFrame:
+    return keywords.approx_keyword_doc_counts(Catalog(spark, root), word)
+
+
+def sentence_keyword_flags(spark: SparkSession, root: str) -> DataFrame:
+    return keywords.sentence_keyword_flags(Catalog(spark, root))
+
+
+# ---------------------------------------------------------------- per-call tables
+
+
+def document_score_values(spark: SparkSession, root: str) -> DataFrame:
+    return scores.document_score_values(Catalog(spark, root))
+
+
+def sentence_score_values(spark: SparkSession, root: str) -> DataFrame:
+    return scores.sentence_score_values(Catalog(spark, root))
+
+
+def effective_call_dates(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
+    return scores.effective_call_dates(Catalog(spark, root), as_of)
+
+
+def call_section_mix(spark: SparkSession, root: str) -> DataFrame:
+    return scores.call_section_mix(Catalog(spark, root))
+
+
+def call_annotation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return scores.call_annotation_coverage(Catalog(spark, root))
