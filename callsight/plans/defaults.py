@@ -17,6 +17,7 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 DEFAULT_REGION = "US"
 DEFAULT_RATING = "IG"
 DEFAULT_CATEGORY = "Q"
+DEFAULT_LEVEL = "vgi_sector_1"
 DEFAULT_START_YEAR = 2016
 DEFAULT_END_YEAR = 2024
 DEFAULT_KEYWORD = "liquidity"

@@ -8,11 +8,12 @@ used as given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callsight.operators import companies, events, keywords, relations, scores, sentiment, topics
+from callsight.operators import companies, events, heatmap, keywords, relations, scores, sentiment, topics
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
-from callsight.sinks import shared_table_path, write_table
+from callsight.sinks import shared_table_path, write_json_records, write_table
 from callsight.sources.catalog import Catalog
 
 
@@ -313,3 +314,99 @@ def call_section_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def call_annotation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return scores.call_annotation_coverage(Catalog(spark, root))
+
+
+# ---------------------------------------------------------------- heatmaps
+
+
+def index_call_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return heatmap.index_call_sentiment(Catalog(spark, root))
+
+
+def rated_call_rows(spark: SparkSession, root: str) -> DataFrame:
+    return heatmap.rated_call_rows(Catalog(spark, root))
+
+
+def heatmap_sector_row(spark: SparkSession, root: str, uris: list[str] | None = None,
+                       category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                       end_year: int = D.DEFAULT_END_YEAR) -> DataFrame:
+    cat = Catalog(spark, root)
+    if uris is None:
+        uris = D.sector_members(cat, _sector(cat, None))
+    return heatmap.heatmap_sector_row(cat, uris, category, start_year, end_year)
+
+
+def _heatmap_args(level: str, category: str, start_year: int, end_year: int, region: str, ig_hy: str) -> dict:
+    return dict(level=level, category=category, start_year=start_year, end_year=end_year, region=region, ig_hy=ig_hy)
+
+
+def _display_records(spark: SparkSession, df: DataFrame, name: str, root: str, output: str | None) -> DataFrame:
+    """Write rows as JSON records for display and return the written records."""
+    path = output or shared_table_path(spark, name, root)
+    write_json_records(df, path)
+    return spark.read.schema(df.schema).json(path)
+
+
+def heatmap_by_sector(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL,
+                      category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                      end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
+                      ig_hy: str = D.DEFAULT_RATING, output: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    rows = heatmap.heatmap_by_sector(cat, **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
+    return _display_records(spark, rows, "heatmap_by_sector", root, output)
+
+
+def _sector_value(cat: Catalog, level: str, region: str, ig_hy: str, value: str | None) -> str:
+    return value if value is not None else (D.largest_rated_sector(cat, level, region, ig_hy) or "")
+
+
+def heatmap_by_company(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
+                       category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                       end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
+                       ig_hy: str = D.DEFAULT_RATING) -> DataFrame:
+    cat = Catalog(spark, root)
+    value = _sector_value(cat, level, region, ig_hy, sector_value)
+    return heatmap.heatmap_by_company(cat, sector_value=value,
+                                      **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
+
+
+def heatmap_yoy_strict(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
+                       category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                       end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
+                       ig_hy: str = D.DEFAULT_RATING) -> DataFrame:
+    cat = Catalog(spark, root)
+    value = _sector_value(cat, level, region, ig_hy, sector_value)
+    return heatmap.heatmap_yoy_strict(cat, sector_value=value,
+                                      **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
+
+
+def heatmap_view(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
+                 category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                 end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
+                 ig_hy: str = D.DEFAULT_RATING, output: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    rows = heatmap.heatmap_view(cat, sector_value=sector_value,
+                                **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
+    return _display_records(spark, rows, "heatmap_view", root, output)
+
+
+def heatmap_wide_matrix(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL,
+                        category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
+                        end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
+                        ig_hy: str = D.DEFAULT_RATING) -> DataFrame:
+    """The sector heatmap pivoted to a quarter x sector matrix and melted back to long rows."""
+    cat = Catalog(spark, root)
+    rows = heatmap.heatmap_view(cat, **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
+    wide = heatmap.pivot_wide(rows.select("quarter", "entity", "vader"))
+    return heatmap.melt_long(wide).select("entity", "quarter", "vader")
+
+
+def heatmap_base_cells(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Materialise the base cells as a table partitioned by quarter and return the table."""
+    cat = Catalog(spark, root)
+    cells = heatmap.heatmap_base_cells(cat)
+    path = output or shared_table_path(spark, "heatmap_base_cells", root)
+    write_table(cells, path, partition_by=["quarter"])
+    stored = spark.read.parquet(path)
+    return stored.select("uri", F.col("quarter").cast("string").alias("quarter"), "category",
+                         "n_calls", "n_scored", "vader")
