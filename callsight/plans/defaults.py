@@ -73,11 +73,16 @@ def longest_call(cat: Catalog) -> int | None:
     return _first(counts.orderBy(F.desc("n"), F.asc("docid")).limit(1), "docid")
 
 
-def busiest_reviewer(cat: Catalog) -> tuple[str, str] | None:
-    """(user_name, user_email) with the most review records; ties by email, then name."""
-    counts = cat.table("sentence_reviews").groupBy("user_name", "user_email").agg(F.count(F.lit(1)).alias("n"))
-    row = counts.orderBy(F.desc("n"), F.asc("user_email"), F.asc("user_name")).limit(1).first()
-    return None if row is None else (row["user_name"], row["user_email"])
+def busiest_reviewer(cat: Catalog, docid: int | None = None) -> tuple[str, str] | None:
+    """(user_name, user_email) with the most review records of the call (of all calls when
+    the call has none or none is given); ties by email, then name."""
+    reviews = cat.table("sentence_reviews")
+    for scope in ([reviews.filter(F.col("doc_id") == docid)] if docid is not None else []) + [reviews]:
+        counts = scope.groupBy("user_name", "user_email").agg(F.count(F.lit(1)).alias("n"))
+        row = counts.orderBy(F.desc("n"), F.asc("user_email"), F.asc("user_name")).limit(1).first()
+        if row is not None:
+            return row["user_name"], row["user_email"]
+    return None
 
 
 def company_prefix(uri: str) -> str:

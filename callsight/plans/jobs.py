@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.operators import companies, events, heatmap, keywords, relations, scores, sentiment, topics
+from callsight.operators import (
+    companies, docview, events, heatmap, keywords, relations, reviews, scores, sentiment, topics,
+)
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
 from callsight.sinks import shared_table_path, write_json_records, write_table
@@ -410,3 +412,51 @@ def heatmap_base_cells(spark: SparkSession, root: str, output: str | None = None
     stored = spark.read.parquet(path)
     return stored.select("uri", F.col("quarter").cast("string").alias("quarter"), "category",
                          "n_calls", "n_scored", "vader")
+
+
+# ---------------------------------------------------------------- reviews and document view
+
+
+def _call_and_reviewer(cat: Catalog, docid: int | None, user_name: str | None, user_email: str | None):
+    if docid is None:
+        docid = D.longest_call(cat) or 0
+    if user_name is None or user_email is None:
+        user_name, user_email = D.busiest_reviewer(cat, docid) or ("", "")
+    return docid, user_name, user_email
+
+
+def latest_sentence_reviews(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Upsert every review record into the merged review table and return the table."""
+    cat = Catalog(spark, root)
+    table = reviews.ReviewTable(spark, table_path or shared_table_path(spark, "sentence_review_table", root))
+    table.upsert(cat.table("sentence_reviews"))
+    return table.current()
+
+
+def review_agreement_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_agreement_by_user(Catalog(spark, root))
+
+
+def sentence_review_lookup(spark: SparkSession, root: str, user_name: str | None = None,
+                           user_email: str | None = None, doc_id: int | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    doc_id, user_name, user_email = _call_and_reviewer(cat, doc_id, user_name, user_email)
+    return reviews.sentence_review_lookup(cat, user_name, user_email, doc_id)
+
+
+def document_view(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
+                  user_email: str | None = None) -> DataFrame:
+    cat = Catalog(spark, root)
+    docid, user_name, user_email = _call_and_reviewer(cat, docid, user_name, user_email)
+    return docview.document_view(cat, docid, user_name, user_email)
+
+
+def document_view_relabelled(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
+                             user_email: str | None = None, classifier=None) -> DataFrame:
+    cat = Catalog(spark, root)
+    docid, user_name, user_email = _call_and_reviewer(cat, docid, user_name, user_email)
+    return docview.document_view_relabelled(cat, docid, user_name, user_email, classifier)
+
+
+def sentence_sentiment_labels(spark: SparkSession, root: str, classifier=None) -> DataFrame:
+    return docview.sentence_sentiment_labels(Catalog(spark, root), classifier)
