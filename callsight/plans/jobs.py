@@ -16,6 +16,7 @@ from callsight.operators import (
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
 from callsight.sinks import shared_table_path, write_json_records, write_table
+from callsight.sources import curate
 from callsight.sources.catalog import Catalog
 
 
@@ -460,3 +461,13 @@ def document_view_relabelled(spark: SparkSession, root: str, docid: int | None =
 
 def sentence_sentiment_labels(spark: SparkSession, root: str, classifier=None) -> DataFrame:
     return docview.sentence_sentiment_labels(Catalog(spark, root), classifier)
+
+
+# ---------------------------------------------------------------- curation
+
+
+def curate_transcript_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Curate the twelve raw tables under ``output`` and return the per-table summary."""
+    checkpoint_root(spark)
+    out = output or shared_table_path(spark, "curated", root)
+    return curate.curate_transcript_tables(Catalog(spark, root), out)
