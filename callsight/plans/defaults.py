@@ -73,6 +73,12 @@ def longest_call(cat: Catalog) -> int | None:
     return _first(counts.orderBy(F.desc("n"), F.asc("docid")).limit(1), "docid")
 
 
+def first_section(cat: Catalog, docid: int) -> int | None:
+    """The smallest section id with sentences in a call."""
+    row = cat.table("sentences").filter(F.col("docid") == docid).agg(F.min("sectionid").alias("s")).first()
+    return None if row is None else row["s"]
+
+
 def busiest_reviewer(cat: Catalog, docid: int | None = None) -> tuple[str, str] | None:
     """(user_name, user_email) with the most review records of the call (of all calls when
     the call has none or none is given); ties by email, then name."""

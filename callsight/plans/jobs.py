@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.operators import (
-    companies, docview, events, heatmap, keywords, relations, reviews, scores, sentiment, topics,
+    companies, docview, events, heatmap, keywords, relations, reviews, scores, sentiment, similarity, topics,
 )
+from callsight.plans import dashboard
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
 from callsight.sinks import shared_table_path, write_json_records, write_table
@@ -45,8 +46,12 @@ def topic_difference_by_score(spark: SparkSession, root: str, uri: str | None =
     return topics.topic_difference_by_score(cat, _company(cat, uri))
 
 
-def all_company_topic_differences(spark: SparkSession, root: str) -> DataFrame:
-    return topics.all_company_topic_differences(Catalog(spark, root))
+def all_company_topic_differences(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Compute the differences for every company, write them partitioned by company
+    bucket for the dashboard, and return the written table."""
+    path = output or shared_table_path(spark, "all_company_topic_differences", root)
+    dashboard.write_by_company(topics.all_company_topic_differences(Catalog(spark, root)), path)
+    return spark.read.parquet(path).select("uri", "name", "qa_freq", "md_freq", "diff", "direction")
 
 
 def top_topics_by_section_frequency(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
@@ -471,3 +476,27 @@ def curate_transcript_tables(spark: SparkSession, root: str, output: str | None
     checkpoint_root(spark)
     out = output or shared_table_path(spark, "curated", root)
     return curate.curate_transcript_tables(Catalog(spark, root), out)
+
+
+# ---------------------------------------------------------------- similarity
+
+
+def paragraph_similarity(spark: SparkSession, root: str, docid: int | None = None, sectionid: int | None = None,
+                         text: str | None = None, k: int = 20) -> DataFrame:
+    """Paragraphs most similar to a query paragraph; by default the first section of the
+    longest call."""
+    cat = Catalog(spark, root)
+    if text is None and (docid is None or sectionid is None):
+        docid = D.longest_call(cat) or 0
+        sectionid = D.first_section(cat, docid) or 0
+    return similarity.paragraph_similarity(cat, docid, sectionid, text, k)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def dashboard_refresh(spark: SparkSession, root: str, output: str | None = None,
+                      as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
+    """Precompute and write every dashboard table; returns (output, path, rows)."""
+    out = output or shared_table_path(spark, "dashboard", root)
+    return dashboard.refresh_dashboard(Catalog(spark, root), out, as_of)

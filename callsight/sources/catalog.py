@@ -21,7 +21,8 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._tables: dict[str, DataFrame] = dict(overrides or {})
+        self._overrides: dict[str, DataFrame] = dict(overrides or {})
+        self._tables: dict[str, DataFrame] = dict(self._overrides)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -36,9 +37,13 @@ class Catalog:
 
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A copy of this catalog where ``name`` resolves to ``df``."""
-        tables = dict(self._tables)
+        tables = dict(self._overrides)
         tables[name] = df
         return Catalog(self.spark, self.root, tables)
 
+    def has_override(self, name: str) -> bool:
+        """True when ``name`` was substituted with a DataFrame."""
+        return name in self._overrides
+
     def exists(self, name: str) -> bool:
         return name in self._tables or os.path.exists(self.path(name)) or "://" in self.root
