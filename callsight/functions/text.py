@@ -99,3 +99,15 @@ def ilike_prefix(text: Column | str, prefix: str) -> Column:
 def ilike_contains(text: Column | str, word: str) -> Column:
     """Case-insensitive substring match where '%' and '_' in the word act as wildcards."""
     return col_of(text).ilike("%" + word + "%")
+
+
+# Below this estimate a 5% error is less than one; the exact count is used there.
+SKETCH_MIN_COUNT = 2000
+
+
+def bounded_distinct_count(col: str, rsd: float = 0.01) -> Column:
+    """Distinct count as double: a HyperLogLog estimate (relative standard error ``rsd``)
+    for large groups and the exact count for small ones, so the relative error stays
+    within a few percent for every group size."""
+    sketch = F.approx_count_distinct(col, rsd)
+    return F.when(sketch >= SKETCH_MIN_COUNT, sketch).otherwise(F.countDistinct(col)).cast("double")

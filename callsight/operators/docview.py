@@ -9,7 +9,7 @@ worker through a factory, never row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +49,7 @@ def model_label(factory: Callable[[], Classifier]):
     """A pandas UDF labelling text with the classifier ``factory()`` builds once per worker."""
 
     @F.pandas_udf(T.StringType())
-    def label(batches):
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         classify = factory()
         for texts in batches:
             yield classify(texts)

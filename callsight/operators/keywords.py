@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.dates import date_literal, effective_date, month_label, ts_literal
-from callsight.functions.text import contains_any_ignore_case, ilike_contains
+from callsight.functions.text import bounded_distinct_count, contains_any_ignore_case, ilike_contains
 from callsight.sources.catalog import Catalog
 
 AsOf = str | _dt.datetime
@@ -78,11 +78,15 @@ def keyword_mentions_by_month(cat: Catalog, word: str, as_of: AsOf, cutoff: str
 
 
 def approx_keyword_doc_counts(cat: Catalog, word: str, rsd: float = 0.01) -> DataFrame:
-    """Per month: approximate distinct calls mentioning a word, and exact mention rows."""
+    """Per month: approximate distinct calls mentioning a word, and exact mention rows.
+
+    Matching sentences are first reduced to one row per call, then counted per month
+    with a HyperLogLog sketch (see ``bounded_distinct_count``).
+    """
     return (
         _keyword_rows(cat, word)
         .groupBy("month")
-        .agg(F.approx_count_distinct("docid", rsd).cast("double").alias("n_doc_approx"), F.sum("k").alias("n_mentions"))
+        .agg(bounded_distinct_count("docid", rsd).alias("n_doc_approx"), F.sum("k").alias("n_mentions"))
     )
 
 

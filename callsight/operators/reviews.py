@@ -117,7 +117,8 @@ class ReviewTable:
 
         Version n + 1 is written to its own folders, the merged snapshot first and the
         applied review_ids last; the applied folder is the commit point, so a run that
-        stops in between is repeated as a whole by the next upsert.
+        stops in between is repeated as a whole by the next upsert. Records that were
+        all applied before leave the current version unchanged.
         """
         v = self.version()
         nxt = v + 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions.dates import days_before, midnight, month_label
-from callsight.functions.text import company_name
+from callsight.functions.text import bounded_distinct_count, company_name
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
 
@@ -298,7 +298,7 @@ def approx_topic_company_reach(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     topic_calls = cat.table("doc_topics").groupBy("name", "docid").agg(F.count(F.lit(1)).alias("k"))
     reach = (
         topic_calls.join(R.representative_pairs(cat), "docid")
-        .groupBy("name").agg(F.approx_count_distinct("uri", rsd).cast("double").alias("n_companies_approx"))
+        .groupBy("name").agg(bounded_distinct_count("uri", rsd).alias("n_companies_approx"))
     )
     rows = topic_calls.groupBy("name").agg(F.sum("k").alias("n_rows"))
     return rows.join(reach, "name", "left").select(
