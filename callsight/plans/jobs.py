@@ -482,14 +482,15 @@ def curate_transcript_tables(spark: SparkSession, root: str, output: str | None
 
 
 def paragraph_similarity(spark: SparkSession, root: str, docid: int | None = None, sectionid: int | None = None,
-                         text: str | None = None, k: int = 20) -> DataFrame:
-    """Paragraphs most similar to a query paragraph; by default the first section of the
-    longest call."""
+                         text: str | None = None, k: int = 20, index_path: str | None = None) -> DataFrame:
+    """Build the paragraph index and return the paragraphs most similar to a query
+    paragraph; by default the first section of the longest call."""
     cat = Catalog(spark, root)
     if text is None and (docid is None or sectionid is None):
         docid = D.longest_call(cat) or 0
         sectionid = D.first_section(cat, docid) or 0
-    return similarity.paragraph_similarity(cat, docid, sectionid, text, k)
+    path = index_path or shared_table_path(spark, "paragraph_index", root)
+    return similarity.paragraph_similarity(cat, path, docid, sectionid, text, k)
 
 
 # ---------------------------------------------------------------- dashboard
