@@ -103,3 +103,22 @@ def call_annotation_coverage(cat: Catalog) -> DataFrame:
         "docid", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.coalesce("has_readability", F.lit(False)).alias("has_readability"),
     )
+
+
+def call_answer_balance(cat: Catalog) -> DataFrame:
+    """Per call: distinct sentences in question (Q) and answer (A) sections, and answers
+    per question sentence (null without question sentences), to flag brief answers."""
+    secs = cat.table("sections").filter(F.col("type").isin("Q", "A")).select("docid", "sectionid", "type").distinct()
+    sents = cat.table("sentences").select("docid", "sectionid", "sentenceid")
+    per_call = (
+        sents.join(secs, ["docid", "sectionid"])
+        .groupBy("docid")
+        .agg(
+            F.countDistinct(F.when(F.col("type") == "Q", F.col("sentenceid"))).alias("n_question"),
+            F.countDistinct(F.when(F.col("type") == "A", F.col("sentenceid"))).alias("n_answer"),
+        )
+    )
+    return per_call.select(
+        "docid", "n_question", "n_answer",
+        F.when(F.col("n_question") > 0, F.col("n_answer") / F.col("n_question")).alias("answer_balance"),
+    )

@@ -39,3 +39,12 @@ CALL_ANNOTATION_COVERAGE_SQL = with_ctes() + f"""SELECT d.docid,
     EXISTS (SELECT 1 FROM doc_scores x WHERE x.docid = d.docid AND x.scoretype = 'readability'
         AND {num('x.score')} IS NOT NULL) AS has_readability
 FROM (SELECT DISTINCT docid FROM docs) d"""
+
+CALL_ANSWER_BALANCE_SQL = """WITH s AS (SELECT DISTINCT docid, sectionid, type FROM sections WHERE type IN ('Q', 'A')),
+j AS (SELECT se.docid, s.type, se.sentenceid FROM sentences se JOIN s ON s.docid = se.docid AND s.sectionid = se.sectionid)
+SELECT docid, count(DISTINCT sentenceid) FILTER (WHERE type = 'Q') AS n_question,
+    count(DISTINCT sentenceid) FILTER (WHERE type = 'A') AS n_answer,
+    CASE WHEN count(DISTINCT sentenceid) FILTER (WHERE type = 'Q') > 0
+         THEN count(DISTINCT sentenceid) FILTER (WHERE type = 'A') / count(DISTINCT sentenceid) FILTER (WHERE type = 'Q')
+    END AS answer_balance
+FROM j GROUP BY docid"""

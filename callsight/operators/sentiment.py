@@ -280,3 +280,34 @@ def sector_sentiment_quantiles(cat: Catalog, accuracy: int = 10000) -> DataFrame
         .select("sector", "n_calls", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
     )
 
+
+
+def company_topic_sentiment_trend(cat: Catalog) -> DataFrame:
+    """Per company, topic and calendar quarter: the calls of the company that discuss the
+    topic, and their mean call sentiment (each call once, however many topic rows)."""
+    docs = R.docs_by_call(cat).filter(F.col("date").isNotNull()).select("docid", "date", "sentiment")
+    call_topics = cat.table("doc_topics").select("docid", "name").distinct()
+    return (
+        R.representative_pairs(cat).join(docs, "docid").join(call_topics, "docid")
+        .groupBy("uri", "name", quarter_label("date").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("n_calls"), F.avg("sentiment").alias("sentiment"))
+    )
+
+
+def sector_readability_trend(cat: Catalog) -> DataFrame:
+    """Per level-3 sector and calendar quarter: calls of the sector's companies with a
+    parseable readability score, and the mean of their per-call mean readability (a
+    call counts once per sector)."""
+    per_call = (
+        cat.table("doc_scores").filter(F.col("scoretype") == "readability")
+        .select("docid", parse_number("score").alias("v"))
+        .groupBy("docid").agg(F.avg("v").alias("readability"))
+        .filter(F.col("readability").isNotNull())
+    )
+    call_sectors = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri").select("docid", "sector").distinct()
+    docs = R.docs_by_call(cat).filter(F.col("date").isNotNull()).select("docid", "date")
+    return (
+        call_sectors.join(docs, "docid").join(per_call, "docid")
+        .groupBy("sector", quarter_label("date").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("n_calls"), F.avg("readability").alias("readability"))
+    )

@@ -501,3 +501,15 @@ def dashboard_refresh(spark: SparkSession, root: str, output: str | None = None,
     """Precompute and write every dashboard table; returns (output, path, rows)."""
     out = output or shared_table_path(spark, "dashboard", root)
     return dashboard.refresh_dashboard(Catalog(spark, root), out, as_of)
+
+
+def company_topic_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.company_topic_sentiment_trend(Catalog(spark, root))
+
+
+def sector_readability_trend(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment.sector_readability_trend(Catalog(spark, root))
+
+
+def call_answer_balance(spark: SparkSession, root: str) -> DataFrame:
+    return scores.call_answer_balance(Catalog(spark, root))
