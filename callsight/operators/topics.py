@@ -393,17 +393,22 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
         )
     )
     b = F.lit(bucket)
-    spans = _bucketed_spans(
-        cat.table("doc_topics").select("name", "score", "startsentenceid", "endsentenceid"), bucket, []
+    # Spans of every call share the same small sentence ids, so identical (name, start,
+    # end) spans are collapsed to one row with their score sum and counts first.
+    span_stats = (
+        cat.table("doc_topics")
+        .groupBy("name", "startsentenceid", "endsentenceid")
+        .agg(F.count(F.lit(1)).alias("k"), F.sum("score").alias("s"), F.count("score").alias("c"))
     )
+    spans = _bucketed_spans(span_stats, bucket, [])
     ids = per_id.withColumn("bucket", F.floor(F.col("sentenceid") / b))
     hits = ids.join(spans, "bucket").filter(
         (F.col("sentenceid") >= F.col("startsentenceid")) & (F.col("sentenceid") <= F.col("endsentenceid"))
     )
     per_name = hits.groupBy("name").agg(
-        F.sum("n_all").alias("n_all"),
-        F.try_divide(F.sum(F.col("n_qa") * F.col("score")), F.sum(F.when(F.col("score").isNotNull(), F.col("n_qa")))).alias("qa_score"),
-        F.try_divide(F.sum(F.col("n_md") * F.col("score")), F.sum(F.when(F.col("score").isNotNull(), F.col("n_md")))).alias("md_score"),
+        F.sum(F.col("n_all") * F.col("k")).alias("n_all"),
+        F.try_divide(F.sum(F.col("n_qa") * F.col("s")), F.sum(F.when(F.col("c") > 0, F.col("n_qa") * F.col("c")))).alias("qa_score"),
+        F.try_divide(F.sum(F.col("n_md") * F.col("s")), F.sum(F.when(F.col("c") > 0, F.col("n_md") * F.col("c")))).alias("md_score"),
     )
     return per_name.filter(F.col("n_all") > 0).select(
         F.col("name").alias("topic_name"), "qa_score", "md_score"
