@@ -11,6 +11,7 @@ by Parquet row-group statistics, without a folder per company.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def company_bucket_of_literal(uri: str, buckets: int = COMPANY_BUCKETS):
     return F.pmod(F.xxhash64(F.lit(uri)), F.lit(buckets)).cast("int")
 
 
-def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days: int = 360) -> DataFrame:
+def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days: int = 360,
+                      parallel_writes: int = 4) -> DataFrame:
     """Write all dashboard tables under ``output_root``; returns (output, rows) per table."""
     spark = cat.spark
     root = output_root.rstrip("/")
@@ -67,11 +69,14 @@ def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days
         "sector_sentiment_zscores": sentiment.all_sector_sentiment_zscores(shared),
         "sector_evasiveness_zscores": sentiment.all_sector_evasiveness_zscores(shared, as_of),
     }
-    for name, df in by_company.items():
-        write_by_company(df, f"{root}/{name}")
-    for name, df in plain.items():
-        write_table(df, f"{root}/{name}")
-    write_table(heatmap.heatmap_base_cells(shared), f"{root}/heatmap_base_cells", partition_by=["quarter"])
+    writes = [(write_by_company, df, f"{root}/{name}", {}) for name, df in by_company.items()]
+    writes += [(write_table, df, f"{root}/{name}", {}) for name, df in plain.items()]
+    writes.append((write_table, heatmap.heatmap_base_cells(shared), f"{root}/heatmap_base_cells",
+                   {"partition_by": ["quarter"]}))
+    # The outputs are independent jobs over the stored relation: submit them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(fn, df, path, **kw) for fn, df, path, kw in writes]:
+            done.result()
 
     names = ["company_documents", *by_company, *plain, "heatmap_base_cells"]
     counts = None

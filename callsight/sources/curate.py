@@ -9,6 +9,8 @@ input gives the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,10 +84,15 @@ def curation_summary(cat: Catalog, output_root: str) -> DataFrame:
     )
 
 
-def curate_transcript_tables(cat: Catalog, output_root: str) -> DataFrame:
-    """Curate all twelve tables into ``output_root`` and return the per-table summary."""
-    for table in TABLES:
-        curate_table(cat, table, output_root)
+def curate_transcript_tables(cat: Catalog, output_root: str, parallel_tables: int = 4) -> DataFrame:
+    """Curate all twelve tables into ``output_root`` and return the per-table summary.
+
+    Tables are independent, so up to ``parallel_tables`` of them are submitted as
+    concurrent Spark jobs; small tables then share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        for done in [pool.submit(curate_table, cat, table, output_root) for table in TABLES]:
+            done.result()
     return curation_summary(cat, output_root)
 
 
