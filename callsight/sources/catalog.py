@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight.sources.schemas import SCHEMAS
@@ -44,6 +42,3 @@ class Catalog:
     def has_override(self, name: str) -> bool:
         """True when ``name`` was substituted with a DataFrame."""
         return name in self._overrides
-
-    def exists(self, name: str) -> bool:
-        return name in self._tables or os.path.exists(self.path(name)) or "://" in self.root
