@@ -208,10 +208,15 @@ def call_category_sentiment(cat: Catalog, uri: str | None = None, pairs: DataFra
     Pairs are distinct non-null representative (docid, uri) pairs whose call is in docs
     (or the given ``pairs``). Columns: docid, uri, category, title, date, vader.
     """
+    restrict = pairs is not None or uri is not None
     if pairs is None:
         pairs = representative_pairs(cat, uri)
-    calls = pairs.select("docid").distinct()
-    docs = semi(docs_by_call(cat).select("docid", "title", "date"), calls)
+    # Cutting the per-call tables to the pairs' calls pays off for a subset of
+    # companies; over all companies it would filter almost nothing.
+    calls = pairs.select("docid").distinct() if restrict else None
+    docs = docs_by_call(cat).select("docid", "title", "date")
+    if calls is not None:
+        docs = semi(docs, calls)
     return (
         pairs.join(docs, "docid")
         .join(call_category_by_call(cat, calls), "docid")

@@ -44,13 +44,16 @@ def _topic_stats(cat: Catalog, calls: DataFrame | None, name: str | None = None)
 # ---------------------------------------------------------------- Q&A versus MD
 
 
-def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, keys: list[str]) -> DataFrame:
+def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, keys: list[str],
+                 restrict: bool = True) -> DataFrame:
     """Rows of pairs x docs x doc_scores x facts x sections(title), as per-call weights.
 
     ``facts`` holds per-(docid, *keys) stats n, s, c. Returns uri, date, keys, w (the
     number of product rows), ws (weighted value sum) and wc (weighted non-null count).
+    With ``restrict`` the per-call tables are first cut to the pairs' calls (worth it
+    for one company; for all companies it would filter almost nothing).
     """
-    calls = pairs.select("docid").distinct()
+    calls = pairs.select("docid").distinct() if restrict else None
     mult = R.section_title_multiplicity(cat, title, calls)
     return (
         pairs.join(mult, "docid")
@@ -69,11 +72,10 @@ def _freq_by_name(leg: DataFrame, alias: str) -> DataFrame:
     return daily.groupBy("uri", "name").agg(F.avg("freq").alias(alias))
 
 
-def _topic_differences(cat: Catalog, pairs: DataFrame) -> DataFrame:
-    calls = pairs.select("docid").distinct()
-    facts = _topic_stats(cat, calls)
-    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"]), "qa_freq")
-    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"]), "md_freq")
+def _topic_differences(cat: Catalog, pairs: DataFrame, restrict: bool) -> DataFrame:
+    facts = _topic_stats(cat, pairs.select("docid").distinct() if restrict else None)
+    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"], restrict), "qa_freq")
+    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"], restrict), "md_freq")
     return (
         qa.join(md, ["uri", "name"])
         .withColumn("diff", F.col("qa_freq") - F.col("md_freq"))
@@ -88,13 +90,13 @@ def topic_difference_by_frequency(cat: Catalog, uri: str) -> DataFrame:
     Joined rows are docs x doc_scores x doc_topics x sections(title) of the company's
     calls, all on docid; every repeat multiplies. A null call date is its own date.
     """
-    out = _topic_differences(cat, R.representative_pairs(cat, uri))
+    out = _topic_differences(cat, R.representative_pairs(cat, uri), restrict=True)
     return out.select("name", "qa_freq", "md_freq", "diff", "direction")
 
 
 def all_company_topic_differences(cat: Catalog) -> DataFrame:
     """topic_difference_by_frequency for every company at once, tagged with its uri."""
-    out = _topic_differences(cat, R.representative_pairs(cat))
+    out = _topic_differences(cat, R.representative_pairs(cat), restrict=False)
     return out.select("uri", "name", "qa_freq", "md_freq", "diff", "direction")
 
 
