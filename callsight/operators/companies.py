@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from callsight.functions.dates import call_date
 from callsight.functions.text import COMPANY_URI_PREFIX, cap_name, company_name, ilike_prefix, title_name
 from callsight.operators import relations as R
+from callsight.session import checkpoint_root
 from callsight.sources.catalog import Catalog
 
 INDEX_MEMBERS = ("SPX", "RUA")
@@ -130,6 +131,7 @@ def company_alias_groups(cat: Catalog, max_rounds: int = 1000) -> DataFrame:
     spark.checkpoint.dir), which cuts lineage and lets a lost executor recompute only
     the current round.
     """
+    checkpoint_root(cat.spark)
     edges = (
         cat.table("doc_entities")
         .filter(F.col("uri").startswith(COMPANY_URI_PREFIX))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callsight.session import checkpoint_root
 from callsight.sources.catalog import Catalog
 
 REVIEW_KEY = ["user_email", "doc_id", "section_id", "sentence_id"]
@@ -120,6 +121,7 @@ class ReviewTable:
         stops in between is repeated as a whole by the next upsert. Records that were
         all applied before leave the current version unchanged.
         """
+        checkpoint_root(self.spark)
         v = self.version()
         nxt = v + 1
         fresh = records.dropDuplicates(["review_id"]).join(self.applied_ids(), "review_id", "left_anti")
