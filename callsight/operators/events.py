@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsight.functions.dates import month_label
 from callsight.operators import relations as R
 from callsight.operators.topics import _ranked, _relabel, _section_leg, rank_key
 from callsight.sources.catalog import Catalog
@@ -63,3 +64,19 @@ def sector_event_class_share(cat: Catalog) -> DataFrame:
     )
     total = F.sum("n").over(Window.partitionBy("sector"))
     return per_class.select("sector", "class", "n", (F.col("n") / total).alias("share"), "confidence")
+
+
+def company_event_timeline(cat: Catalog) -> DataFrame:
+    """Per company, call month and event class: detected event rows, calls with such an
+    event, and mean confidence, to line events up with sentiment moves."""
+    docs = R.docs_by_call(cat).filter(F.col("date").isNotNull()).select("docid", month_label("date").alias("month"))
+    events = R.weighted_stats(cat.table("intrinsic_events"), ["class"], "confidence")
+    return (
+        R.representative_pairs(cat).join(docs, "docid").join(events, "docid")
+        .groupBy("uri", "month", "class")
+        .agg(
+            F.sum("n").alias("n_events"),
+            F.count(F.lit(1)).alias("n_calls"),
+            R.weighted_mean(F.lit(1)).alias("confidence"),
+        )
+    )

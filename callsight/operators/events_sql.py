@@ -33,3 +33,11 @@ SECTOR_EVENT_CLASS_SHARE_SQL = with_ctes(
 ) + """SELECT sector, class, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY sector) AS share,
     avg(confidence) AS confidence
 FROM r GROUP BY sector, class"""
+
+COMPANY_EVENT_TIMELINE_SQL = with_ctes(
+    "dd AS (SELECT DISTINCT docid, docdatetime FROM docs WHERE docdatetime IS NOT NULL)",
+) + """SELECT p.uri, strftime(dd.docdatetime, '%Y-%m') AS month, e.class, count(*) AS n_events,
+    count(DISTINCT p.docid) AS n_calls, avg(e.confidence) AS confidence
+FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+JOIN dd ON dd.docid = p.docid JOIN intrinsic_events e ON e.docid = p.docid
+GROUP BY 1, 2, 3"""

@@ -513,3 +513,7 @@ def sector_readability_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def call_answer_balance(spark: SparkSession, root: str) -> DataFrame:
     return scores.call_answer_balance(Catalog(spark, root))
+
+
+def company_event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return events.company_event_timeline(Catalog(spark, root))
