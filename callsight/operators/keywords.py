@@ -8,8 +8,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsight.functions.dates import date_literal, effective_date, month_label, ts_literal
+from callsight.functions.dates import date_literal, effective_date, month_label, quarter_label, ts_literal
 from callsight.functions.text import bounded_distinct_count, contains_any_ignore_case, ilike_contains
+from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
 
 AsOf = str | _dt.datetime
@@ -102,3 +103,39 @@ def sentence_keyword_flags(
         contains_any_ignore_case("text", include).alias("include_hit"),
         contains_any_ignore_case("text", exclude).alias("exclude_hit"),
     )
+
+
+# Phrases that mark forward-looking guidance in management's prepared remarks.
+GUIDANCE_PHRASES = (
+    "guidance", "outlook", "we expect", "we anticipate", "forecast", "next quarter", "full year", "going forward",
+)
+
+
+def company_guidance_mentions(cat: Catalog, phrases: Iterable[str] = GUIDANCE_PHRASES) -> DataFrame:
+    """Per company and calendar quarter: management-discussion sentences of its calls, how
+    many mention a guidance phrase (substring, ignoring case), and their share.
+
+    Management-discussion sentences are those in sections whose type is neither Q nor A
+    and whose title is 'Management Discussion'. Each distinct sentence counts once.
+    """
+    md_sections = (
+        cat.table("sections")
+        .filter((F.col("title") == R.MD_TITLE) & ~F.coalesce(F.col("type").isin("Q", "A"), F.lit(False)))
+        .select("docid", "sectionid").distinct()
+    )
+    per_call = (
+        cat.table("sentences").dropDuplicates(["docid", "sentenceid"])
+        .join(md_sections, ["docid", "sectionid"])
+        .groupBy("docid")
+        .agg(
+            F.count(F.lit(1)).alias("n_sentences"),
+            F.sum(F.when(contains_any_ignore_case("text", phrases), 1).otherwise(0)).alias("n_guidance"),
+        )
+    )
+    docs = R.docs_by_call(cat).filter(F.col("date").isNotNull()).select("docid", quarter_label("date").alias("quarter"))
+    return (
+        R.representative_pairs(cat).join(docs, "docid").join(per_call, "docid")
+        .groupBy("uri", "quarter")
+        .agg(F.sum("n_sentences").alias("n_sentences"), F.sum("n_guidance").cast("bigint").alias("n_guidance"))
+        .withColumn("guidance_share", F.col("n_guidance") / F.col("n_sentences"))
+    )

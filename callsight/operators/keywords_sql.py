@@ -1,6 +1,6 @@
 """Reference SQL for keyword and label trends with default parameters (see sql_common)."""
 
-from callsight.operators.keywords import BOILERPLATE_PHRASES, FIXED_INCOME_KEYWORDS
+from callsight.operators.keywords import BOILERPLATE_PHRASES, FIXED_INCOME_KEYWORDS, GUIDANCE_PHRASES
 from callsight.operators.sql_common import AS_OF, with_ctes
 
 ENTITY_LABEL_MENTIONS_BY_DAY_SQL = with_ctes(
@@ -30,3 +30,20 @@ SENTENCE_KEYWORD_FLAGS_SQL = f"""SELECT docid, sectionid, sentenceid,
     {_any_phrase(FIXED_INCOME_KEYWORDS)} AS include_hit,
     {_any_phrase(BOILERPLATE_PHRASES)} AS exclude_hit
 FROM sentences"""
+
+
+COMPANY_GUIDANCE_MENTIONS_SQL = with_ctes(
+    """md AS (SELECT DISTINCT docid, sectionid FROM sections
+    WHERE title = 'Management Discussion' AND (type IS NULL OR type NOT IN ('Q', 'A')))""",
+    """s AS (SELECT docid, sectionid, text FROM (
+        SELECT *, row_number() OVER (PARTITION BY docid, sentenceid ORDER BY sectionid) AS rn FROM sentences) WHERE rn = 1)""",
+    f"""pc AS (SELECT s.docid, count(*) AS n_sentences,
+        sum(CASE WHEN {_any_phrase(GUIDANCE_PHRASES)} THEN 1 ELSE 0 END) AS n_guidance
+    FROM s JOIN md ON md.docid = s.docid AND md.sectionid = s.sectionid GROUP BY s.docid)""",
+    "dd AS (SELECT DISTINCT docid, docdatetime FROM docs WHERE docdatetime IS NOT NULL)",
+) + """SELECT p.uri, CAST(year(dd.docdatetime) AS VARCHAR) || 'Q' || CAST(quarter(dd.docdatetime) AS VARCHAR) AS quarter,
+    sum(pc.n_sentences) AS n_sentences, sum(pc.n_guidance) AS n_guidance,
+    sum(pc.n_guidance) / sum(pc.n_sentences) AS guidance_share
+FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+JOIN dd ON dd.docid = p.docid JOIN pc ON pc.docid = p.docid
+GROUP BY 1, 2"""

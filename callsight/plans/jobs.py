@@ -517,3 +517,7 @@ def call_answer_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def company_event_timeline(spark: SparkSession, root: str) -> DataFrame:
     return events.company_event_timeline(Catalog(spark, root))
+
+
+def company_guidance_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return keywords.company_guidance_mentions(Catalog(spark, root))
