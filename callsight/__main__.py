@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for every table")
     parser.add_argument("--param", action="append", default=[], help="key=value (JSON values allowed)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--output", help="write the result here instead of printing")
+    parser.add_argument("--output", help="write the result to this new folder instead of printing")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", help="Spark master (omit on a cluster)")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     df = getattr(jobs, args.job)(spark, args.root, **{k: _value(v) for k, v in params.items()})
     if args.output:
-        df.write.mode("overwrite").format(args.format).save(args.output)
+        df.write.mode("errorifexists").format(args.format).save(args.output)
     else:
         df.show(args.show, truncate=False)
 

@@ -78,7 +78,8 @@ class ReviewTable:
     ``<path>/merged/version=n`` holds the snapshot of version n and
     ``<path>/applied/version=n`` the review_ids merged into it. An upsert writes version
     n + 1 from version n and the records not applied before, so repeating an upsert
-    (for example after a failure) adds nothing twice. Earlier versions stay readable.
+    (for example after a failure) adds nothing twice. Folders are only ever added;
+    earlier versions stay readable.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -93,19 +94,23 @@ class ReviewTable:
                 return None
             raise
 
-    def version(self) -> int:
-        applied = self._read("applied")
-        if applied is None:
+    def _max_version(self, name: str) -> int:
+        table = self._read(name)
+        if table is None:
             return 0
-        row = applied.agg(F.max("version").alias("v")).first()
+        row = table.agg(F.max("version").alias("v")).first()
         return int(row["v"] or 0)
 
+    def version(self) -> int:
+        """The current (committed) version: the latest with applied review_ids."""
+        return self._max_version("applied")
+
     def current(self) -> DataFrame:
+        """The merged table of the current version (read from that version's folder only)."""
         v = self.version()
-        merged = self._read("merged")
-        if v == 0 or merged is None:
+        if v == 0:
             return self.spark.createDataFrame([], MERGED_SCHEMA)
-        return merged.filter(F.col("version") == v).drop("version").select(*MERGED_SCHEMA.fieldNames())
+        return self.spark.read.schema(MERGED_SCHEMA).parquet(f"{self.path}/merged/version={v}")
 
     def applied_ids(self) -> DataFrame:
         applied = self._read("applied")
@@ -116,19 +121,20 @@ class ReviewTable:
     def upsert(self, records: DataFrame) -> int:
         """Merge new records; returns the version now current.
 
-        Version n + 1 is written to its own folders, the merged snapshot first and the
-        applied review_ids last; the applied folder is the commit point, so a run that
-        stops in between is repeated as a whole by the next upsert. Records that were
-        all applied before leave the current version unchanged.
+        The next version is written to new folders, the merged snapshot first and the
+        applied review_ids last; the applied folder is the commit point. A run that
+        stops in between leaves an uncommitted snapshot that is never read, and the next
+        upsert moves past it to a new version number, so nothing is ever replaced.
+        Records that were all applied before leave the current version unchanged.
         """
         checkpoint_root(self.spark)
         v = self.version()
-        nxt = v + 1
+        nxt = max(v, self._max_version("merged")) + 1
         fresh = records.dropDuplicates(["review_id"]).join(self.applied_ids(), "review_id", "left_anti")
         fresh = fresh.checkpoint()
         merged = merge_summaries(self.current(), summarise_reviews(fresh))
-        merged.write.mode("overwrite").parquet(f"{self.path}/merged/version={nxt}")
-        fresh.select("review_id").write.mode("overwrite").parquet(f"{self.path}/applied/version={nxt}")
+        merged.write.parquet(f"{self.path}/merged/version={nxt}")
+        fresh.select("review_id").write.parquet(f"{self.path}/applied/version={nxt}")
         return self.version()
 
 

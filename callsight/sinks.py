@@ -1,8 +1,14 @@
-"""Writing results: shared Parquet tables and JSON records for display."""
+"""Writing results: shared Parquet tables and JSON records for display.
+
+Writes never replace existing data: every output goes to a folder that does not exist
+yet (Spark's default "error if exists" mode), and the default locations are fresh
+per-run folders under the session's shared checkpoint folder.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,24 +16,22 @@ from callsight.session import checkpoint_root
 
 
 def shared_table_path(spark: SparkSession, name: str, source_root: str) -> str:
-    """A folder under spark.checkpoint.dir for a table derived from ``source_root``."""
+    """A new folder under spark.checkpoint.dir for a table derived from ``source_root``
+    (one per call, so no earlier output is ever touched)."""
     tag = hashlib.sha1(source_root.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{tag}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{tag}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None) -> None:
-    """Write (replacing) a Parquet table; an idempotent re-run gives the same table.
-
-    With ``partition_by`` only the partitions present in ``df`` are replaced.
-    """
+    """Write a Parquet table to a new folder (fails if the folder exists)."""
     writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write rows as JSON records (one object per line), replacing earlier output."""
-    df.write.mode("overwrite").json(path)
+    """Write rows as JSON records (one object per line) to a new folder."""
+    df.write.mode("errorifexists").json(path)

@@ -3,8 +3,8 @@
 Every table is read with its declared schema. A row is bad when a column the table
 promises to fill is null, or (sections, sentences) when its call is not in docs; bad
 rows go to a quarantine table with the reason. Good rows lose exact repeats and are
-written as the curated table. Output folders are replaced, so a re-run on the same
-input gives the same tables.
+written as the curated table. Output goes to a new folder; a re-run on the same input
+into another folder gives the same tables (nothing existing is replaced or removed).
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def curate_table(cat: Catalog, table: str, output_root: str) -> None:
     bad = rows.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), *cat.table(table).columns
     )
-    good.write.mode("overwrite").parquet(f"{output_root}/curated/{table}")
-    bad.write.mode("overwrite").parquet(f"{output_root}/quarantine/{table}")
+    good.write.mode("errorifexists").parquet(f"{output_root}/curated/{table}")
+    bad.write.mode("errorifexists").parquet(f"{output_root}/quarantine/{table}")
     rows.unpersist()
 
 

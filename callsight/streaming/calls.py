@@ -2,21 +2,23 @@
 
 Both read arriving Parquet files with the declared docs schema. Progress and state
 live in the checkpoint folder, so a stopped query resumes where it left off: file
-sinks commit each micro-batch exactly once, and the aggregate table is rewritten
-whole from state on every batch.
+sinks commit each micro-batch exactly once, and the aggregate keeps its state in the
+checkpoint and appends each batch's changed rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.dates import quarter_label, ts_literal
 from callsight.sources.curate import bad_reason
 from callsight.sources.schemas import SCHEMAS
+from callsight.streaming.topics import one_attempt_per_batch
 
 AsOf = str | _dt.datetime
 LATE_DAYS = 30
@@ -73,7 +75,9 @@ def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFram
     ``pairs`` is the static (docid, uri) relation with non-null uri (for example the
     written company_documents table). Calls are deduplicated by docid in state, joined
     to their companies, and aggregated without a watermark, so calls collected months
-    late still update their old quarter. Each batch rewrites the table from state.
+    late still update their old quarter. Each micro-batch appends the rows it changed
+    (update mode) to a new ``batch=<n>/attempt=<id>`` folder; ``company_quarter_table``
+    reads the latest row of every (company, quarter). Nothing is overwritten.
     """
     calls = (
         read_call_stream(spark, source_dir, files_per_batch)
@@ -89,7 +93,17 @@ def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFram
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.write.parquet(f"{table_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
+
+
+def company_quarter_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current per-(company, quarter) aggregate: each key's row from its latest batch."""
+    changes = one_attempt_per_batch(spark.read.parquet(table_dir), "batch")
+    latest = Window.partitionBy("uri", "quarter").orderBy(F.desc("batch"))
+    return (
+        changes.withColumn("rn", F.row_number().over(latest)).filter(F.col("rn") == 1)
+        .select("uri", "quarter", "n_calls", "sentiment")
+    )

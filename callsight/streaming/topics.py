@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from callsight.sources.schemas import SCHEMAS
 
 
+def one_attempt_per_batch(df: DataFrame, batch_col: str) -> DataFrame:
+    """Rows of one attempt (the greatest attempt id) of every batch."""
+    chosen = df.groupBy(batch_col).agg(F.max("attempt").alias("attempt"))
+    return df.join(chosen, [batch_col, "attempt"], "left_semi").drop("attempt")
+
+
 def call_dates(docs: DataFrame) -> DataFrame:
     """One row per call with a call time: (docid, date)."""
     return (
@@ -22,9 +30,10 @@ def count_topic_mentions(spark: SparkSession, source_dir: str, docs: DataFrame,
                          available_now: bool = True) -> StreamingQuery:
     """Append per-batch partial counts (date, name, docid, n) of arriving topic rows.
 
-    Each micro-batch is joined to the static call dates, aggregated, and written to its
-    own ``batch_id=`` folder (replaced if the batch is replayed), so no count is lost or
-    doubled across restarts and no unbounded state is kept.
+    Each micro-batch is joined to the static call dates, aggregated, and written to a
+    new ``batch_id=<n>/attempt=<id>`` folder. A batch replayed after a restart writes a
+    second attempt with the same rows; readers use one attempt per batch, so no count
+    is lost or doubled, nothing is overwritten, and no unbounded state is kept.
     """
     reader = spark.readStream.schema(SCHEMAS["doc_topics"])
     if files_per_batch:
@@ -37,7 +46,7 @@ def count_topic_mentions(spark: SparkSession, source_dir: str, docs: DataFrame,
             batch.join(dates, "docid")
             .groupBy("date", "name", "docid").agg(F.count(F.lit(1)).alias("n"))
         )
-        partial.write.mode("overwrite").parquet(f"{partial_dir}/batch_id={batch_id}")
+        partial.write.parquet(f"{partial_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = topics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -46,7 +55,7 @@ def count_topic_mentions(spark: SparkSession, source_dir: str, docs: DataFrame,
 
 def topic_mention_counts(spark: SparkSession, partial_dir: str) -> DataFrame:
     """Current totals per (date, name): topic rows and distinct calls."""
-    partial = spark.read.parquet(partial_dir)
+    partial = one_attempt_per_batch(spark.read.parquet(partial_dir), "batch_id")
     return partial.groupBy("date", "name").agg(
         F.sum("n").alias("n"), F.countDistinct("docid").alias("n_calls")
     )

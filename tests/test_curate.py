@@ -1,4 +1,5 @@
-"""Curation quarantines bad rows with a reason, drops exact repeats, and re-runs identically."""
+"""Curation quarantines bad rows with a reason, drops exact repeats, re-runs identically
+into a new folder, and never replaces an existing output."""
 
 import datetime as dt
 import tempfile
@@ -30,6 +31,17 @@ def test_quarantine_and_idempotent_rerun(spark):
     for r in first.values():
         assert r["rows_kept"] == r["rows_in"] - r["rows_quarantined"] - r["rows_duplicate"]
     kept = sorted(map(tuple, spark.read.parquet(f"{out}/curated/docs").collect()))
-    again = {r["table_name"]: r.asDict() for r in curate_transcript_tables(cat, out).collect()}
+    out2 = tempfile.mkdtemp(prefix="curated-again-")
+    again = {r["table_name"]: r.asDict() for r in curate_transcript_tables(cat, out2).collect()}
     assert again == first
-    assert sorted(map(tuple, spark.read.parquet(f"{out}/curated/docs").collect())) == kept
+    assert sorted(map(tuple, spark.read.parquet(f"{out2}/curated/docs").collect())) == kept
+
+
+def test_existing_output_is_never_replaced(spark):
+    import pytest
+
+    cat = Catalog(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="curated-")
+    curate_transcript_tables(cat, out).collect()
+    with pytest.raises(Exception):
+        curate_transcript_tables(cat, out)

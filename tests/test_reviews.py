@@ -33,3 +33,17 @@ def test_correction_normalised(spark):
     cat = Catalog(spark, data_dir("odd"))
     values = {r["correction"] for r in latest_sentence_reviews(cat).collect()}
     assert values <= {None, "positive", "negative", "neutral"}
+
+
+def test_interrupted_upsert_is_skipped_not_replaced(spark):
+    cat = Catalog(spark, data_dir("odd"))
+    recs = cat.table("sentence_reviews")
+    path = tempfile.mkdtemp(prefix="reviews-")
+    table = ReviewTable(spark, path)
+    table.upsert(recs.filter(F.col("reviewed_at") < "2021-01-01"))
+    # A snapshot left behind by a run that stopped before committing its version.
+    recs.limit(1).write.parquet(f"{path}/merged/version=2")
+    table.upsert(recs)
+    assert table.version() == 3
+    assert _rows(table.current()) == _rows(latest_sentence_reviews(cat))
+    assert spark.read.parquet(f"{path}/merged/version=2").count() == 1
