@@ -36,12 +36,12 @@ def top_event_classes_by_section(cat: Catalog, uri: str, labels: dict[str, str]
     docs x doc_scores x intrinsic_events x sections(title) rows of Q&A and of
     management discussion; ``labels`` maps long class names to short labels."""
     pairs = R.representative_pairs(cat, uri)
-    calls = pairs.select("docid").distinct()
+    calls = R.call_keys(pairs)
     facts = R.weighted_stats(R.semi(cat.table("intrinsic_events"), calls), ["class"], "confidence")
     legs = None
     for title in (R.QA_TITLE, R.MD_TITLE):
         leg = (
-            _section_leg(cat, pairs, title, facts, ["class"])
+            _section_leg(cat, pairs, title, facts, ["class"], calls)
             .groupBy("class").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("confidence"))
             .filter(F.col("confidence").isNotNull())
             .withColumn("section", F.lit(title))

@@ -61,9 +61,29 @@ def representative_pairs(cat: Catalog, uri: str | None = None) -> DataFrame:
     return co
 
 
+# Largest key set broadcast to filter big tables: call ids are 8-byte keys, so the
+# hashed relation stays in the low tens of megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; a larger
+    set is left to the planner (shuffled join, runtime filters, adaptive execution).
+
+    Used for the call-id set of a company or a few companies: broadcasting it filters
+    the large per-call tables inside their scan stages, before any shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def call_keys(pairs: DataFrame) -> DataFrame:
+    """The distinct call ids of some (docid, uri) pairs, broadcast when provably small."""
+    return bounded_broadcast(pairs.select("docid").distinct())
+
+
 def calls_of(cat: Catalog, uri: str) -> DataFrame:
-    """Distinct docids the given company represents."""
-    return representative_pairs(cat, uri).select("docid").distinct()
+    """Distinct docids the given company represents (broadcast when provably small)."""
+    return call_keys(representative_pairs(cat, uri))
 
 
 def sector_uris(cat: Catalog, sector: str, level: str = "vgi_sector_3") -> DataFrame:
@@ -213,7 +233,7 @@ def call_category_sentiment(cat: Catalog, uri: str | None = None, pairs: DataFra
         pairs = representative_pairs(cat, uri)
     # Cutting the per-call tables to the pairs' calls pays off for a subset of
     # companies; over all companies it would filter almost nothing.
-    calls = pairs.select("docid").distinct() if restrict else None
+    calls = call_keys(pairs) if restrict else None
     docs = docs_by_call(cat).select("docid", "title", "date")
     if calls is not None:
         docs = semi(docs, calls)

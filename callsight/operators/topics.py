@@ -45,15 +45,14 @@ def _topic_stats(cat: Catalog, calls: DataFrame | None, name: str | None = None)
 
 
 def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, keys: list[str],
-                 restrict: bool = True) -> DataFrame:
+                 calls: DataFrame | None) -> DataFrame:
     """Rows of pairs x docs x doc_scores x facts x sections(title), as per-call weights.
 
     ``facts`` holds per-(docid, *keys) stats n, s, c. Returns uri, date, keys, w (the
     number of product rows), ws (weighted value sum) and wc (weighted non-null count).
-    With ``restrict`` the per-call tables are first cut to the pairs' calls (worth it
-    for one company; for all companies it would filter almost nothing).
+    ``calls`` (the pairs' call ids, see ``relations.call_keys``) cuts the per-call tables
+    first; None skips that for all companies, where it would filter almost nothing.
     """
-    calls = pairs.select("docid").distinct() if restrict else None
     mult = R.section_title_multiplicity(cat, title, calls)
     return (
         pairs.join(mult, "docid")
@@ -73,9 +72,10 @@ def _freq_by_name(leg: DataFrame, alias: str) -> DataFrame:
 
 
 def _topic_differences(cat: Catalog, pairs: DataFrame, restrict: bool) -> DataFrame:
-    facts = _topic_stats(cat, pairs.select("docid").distinct() if restrict else None)
-    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"], restrict), "qa_freq")
-    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"], restrict), "md_freq")
+    calls = R.call_keys(pairs) if restrict else None
+    facts = _topic_stats(cat, calls)
+    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"], calls), "qa_freq")
+    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"], calls), "md_freq")
     return (
         qa.join(md, ["uri", "name"])
         .withColumn("diff", F.col("qa_freq") - F.col("md_freq"))
@@ -105,10 +105,11 @@ def topic_difference_by_score(cat: Catalog, uri: str, qa_title: str = R.QA_TITLE
     management-discussion joined rows, and the difference. Swapping titles negates diff.
     """
     pairs = R.representative_pairs(cat, uri)
-    facts = _topic_stats(cat, pairs.select("docid").distinct())
+    calls = R.call_keys(pairs)
+    facts = _topic_stats(cat, calls)
 
     def leg(title: str, alias: str) -> DataFrame:
-        rows = _section_leg(cat, pairs, title, facts, ["name"])
+        rows = _section_leg(cat, pairs, title, facts, ["name"], calls)
         return rows.groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias(alias))
 
     return (
@@ -146,11 +147,12 @@ def top_topics_by_section_frequency(cat: Catalog, uri: str, k: int = 20) -> Data
     """For one company, the k topics with most joined rows in Q&A and in management
     discussion, with frequency relative to all joined rows of that section."""
     pairs = R.representative_pairs(cat, uri)
-    facts = _topic_stats(cat, pairs.select("docid").distinct())
+    calls = R.call_keys(pairs)
+    facts = _topic_stats(cat, calls)
     legs = None
     for title in (R.QA_TITLE, R.MD_TITLE):
         leg = (
-            _section_leg(cat, pairs, title, facts, ["name"])
+            _section_leg(cat, pairs, title, facts, ["name"], calls)
             .groupBy("name").agg(F.sum("w").alias("n"))
             .withColumn("section", F.lit(title))
         )
@@ -166,11 +168,12 @@ def top_topics_by_section_score(cat: Catalog, uri: str, labels: dict[str, str] |
     """For one company, the k topics with the highest mean score in Q&A and in
     management discussion joins; ``labels`` maps long names to short display labels."""
     pairs = R.representative_pairs(cat, uri)
-    facts = _topic_stats(cat, pairs.select("docid").distinct())
+    calls = R.call_keys(pairs)
+    facts = _topic_stats(cat, calls)
     legs = None
     for title in (R.QA_TITLE, R.MD_TITLE):
         leg = (
-            _section_leg(cat, pairs, title, facts, ["name"])
+            _section_leg(cat, pairs, title, facts, ["name"], calls)
             .groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("score"))
             .filter(F.col("score").isNotNull())
             .withColumn("section", F.lit(title))
@@ -198,16 +201,19 @@ def topic_importance_over_time(cat: Catalog, uri: str, topic: str, as_of: AsOf,
     )
 
 
-def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None) -> DataFrame:
+def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None,
+                       restrict: bool = True) -> DataFrame:
     """pairs x docs x doc_topics with call date (as midnight) >= as_of - days.
 
     Returns the pair columns plus date, name, w (product rows), ws, wc (score stats).
+    With ``restrict`` (a sector's pairs) the per-call tables are cut to the pairs' calls
+    first; over all sectors that would filter almost nothing.
     """
-    calls = pairs.select("docid").distinct()
-    docs = (
-        R.semi(R.docs_by_call(cat).select("docid", "date", "n_copies"), calls)
-        .filter(midnight("date") >= days_before(as_of, days))
-    )
+    calls = R.call_keys(pairs) if restrict else None
+    docs = R.docs_by_call(cat).select("docid", "date", "n_copies")
+    if calls is not None:
+        docs = R.semi(docs, calls)
+    docs = docs.filter(midnight("date") >= days_before(as_of, days))
     facts = _topic_stats(cat, calls, topic)
     return (
         pairs.join(docs, "docid")
@@ -232,7 +238,7 @@ def trending_topics(cat: Catalog, sector: str, days: int, as_of: AsOf) -> DataFr
 def all_sector_trending_topics(cat: Catalog, days: int, as_of: AsOf) -> DataFrame:
     """trending_topics for every level-3 sector in one pass, tagged with the sector."""
     pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
-    rows = _recent_topic_rows(cat, pairs, as_of, days)
+    rows = _recent_topic_rows(cat, pairs, as_of, days, restrict=False)
     return _trending(rows, ["sector"]).select("sector", "name", "topic_frequency")
 
 
