@@ -12,6 +12,9 @@
 
 from __future__ import annotations
 
+from collections import deque
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,14 +69,28 @@ def representative_pairs(cat: Catalog, uri: str | None = None) -> DataFrame:
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Key sets kept cached after their size check, newest last; older ones are released
+# (a released set is recomputed from its lineage if a query still needs it).
+_KEY_CACHE: deque[DataFrame] = deque()
+KEY_CACHE_SIZE = 8
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; a larger
     set is left to the planner (shuffled join, runtime filters, adaptive execution).
 
     Used for the call-id set of a company or a few companies: broadcasting it filters
-    the large per-call tables inside their scan stages, before any shuffle.
+    the large per-call tables inside their scan stages, before any shuffle. The set is
+    cached while it is counted, so the query broadcasts it without recomputing it.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() > max_rows:
+        cached.unpersist()
+        return df
+    _KEY_CACHE.append(cached)
+    while len(_KEY_CACHE) > KEY_CACHE_SIZE:
+        _KEY_CACHE.popleft().unpersist()
+    return F.broadcast(cached)
 
 
 def call_keys(pairs: DataFrame) -> DataFrame:
