@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callsight.sources.catalog import Catalog
@@ -45,22 +45,38 @@ def validated(cat: Catalog, table: str) -> DataFrame:
     return df.withColumn("_reason", bad_reason(table))
 
 
-def curate_table(cat: Catalog, table: str, output_root: str) -> None:
-    """Write ``<output_root>/curated/<table>`` and ``<output_root>/quarantine/<table>``."""
+def curate_table(cat: Catalog, table: str, output_root: str) -> dict[str, int]:
+    """Write ``<output_root>/curated/<table>`` and ``<output_root>/quarantine/<table>``
+    and return the table's counts, observed while the rows are written (no extra pass)."""
     # Both outputs read the validated rows; keep them for the second write (recomputed
     # from the source if an executor holding them is lost).
     rows = validated(cat, table).persist(StorageLevel.MEMORY_AND_DISK)
-    good = rows.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates()
+    good_seen, good_kept, bad_seen = Observation(), Observation(), Observation()
+    good = (
+        rows.filter(F.col("_reason").isNull()).drop("_reason")
+        .observe(good_seen, F.count(F.lit(1)).alias("n"))
+        .dropDuplicates()
+        .observe(good_kept, F.count(F.lit(1)).alias("n"))
+    )
     bad = rows.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), *cat.table(table).columns
-    )
+    ).observe(bad_seen, F.count(F.lit(1)).alias("n"))
     good.write.mode("errorifexists").parquet(f"{output_root}/curated/{table}")
     bad.write.mode("errorifexists").parquet(f"{output_root}/quarantine/{table}")
     rows.unpersist()
+    seen, kept, quarantined = good_seen.get["n"], good_kept.get["n"], bad_seen.get["n"]
+    return {
+        "table_name": table, "rows_in": seen + quarantined, "rows_quarantined": quarantined,
+        "rows_duplicate": seen - kept, "rows_kept": kept,
+    }
+
+
+SUMMARY_SCHEMA = "table_name string, rows_in bigint, rows_quarantined bigint, rows_duplicate bigint, rows_kept bigint"
 
 
 def curation_summary(cat: Catalog, output_root: str) -> DataFrame:
-    """Per table: rows read, quarantined, removed as repeats, and kept."""
+    """Per table, recounted from a finished curation output: rows read, quarantined,
+    removed as repeats, and kept (an audit of an existing output folder)."""
     spark = cat.spark
     zero = F.lit(0).cast("bigint")
     parts = []
@@ -91,9 +107,9 @@ def curate_transcript_tables(cat: Catalog, output_root: str, parallel_tables: in
     concurrent Spark jobs; small tables then share the cluster instead of queueing.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        for done in [pool.submit(curate_table, cat, table, output_root) for table in TABLES]:
-            done.result()
-    return curation_summary(cat, output_root)
+        counts = [done.result() for done in [pool.submit(curate_table, cat, t, output_root) for t in TABLES]]
+    # One small row per table, from the counts observed during the writes.
+    return cat.spark.createDataFrame(counts, SUMMARY_SCHEMA)
 
 
 def curated_catalog(cat: Catalog, output_root: str) -> Catalog:

@@ -5,7 +5,7 @@ import datetime as dt
 import tempfile
 
 from callsight.sources.catalog import Catalog
-from callsight.sources.curate import curate_transcript_tables
+from callsight.sources.curate import curate_transcript_tables, curation_summary
 from callsight.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
@@ -45,3 +45,10 @@ def test_existing_output_is_never_replaced(spark):
     curate_transcript_tables(cat, out).collect()
     with pytest.raises(Exception):
         curate_transcript_tables(cat, out)
+
+
+def test_observed_counts_equal_a_recount_of_the_output(spark):
+    cat = Catalog(spark, data_dir("odd"))
+    out = tempfile.mkdtemp(prefix="curated-")
+    observed = sorted(map(tuple, curate_transcript_tables(cat, out).collect()))
+    assert observed == sorted(map(tuple, curation_summary(cat, out).collect()))
