@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callsight.operators import heatmap, relations, sentiment, topics
@@ -52,10 +52,13 @@ def company_bucket_of_literal(uri: str, buckets: int = COMPANY_BUCKETS):
 
 def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days: int = 360,
                       parallel_writes: int = 4) -> DataFrame:
-    """Write all dashboard tables under ``output_root``; returns (output, rows) per table."""
+    """Write all dashboard tables under ``output_root`` (a new folder); returns one row
+    per written table (output, path, rows), with row counts observed during the writes."""
     spark = cat.spark
     root = output_root.rstrip("/")
-    write_table(relations.company_documents(cat), f"{root}/company_documents", sort_by=["docid"])
+    relation_seen = Observation()
+    relation = relations.company_documents(cat).observe(relation_seen, F.count(F.lit(1)).alias("rows"))
+    write_table(relation, f"{root}/company_documents", sort_by=["docid"])
     shared = cat.with_table("company_documents", spark.read.parquet(f"{root}/company_documents"))
 
     by_company = {
@@ -69,20 +72,18 @@ def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days
         "sector_sentiment_zscores": sentiment.all_sector_sentiment_zscores(shared),
         "sector_evasiveness_zscores": sentiment.all_sector_evasiveness_zscores(shared, as_of),
     }
-    writes = [(write_by_company, df, f"{root}/{name}", {}) for name, df in by_company.items()]
-    writes += [(write_table, df, f"{root}/{name}", {}) for name, df in plain.items()]
-    writes.append((write_table, heatmap.heatmap_base_cells(shared), f"{root}/heatmap_base_cells",
-                   {"partition_by": ["quarter"]}))
+    outputs = [(name, df, write_by_company, {}) for name, df in by_company.items()]
+    outputs += [(name, df, write_table, {}) for name, df in plain.items()]
+    outputs.append(("heatmap_base_cells", heatmap.heatmap_base_cells(shared), write_table, {"partition_by": ["quarter"]}))
+    observed = {name: Observation() for name, *_ in outputs}
+
+    def write(name, df, fn, kw):
+        fn(df.observe(observed[name], F.count(F.lit(1)).alias("rows")), f"{root}/{name}", **kw)
+
     # The outputs are independent jobs over the stored relation: submit them concurrently.
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for done in [pool.submit(fn, df, path, **kw) for fn, df, path, kw in writes]:
+        for done in [pool.submit(write, *o) for o in outputs]:
             done.result()
-
-    names = ["company_documents", *by_company, *plain, "heatmap_base_cells"]
-    counts = None
-    for name in names:
-        one = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), F.lit(f"{root}/{name}").alias("path"), "rows"
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    counts = [("company_documents", f"{root}/company_documents", relation_seen.get["rows"])]
+    counts += [(name, f"{root}/{name}", observed[name].get["rows"]) for name, *_ in outputs]
+    return spark.createDataFrame(counts, "output string, path string, rows bigint")
