@@ -377,15 +377,18 @@ def sentence_topic_spans(cat: Catalog) -> DataFrame:
     )
 
 
-def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE_BUCKET) -> DataFrame:
+def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE_BUCKET,
+                                     same_call: bool = False) -> DataFrame:
     """Per topic: mean topic score over the company's sentences in Q or A sections and
     in sections typed 'MD', where a sentence meets every span of any call whose
-    sentence-id range contains its id.
+    sentence-id range contains its id (``same_call=True``: only spans of its own call).
 
     The span side has no call key, so spans are aggregated per (sentence id, name)
     through id buckets and joined to per-id sentence counts: the work is linear in span
     coverage instead of sentences x spans.
     """
+    if same_call:
+        return _side_by_side_same_call(cat, uri, bucket)
     calls = R.calls_of(cat, uri)
     secs = R.semi(cat.table("sections"), calls).select(
         "docid", F.col("startoffsetmillis").alias("startoffset"), "type"
@@ -423,6 +426,23 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
     )
 
 
+def _side_by_side_same_call(cat: Catalog, uri: str, bucket: int) -> DataFrame:
+    """The side-by-side means with spans matched only within the sentence's own call
+    (bucketed range join on (docid, id bucket))."""
+    calls = R.calls_of(cat, uri)
+    secs = R.semi(cat.table("sections"), calls).select(
+        "docid", F.col("startoffsetmillis").alias("startoffset"), "type"
+    )
+    sents = R.semi(cat.table("sentences"), calls).select("docid", "startoffset", "sentenceid")
+    rows = secs.join(sents, ["docid", "startoffset"]).select("docid", "sentenceid", "type")
+    spans = R.semi(cat.table("doc_topics"), calls).select("docid", "name", "score", "startsentenceid", "endsentenceid")
+    matched = sentence_span_matches(rows, spans, same_call=True, bucket=bucket).filter(F.col("t_name").isNotNull())
+    return matched.groupBy(F.col("t_name").alias("topic_name")).agg(
+        F.avg(F.when(F.col("type").isin("Q", "A"), F.col("t_score"))).alias("qa_score"),
+        F.avg(F.when(F.col("type") == "MD", F.col("t_score"))).alias("md_score"),
+    )
+
+
 def topic_sentence_sentiment(cat: Catalog, topic: str) -> DataFrame:
     """For one topic: mean sentence-sentiment score of the sentence id at each span start,
     per (call time, start sentence id); the score side matches any call with that id."""

@@ -115,3 +115,31 @@ def test_company_alias_groups_share_ids_across_shared_labels(spark):
         by_label.setdefault(e["label"], set()).add(e["uri"])
     for uris in by_label.values():
         assert len({groups[u] for u in uris}) == 1
+
+
+def test_same_call_spans_are_a_subset_of_any_call_spans(spark):
+    cat = _cat(spark, "sf0.001")
+    uri = D.busiest_company(cat)
+    theta = {r["topic_name"] for r in topics.topic_section_score_side_by_side(cat, uri).collect()}
+    same = topics.topic_section_score_side_by_side(cat, uri, same_call=True).collect()
+    assert {r["topic_name"] for r in same} <= theta
+    # Brute force for the same-call variant.
+    secs = cat.table("sections").collect()
+    sents = cat.table("sentences").collect()
+    spans = cat.table("doc_topics").collect()
+    calls = {r["docid"] for r in relations.representative_pairs(cat, uri).collect()}
+    acc = {}
+    for s in (s for s in secs if s["docid"] in calls):
+        for t in (t for t in sents if t["docid"] == s["docid"] and t["startoffset"] == s["startoffsetmillis"]):
+            for p in (p for p in spans if p["docid"] == t["docid"]
+                      and p["startsentenceid"] <= t["sentenceid"] <= p["endsentenceid"]):
+                qa, md = acc.setdefault(p["name"], ([], []))
+                if p["score"] is not None and s["type"] in ("Q", "A"):
+                    qa.append(p["score"])
+                if p["score"] is not None and s["type"] == "MD":
+                    md.append(p["score"])
+    got = {r["topic_name"]: r["qa_score"] for r in same}
+    assert got.keys() == acc.keys()
+    for name, (qa, _) in acc.items():
+        expected = sum(qa) / len(qa) if qa else None
+        assert (got[name] is None and expected is None) or math.isclose(got[name], expected)
