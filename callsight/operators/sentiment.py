@@ -57,19 +57,22 @@ def _theme_rows(cat: Catalog, paths: DataFrame) -> DataFrame:
     )
 
 
-def _theme_compare(rows: DataFrame, as_of: AsOf, keys: list[str]) -> DataFrame:
+def _theme_compare(rows: DataFrame, as_of: AsOf, keys: list[str], present_agg: str = "sum") -> DataFrame:
+    if present_agg not in ("sum", "avg"):
+        raise ValueError("present_agg must be 'sum' or 'avg'")
     recent_start = days_before(as_of, 90)
     past_start = days_before(as_of, 180)
     ws = F.col("w") * F.col("sentiment")
+    weighted_avg = F.try_divide(F.sum(ws), F.sum(F.when(F.col("sentiment").isNotNull(), F.col("w"))))
     present = (
         rows.filter(F.col("collectdatetime") >= recent_start)
-        .groupBy(*keys, "name").agg(F.sum(ws).alias("present_sentiment"))
+        .groupBy(*keys, "name").agg((F.sum(ws) if present_agg == "sum" else weighted_avg).alias("present_sentiment"))
         .withColumn("present_name", F.col("name"))
     )
     past = (
         rows.filter((F.col("collectdatetime") >= past_start) & (F.col("collectdatetime") <= recent_start))
         .groupBy(*keys, "name")
-        .agg(F.try_divide(F.sum(ws), F.sum(F.when(F.col("sentiment").isNotNull(), F.col("w")))).alias("past_sentiment"))
+        .agg(weighted_avg.alias("past_sentiment"))
         .withColumn("past_name", F.col("name"))
     )
     joined = past.join(present, [*keys, "name"], "full")
@@ -82,14 +85,18 @@ def _theme_compare(rows: DataFrame, as_of: AsOf, keys: list[str]) -> DataFrame:
                          perc.alias("perc_sentiment"))
 
 
-def company_theme_view(cat: Catalog, uri: str, as_of: AsOf) -> DataFrame:
+def company_theme_view(cat: Catalog, uri: str, as_of: AsOf, present_agg: str = "sum") -> DataFrame:
     """Per topic of one company path: summed sentiment of calls collected in the last 90
     days against mean sentiment of calls collected 90 to 180 days before, with the
-    relative change; a full outer join keeps topics seen on one side only."""
+    relative change; a full outer join keeps topics seen on one side only.
+
+    By definition the recent window is summed while the prior window is averaged;
+    ``present_agg="avg"`` compares mean with mean instead.
+    """
     path = company_path(uri)
     paths = cat.table("subsidiary_paths").filter(F.col("uripath") == path)
     rows = _theme_rows(cat, paths)
-    out = _theme_compare(rows, as_of, [])
+    out = _theme_compare(rows, as_of, [], present_agg)
     return out.select("past_name", "present_name", "past_sentiment", "present_sentiment", "perc_sentiment")
 
 

@@ -143,3 +143,15 @@ def test_same_call_spans_are_a_subset_of_any_call_spans(spark):
     for name, (qa, _) in acc.items():
         expected = sum(qa) / len(qa) if qa else None
         assert (got[name] is None and expected is None) or math.isclose(got[name], expected)
+
+
+def test_theme_view_mean_option_compares_means(spark):
+    cat = _cat(spark)
+    uri = D.busiest_company(cat)
+    as_sum = {r["present_name"]: r for r in sentiment.company_theme_view(cat, uri, D.DEFAULT_AS_OF).collect()}
+    as_avg = {r["present_name"]: r for r in sentiment.company_theme_view(cat, uri, D.DEFAULT_AS_OF, "avg").collect()}
+    assert as_sum.keys() == as_avg.keys()
+    for name, r in as_avg.items():
+        if name is not None and r["present_sentiment"] is not None:
+            assert abs(r["present_sentiment"]) <= 1 + 1e-9  # a mean of sentiments stays in [-1, 1]
+            assert r["past_sentiment"] == as_sum[name]["past_sentiment"]
