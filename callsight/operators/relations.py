@@ -150,11 +150,14 @@ def count_by_call(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("docid").agg(F.count(F.lit(1)).alias(name))
 
 
-def section_title_multiplicity(cat: Catalog, title: str, calls: DataFrame | None = None) -> DataFrame:
+def section_title_multiplicity(cat: Catalog, title: str, calls: DataFrame | None = None,
+                               fan_out: bool = True) -> DataFrame:
     """Per call: n_copies x doc_scores rows x sections rows with the given title.
 
     This is how many times each topic (or event) row of the call is repeated in the
-    product docs x doc_scores x topics x sections(title). Columns: docid, date, m.
+    product docs x doc_scores x topics x sections(title). With ``fan_out=False`` every
+    call that has those rows weighs 1 instead (each topic row counted once per call).
+    Columns: docid, date, m.
     """
     docs = docs_by_call(cat).select("docid", "date", "n_copies")
     scores = cat.table("doc_scores").select("docid")
@@ -164,7 +167,10 @@ def section_title_multiplicity(cat: Catalog, title: str, calls: DataFrame | None
     return (
         docs.join(count_by_call(scores, "n_scores"), "docid")
         .join(count_by_call(secs, "n_sections"), "docid")
-        .select("docid", "date", (F.col("n_copies") * F.col("n_scores") * F.col("n_sections")).alias("m"))
+        .select(
+            "docid", "date",
+            (F.col("n_copies") * F.col("n_scores") * F.col("n_sections") if fan_out else F.lit(1).cast("bigint")).alias("m"),
+        )
     )
 
 

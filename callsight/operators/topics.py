@@ -45,7 +45,7 @@ def _topic_stats(cat: Catalog, calls: DataFrame | None, name: str | None = None)
 
 
 def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, keys: list[str],
-                 calls: DataFrame | None) -> DataFrame:
+                 calls: DataFrame | None, fan_out: bool = True) -> DataFrame:
     """Rows of pairs x docs x doc_scores x facts x sections(title), as per-call weights.
 
     ``facts`` holds per-(docid, *keys) stats n, s, c. Returns uri, date, keys, w (the
@@ -53,7 +53,7 @@ def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, k
     ``calls`` (the pairs' call ids, see ``relations.call_keys``) cuts the per-call tables
     first; None skips that for all companies, where it would filter almost nothing.
     """
-    mult = R.section_title_multiplicity(cat, title, calls)
+    mult = R.section_title_multiplicity(cat, title, calls, fan_out)
     return (
         pairs.join(mult, "docid")
         .join(facts, "docid")
@@ -71,11 +71,11 @@ def _freq_by_name(leg: DataFrame, alias: str) -> DataFrame:
     return daily.groupBy("uri", "name").agg(F.avg("freq").alias(alias))
 
 
-def _topic_differences(cat: Catalog, pairs: DataFrame, restrict: bool) -> DataFrame:
+def _topic_differences(cat: Catalog, pairs: DataFrame, restrict: bool, fan_out: bool = True) -> DataFrame:
     calls = R.call_keys(pairs) if restrict else None
     facts = _topic_stats(cat, calls)
-    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"], calls), "qa_freq")
-    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"], calls), "md_freq")
+    qa = _freq_by_name(_section_leg(cat, pairs, R.QA_TITLE, facts, ["name"], calls, fan_out), "qa_freq")
+    md = _freq_by_name(_section_leg(cat, pairs, R.MD_TITLE, facts, ["name"], calls, fan_out), "md_freq")
     return (
         qa.join(md, ["uri", "name"])
         .withColumn("diff", F.col("qa_freq") - F.col("md_freq"))
@@ -83,14 +83,16 @@ def _topic_differences(cat: Catalog, pairs: DataFrame, restrict: bool) -> DataFr
     )
 
 
-def topic_difference_by_frequency(cat: Catalog, uri: str) -> DataFrame:
+def topic_difference_by_frequency(cat: Catalog, uri: str, fan_out: bool = True) -> DataFrame:
     """For one company: per topic, mean daily joined count in Q&A and in management
     discussion, their difference and its direction.
 
     Joined rows are docs x doc_scores x doc_topics x sections(title) of the company's
     calls, all on docid; every repeat multiplies. A null call date is its own date.
+    ``fan_out=False`` counts each topic row once per call instead (a different
+    measure: how many topic annotations, not how many joined rows).
     """
-    out = _topic_differences(cat, R.representative_pairs(cat, uri), restrict=True)
+    out = _topic_differences(cat, R.representative_pairs(cat, uri), restrict=True, fan_out=fan_out)
     return out.select("name", "qa_freq", "md_freq", "diff", "direction")
 
 

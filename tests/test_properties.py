@@ -155,3 +155,27 @@ def test_theme_view_mean_option_compares_means(spark):
         if name is not None and r["present_sentiment"] is not None:
             assert abs(r["present_sentiment"]) <= 1 + 1e-9  # a mean of sentiments stays in [-1, 1]
             assert r["past_sentiment"] == as_sum[name]["past_sentiment"]
+
+
+def test_without_fan_out_counts_topic_rows_once_per_call(spark):
+    cat = _cat(spark, "sf0.001")
+    uri = D.busiest_company(cat)
+    got = {r["name"]: r["qa_freq"] for r in topics.topic_difference_by_frequency(cat, uri, fan_out=False).collect()}
+    fan = {r["name"]: r["qa_freq"] for r in topics.topic_difference_by_frequency(cat, uri).collect()}
+    assert got.keys() == fan.keys() and all(got[k] <= fan[k] for k in got)
+    # Brute force: per (date, name), topic rows of calls that have a Q&A section and a score row.
+    calls = {r["docid"] for r in relations.representative_pairs(cat, uri).collect()}
+    docs = {r["docid"]: (r["docdatetime"].date() if r["docdatetime"] else None) for r in cat.table("docs").collect()}
+    has_scores = {r["docid"] for r in cat.table("doc_scores").collect()}
+    has_qa = {r["docid"] for r in cat.table("sections").collect() if r["title"] == "Q&A"}
+    daily = {}
+    for t in cat.table("doc_topics").collect():
+        d = t["docid"]
+        if d in calls and d in docs and d in has_scores and d in has_qa:
+            key = (docs[d], t["name"])
+            daily[key] = daily.get(key, 0) + 1
+    per_name = {}
+    for (_, name), c in daily.items():
+        per_name.setdefault(name, []).append(c)
+    for name, v in got.items():
+        assert math.isclose(v, sum(per_name[name]) / len(per_name[name]))
