@@ -319,7 +319,7 @@ def approx_topic_company_reach(cat: Catalog, rsd: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- span containment
 
 
-def _bucketed_spans(spans: DataFrame, bucket: int, extra_keys: list[str]) -> DataFrame:
+def _bucketed_spans(spans: DataFrame, bucket: int) -> DataFrame:
     """Each span (start <= end) repeated once per sentence-id bucket it touches."""
     b = F.lit(bucket)
     return (
@@ -331,40 +331,34 @@ def _bucketed_spans(spans: DataFrame, bucket: int, extra_keys: list[str]) -> Dat
     )
 
 
-def sentence_span_matches(sentences: DataFrame, spans: DataFrame, same_call: bool = True, bucket: int = RANGE_BUCKET) -> DataFrame:
+def sentence_span_matches(sentences: DataFrame, spans: DataFrame, same_call: bool = True,
+                          bucket: int = RANGE_BUCKET) -> DataFrame:
     """Left range join: every sentence row with each span whose [start, end] holds its id.
 
     Spans are first clipped to the largest sentence id of their call (ids beyond it hold
     no sentence), then expanded to fixed-width id buckets; the join runs on
     (docid, bucket) with the containment test as a residual condition. The work stays
     linear in sentences plus span coverage, and a very long call is spread across
-    buckets instead of landing in one task.
+    buckets instead of landing in one task. Span columns other than docid and the
+    bounds come back prefixed ``t_`` (null for a sentence no span covers).
     """
     keys = ["docid"] if same_call else []
     if same_call:
-        max_id = sentences.groupBy("docid").agg(F.max("sentenceid").alias("max_id"))
-        spans = spans.join(max_id, "docid").withColumn(
-            "endsentenceid", F.least("endsentenceid", "max_id")
-        ).drop("max_id")
-    span_cols = [c for c in spans.columns if c not in keys]
-    renamed = spans.select(*keys, *[F.col(c).alias(f"t_{c}") for c in span_cols])
-    renamed = renamed.withColumnRenamed("t_startsentenceid", "startsentenceid").withColumnRenamed(
-        "t_endsentenceid", "endsentenceid"
+        last_id = sentences.groupBy("docid").agg(F.max("sentenceid").alias("last_id"))
+        spans = spans.join(last_id, "docid").withColumn(
+            "endsentenceid", F.least("endsentenceid", "last_id")
+        ).drop("last_id")
+    payload = [c for c in spans.columns if c not in (*keys, "startsentenceid", "endsentenceid")]
+    expanded = _bucketed_spans(
+        spans.select(*keys, "startsentenceid", "endsentenceid", *[F.col(c).alias(f"t_{c}") for c in payload]), bucket
     )
-    b = F.lit(bucket)
-    expanded = _bucketed_spans(renamed, bucket, keys)
-    left = sentences.withColumn("bucket", F.floor(F.col("sentenceid") / b))
-    cond = [left["bucket"] == expanded["bucket"]]
-    cond += [left[k] == expanded[k] for k in keys]
-    cond += [
+    left = sentences.withColumn("bucket", F.floor(F.col("sentenceid") / F.lit(bucket)))
+    cond = [left["bucket"] == expanded["bucket"]] + [left[k] == expanded[k] for k in keys] + [
         left["sentenceid"] >= expanded["startsentenceid"],
         left["sentenceid"] <= expanded["endsentenceid"],
     ]
     joined = left.join(expanded, cond, "left")
-    out_cols = [left[c] for c in sentences.columns] + [
-        expanded[c] for c in expanded.columns if c not in keys and c != "bucket"
-    ]
-    return joined.select(*out_cols)
+    return joined.select(*[left[c] for c in sentences.columns], *[expanded[f"t_{c}"] for c in payload])
 
 
 def sentence_topic_spans(cat: Catalog) -> DataFrame:
@@ -413,7 +407,7 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
         .groupBy("name", "startsentenceid", "endsentenceid")
         .agg(F.count(F.lit(1)).alias("k"), F.sum("score").alias("s"), F.count("score").alias("c"))
     )
-    spans = _bucketed_spans(span_stats, bucket, [])
+    spans = _bucketed_spans(span_stats, bucket)
     ids = per_id.withColumn("bucket", F.floor(F.col("sentenceid") / b))
     hits = ids.join(spans, "bucket").filter(
         (F.col("sentenceid") >= F.col("startsentenceid")) & (F.col("sentenceid") <= F.col("endsentenceid"))
