@@ -35,13 +35,35 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def _first_delivery(rows: DataFrame, redelivery_horizon: str | None) -> DataFrame:
+    """Keep the first delivery of every docid.
+
+    By default every docid ever seen stays in state (one key per call, in the
+    checkpoint's RocksDB store), so a re-delivery is dropped however late it comes.
+    With ``redelivery_horizon`` (e.g. "400 days") keys expire once the collection-time
+    watermark passes them, bounding the state for feeds whose re-deliveries are known
+    to arrive within that horizon.
+    """
+    if redelivery_horizon is None:
+        return rows.dropDuplicates(["docid"])
+    # Watermarks run on zoned timestamps; the session zone only shifts the clock, which
+    # does not matter for a horizon of days.
+    return (
+        rows.withColumn("_event_time", F.col("collectdatetime").cast("timestamp"))
+        .withWatermark("_event_time", redelivery_horizon)
+        .dropDuplicatesWithinWatermark(["docid"])
+        .drop("_event_time")
+    )
+
+
 def ingest_calls(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, as_of: AsOf,
-                 files_per_batch: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+                 files_per_batch: int | None = None, available_now: bool = True,
+                 redelivery_horizon: str | None = None) -> list[StreamingQuery]:
     """Start the ingestion: quarantined rows to ``<output_dir>/quarantine``, first
     deliveries of valid calls (flagged late / post-dated) to ``<output_dir>/calls``.
 
     Re-delivered docids are dropped across batches by streaming deduplication, whose
-    state (one key per call) lives in the checkpoint.
+    state lives in the checkpoint (see ``_first_delivery``).
     """
     rows = read_call_stream(spark, source_dir, files_per_batch).withColumn("_reason", bad_reason("docs"))
     quarantine = (
@@ -52,8 +74,7 @@ def ingest_calls(spark: SparkSession, source_dir: str, output_dir: str, checkpoi
     )
     late = F.col("collectdatetime") > F.col("docdatetime") + F.make_dt_interval(F.lit(LATE_DAYS))
     calls = (
-        rows.filter(F.col("_reason").isNull()).drop("_reason")
-        .dropDuplicates(["docid"])
+        _first_delivery(rows.filter(F.col("_reason").isNull()).drop("_reason"), redelivery_horizon)
         .withColumn("is_late", late)
         .withColumn("post_dated", F.col("docdatetime") >= ts_literal(as_of))
         .writeStream.format("parquet").outputMode("append")
@@ -69,7 +90,7 @@ def curated_calls(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFrame, table_dir: str,
                            checkpoint_dir: str, files_per_batch: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
     """Keep per-(company, quarter) call counts and mean sentiment current as calls arrive.
 
     ``pairs`` is the static (docid, uri) relation with non-null uri (for example the
@@ -82,7 +103,7 @@ def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFram
     calls = (
         read_call_stream(spark, source_dir, files_per_batch)
         .filter(F.col("docid").isNotNull() & F.col("collectdatetime").isNotNull())
-        .dropDuplicates(["docid"])
+        .transform(lambda rows: _first_delivery(rows, redelivery_horizon))
         .filter(F.col("docdatetime").isNotNull())
         .select("docid", "sentiment", quarter_label(F.to_date("docdatetime")).alias("quarter"))
     )

@@ -58,3 +58,16 @@ def test_topic_mention_counts_equal_batch(spark):
     exp = cat.table("doc_topics").join(dates, "docid").groupBy("date", "name").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("docid").alias("c")).collect()
     assert got == {(r["date"], r["name"]): (r["n"], r["c"]) for r in exp}
+
+
+def test_ingest_with_a_redelivery_horizon(spark):
+    cat = Catalog(spark, data_dir("sf0.001"))
+    run = tempfile.mkdtemp(prefix="ingest-h-")
+    docs = cat.table("docs")
+    _drop(docs, f"{run}/in", 2)
+    _drop(docs, f"{run}/in", 1)
+    for q in calls.ingest_calls(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt", "2025-01-01 00:00:00", 1,
+                                redelivery_horizon="3650 days"):
+        q.awaitTermination()
+    out = calls.curated_calls(spark, f"{run}/out")
+    assert out.count() == docs.select("docid").distinct().count() == out.select("docid").distinct().count()
