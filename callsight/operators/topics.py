@@ -204,14 +204,16 @@ def topic_importance_over_time(cat: Catalog, uri: str, topic: str, as_of: AsOf,
 
 
 def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None,
-                       restrict: bool = True) -> DataFrame:
+                       restrict: bool = True, calls: DataFrame | None = None) -> DataFrame:
     """pairs x docs x doc_topics with call date (as midnight) >= as_of - days.
 
     Returns the pair columns plus date, name, w (product rows), ws, wc (score stats).
     With ``restrict`` (a sector's pairs) the per-call tables are cut to the pairs' calls
-    first; over all sectors that would filter almost nothing.
+    first (``calls`` when already known); over all sectors that would filter almost nothing.
     """
-    calls = R.call_keys(pairs) if restrict else None
+    if restrict and calls is None:
+        calls = R.call_keys(pairs)
+    calls = calls if restrict else None
     docs = R.docs_by_call(cat).select("docid", "date", "n_copies")
     if calls is not None:
         docs = R.semi(docs, calls)
@@ -248,8 +250,9 @@ def topic_change(cat: Catalog, sector: str, days: int, as_of: AsOf, recent_days:
     """Per topic of a sector, mean daily count over the last ``recent_days`` next to the
     same over the last ``days`` (windows may overlap); topics present in both."""
     pairs = R.sector_representative_pairs(cat, sector)
-    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days), [], "freq_recent")
-    window = _trending(_recent_topic_rows(cat, pairs, as_of, days), [], "freq_window")
+    calls = R.call_keys(pairs)
+    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days, calls=calls), [], "freq_recent")
+    window = _trending(_recent_topic_rows(cat, pairs, as_of, days, calls=calls), [], "freq_window")
     return recent.join(window, "name").select("name", "freq_recent", "freq_window")
 
 
