@@ -221,7 +221,8 @@ def all_sector_evasiveness_zscores(cat: Catalog, as_of: AsOf, days: int = 700) -
     return z.select("sector", "uri", F.col("value").alias("score"), "z")
 
 
-def _centred(values: DataFrame) -> Column:
+def _centred() -> Column:
+    """``value`` minus the mean of its sector's values (one row per company)."""
     return F.col("value") - F.avg("value").over(Window.partitionBy("sector"))
 
 
@@ -229,7 +230,7 @@ def sector_mean_sentiment_centred(cat: Catalog, sector: str, as_of: AsOf, days:
     """Per sector company: mean recent sentiment over calls-by-topics rows, raw and
     centred on the sector mean (centred values sum to zero)."""
     values = _per_uri_topic_sentiment(cat, _sector_pairs(cat, sector), ["sector"], as_of, days)
-    out = values.withColumn("centred", _centred(values))
+    out = values.withColumn("centred", _centred())
     return out.select("uri", cap_name("uri").alias("company_name"), F.col("value").alias("sentiment"), "centred", _sign("centred").alias("sign"))
 
 
@@ -237,7 +238,7 @@ def sector_inverse_readability_centred(cat: Catalog, sector: str, as_of: AsOf, d
     """Per sector company: mean recent readability, its inverse 100/score and the score
     centred on the sector mean."""
     values = _per_uri_readability(cat, _sector_pairs(cat, sector), ["sector"], as_of, days)
-    out = values.withColumn("centred", _centred(values))
+    out = values.withColumn("centred", _centred())
     return out.select(
         "uri", cap_name("uri").alias("company_name"), F.col("value").alias("score"),
         F.when(F.col("value") != 0, F.lit(100.0) / F.col("value")).alias("inverse"),
