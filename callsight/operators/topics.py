@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsight.functions.dates import days_before, midnight, month_label
+from callsight.functions.dates import days_before, midnight, month_label, quarter_label, quarter_start
 from callsight.functions.text import bounded_distinct_count, company_name
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
@@ -461,3 +461,29 @@ def topic_sentence_sentiment(cat: Catalog, topic: str) -> DataFrame:
         .agg(R.weighted_mean("w").alias("sentencescore"))
         .select("docdatetime", "startsentenceid", "sentencescore")
     )
+
+
+def sector_topic_share_shift(cat: Catalog) -> DataFrame:
+    """Per level-3 sector, calendar quarter and topic: the topic's rows among the
+    sector's topic rows that quarter, its share, and the share in the same quarter a
+    year earlier (null when the topic was absent then).
+
+    A call counts once per sector it belongs to (distinct (call, sector)); its topic
+    rows are counted per call first, so the sector rows are one per (call, topic).
+    """
+    call_sectors = (
+        R.representative_pairs(cat).join(R.sector_pairs(cat), "uri").select("docid", "sector").distinct()
+    )
+    docs = R.docs_by_call(cat).filter(F.col("date").isNotNull()).select("docid", quarter_start("date").alias("q"))
+    per_call = cat.table("doc_topics").groupBy("docid", "name").agg(F.count(F.lit(1)).alias("k"))
+    counts = (
+        call_sectors.join(docs, "docid").join(per_call, "docid")
+        .groupBy("sector", "q", "name").agg(F.sum("k").alias("n"))
+    )
+    # One row per (sector, quarter, topic) reaches this window: a sector-quarter's topics.
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("sector", "q")))
+    prior = shares.select("sector", F.add_months("q", 12).alias("q"), "name", F.col("share").alias("prior_share"))
+    return shares.join(prior, ["sector", "q", "name"], "left").select(
+        "sector", quarter_label("q").alias("quarter"), "name", "n", "share", "prior_share",
+        (F.col("share") - F.col("prior_share")).alias("share_change"),
+    )

@@ -1,7 +1,7 @@
 """Reference SQL for the topic analytics with default parameters (see sql_common)."""
 
 from callsight.operators.sql_common import (
-    AS_OF, COMPANY, SECTOR, TOPIC, midnight_ge, name_of, num, with_ctes,
+    AS_OF, COMPANY, SECTOR, TOPIC, midnight_ge, name_of, num, quarter_of, with_ctes,
 )
 
 _DIRECTION = "CASE WHEN {d} > 0 THEN 'positive' WHEN {d} < 0 THEN 'negative' END"
@@ -147,3 +147,14 @@ TOPIC_SENTENCE_SENTIMENT_SQL = with_ctes(
     JOIN sentence_scores sc ON sc.sentenceid = t.startsentenceid AND sc.scoretype = 'sentence-sentiment')""",
 ) + "SELECT docdatetime, startsentenceid, avg(v) AS sentencescore FROM r GROUP BY docdatetime, startsentenceid"
 
+
+SECTOR_TOPIC_SHARE_SHIFT_SQL = with_ctes(
+    """cs AS (SELECT DISTINCT co.docid, p.vgi_sector_3 AS sector FROM co
+    JOIN company_profiles p ON p.uri = co.uri WHERE p.vgi_sector_3 IS NOT NULL)""",
+    "dd AS (SELECT DISTINCT docid, CAST(date_trunc('quarter', CAST(docdatetime AS DATE)) AS DATE) AS q FROM docs WHERE docdatetime IS NOT NULL)",
+    """counts AS (SELECT cs.sector, dd.q, t.name, count(*) AS n
+    FROM cs JOIN dd ON dd.docid = cs.docid JOIN doc_topics t ON t.docid = cs.docid GROUP BY 1, 2, 3)""",
+    "shares AS (SELECT *, n / sum(n) OVER (PARTITION BY sector, q) AS share FROM counts)",
+) + f"""SELECT a.sector, {quarter_of('a.q')} AS quarter, a.name, a.n, a.share, b.share AS prior_share,
+    a.share - b.share AS share_change
+FROM shares a LEFT JOIN shares b ON b.sector = a.sector AND b.name = a.name AND b.q = a.q - INTERVAL 1 YEAR"""

@@ -521,3 +521,7 @@ def company_event_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def company_guidance_mentions(spark: SparkSession, root: str) -> DataFrame:
     return keywords.company_guidance_mentions(Catalog(spark, root))
+
+
+def sector_topic_share_shift(spark: SparkSession, root: str) -> DataFrame:
+    return topics.sector_topic_share_shift(Catalog(spark, root))
