@@ -1,0 +1,38 @@
+"""Reported precision of double results.
+
+Sums and means computed in a different order (another partitioning, another engine)
+can differ in their last bits. Jobs report doubles rounded to 10 decimal places — far
+finer than any input (scores carry at most 4 decimals) — so a result reads the same
+however it was computed.
+"""
+
+from __future__ import annotations
+
+import functools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+REPORT_DIGITS = 10
+
+
+def report_doubles(df: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
+    """``df`` with every double column rounded to ``digits`` places (null, NaN and
+    infinities unchanged), column order and names kept."""
+    cols = [
+        F.round(F.col(f"`{f.name}`"), digits).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def reported(job):
+    """Decorator for jobs: their DataFrame result is passed through ``report_doubles``."""
+
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        return report_doubles(job(*args, **kwargs))
+
+    return run

@@ -1,6 +1,6 @@
 """Reference SQL for the event analytics with default parameters (see sql_common)."""
 
-from callsight.operators.sql_common import COMPANY, with_ctes
+from callsight.operators.sql_common import COMPANY, with_ctes, rounded
 
 _COMPANY_CALLS = f"(SELECT DISTINCT docid FROM co WHERE uri = {COMPANY})"
 
@@ -41,3 +41,9 @@ COMPANY_EVENT_TIMELINE_SQL = with_ctes(
 FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
 JOIN dd ON dd.docid = p.docid JOIN intrinsic_events e ON e.docid = p.docid
 GROUP BY 1, 2, 3"""
+
+# Doubles as the jobs report them (10 decimal places).
+COMPANY_EVENT_TIMELINE_SQL = rounded(COMPANY_EVENT_TIMELINE_SQL, "confidence")
+COMPANY_TOP_EVENTS_SQL = rounded(COMPANY_TOP_EVENTS_SQL, "confidence")
+SECTOR_EVENT_CLASS_SHARE_SQL = rounded(SECTOR_EVENT_CLASS_SHARE_SQL, "share", "confidence")
+TOP_EVENT_CLASSES_BY_SECTION_SQL = rounded(TOP_EVENT_CLASSES_BY_SECTION_SQL, "confidence")

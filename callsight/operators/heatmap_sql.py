@@ -1,7 +1,7 @@
 """Reference SQL for the heatmaps with default parameters: level vgi_sector_1, region US,
 rating IG, category Q, years 2016-2024 (quarters from 2015 Q1) (see sql_common)."""
 
-from callsight.operators.sql_common import CALL_ROWS, SECTOR, name_of, quarter_of, with_ctes
+from callsight.operators.sql_common import CALL_ROWS, SECTOR, name_of, quarter_of, with_ctes, rounded
 
 INDEX_CALL_SENTIMENT_SQL = with_ctes(
     CALL_ROWS,
@@ -93,3 +93,14 @@ HEATMAP_BASE_CELLS_SQL = with_ctes(CALL_ROWS) + f"""SELECT uri, {quarter_of('dat
     count(*) AS n_calls, count(vader) AS n_scored, avg(vader) AS vader
 FROM callrows WHERE date IS NOT NULL
 GROUP BY uri, {quarter_of('date')}, category"""
+
+# Doubles as the jobs report them (10 decimal places).
+HEATMAP_BASE_CELLS_SQL = rounded(HEATMAP_BASE_CELLS_SQL, "vader")
+HEATMAP_BY_COMPANY_SQL = rounded(HEATMAP_BY_COMPANY_SQL, "vader")
+HEATMAP_BY_SECTOR_SQL = rounded(HEATMAP_BY_SECTOR_SQL, "vader")
+HEATMAP_SECTOR_ROW_SQL = rounded(HEATMAP_SECTOR_ROW_SQL, "vader")
+HEATMAP_VIEW_SQL = rounded(HEATMAP_VIEW_SQL, "vader")
+HEATMAP_WIDE_MATRIX_SQL = rounded(HEATMAP_WIDE_MATRIX_SQL, "vader")
+HEATMAP_YOY_STRICT_SQL = rounded(HEATMAP_YOY_STRICT_SQL, "vader")
+INDEX_CALL_SENTIMENT_SQL = rounded(INDEX_CALL_SENTIMENT_SQL, "vader")
+RATED_CALL_ROWS_SQL = rounded(RATED_CALL_ROWS_SQL, "vader")

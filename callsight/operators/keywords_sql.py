@@ -1,7 +1,7 @@
 """Reference SQL for keyword and label trends with default parameters (see sql_common)."""
 
 from callsight.operators.keywords import BOILERPLATE_PHRASES, FIXED_INCOME_KEYWORDS, GUIDANCE_PHRASES
-from callsight.operators.sql_common import AS_OF, with_ctes
+from callsight.operators.sql_common import AS_OF, with_ctes, rounded
 
 ENTITY_LABEL_MENTIONS_BY_DAY_SQL = with_ctes(
     """r AS (
@@ -47,3 +47,7 @@ COMPANY_GUIDANCE_MENTIONS_SQL = with_ctes(
 FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
 JOIN dd ON dd.docid = p.docid JOIN pc ON pc.docid = p.docid
 GROUP BY 1, 2"""
+
+# Doubles as the jobs report them (10 decimal places).
+COMPANY_GUIDANCE_MENTIONS_SQL = rounded(COMPANY_GUIDANCE_MENTIONS_SQL, "guidance_share")
+KEYWORD_MENTIONS_BY_MONTH_SQL = rounded(KEYWORD_MENTIONS_BY_MONTH_SQL, "mentions")

@@ -1,6 +1,6 @@
 """Reference SQL for the shared relations (see sql_common)."""
 
-from callsight.operators.sql_common import CALL_ROWS, CO, SECTION_MEANS, with_ctes
+from callsight.operators.sql_common import CALL_ROWS, CO, SECTION_MEANS, with_ctes, rounded
 
 COMPANY_DOCUMENTS_SQL = f"WITH {CO}\nSELECT docid, uri FROM co"
 
@@ -11,3 +11,7 @@ JOIN (SELECT DISTINCT docid FROM co) c ON c.docid = s.docid
 LEFT JOIN sm ON sm.docid = s.docid AND sm.sectionid = s.sectionid"""
 
 CALL_CATEGORY_SENTIMENT_SQL = with_ctes(CALL_ROWS) + "SELECT docid, uri, category, title, date, vader FROM callrows"
+
+# Doubles as the jobs report them (10 decimal places).
+CALL_CATEGORY_SENTIMENT_SQL = rounded(CALL_CATEGORY_SENTIMENT_SQL, "vader")
+SECTION_SENTIMENT_SQL = rounded(SECTION_SENTIMENT_SQL, "vader")

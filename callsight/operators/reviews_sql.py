@@ -1,6 +1,8 @@
 """Reference SQL for review merging and the document view with default parameters:
 the call with the most sentence rows and the reviewer with the most records on it."""
 
+from callsight.operators.sql_common import rounded
+
 _LATEST = """latest AS (
     SELECT user_email, doc_id, section_id, sentence_id, user_name, review_id, is_correct,
         lower(trim(correction)) AS correction, reviewed_at, review_count
@@ -59,3 +61,6 @@ lr AS (
     WHERE rn = 1)
 SELECT base.sentenceid, base.sectionid, base.text, base.vader, base.salience, base.topic, lr.is_correct, lr.correction
 FROM base LEFT JOIN lr ON lr.section_id = base.sectionid AND lr.sentence_id = base.sentenceid"""
+
+# Doubles as the jobs report them (10 decimal places).
+REVIEW_AGREEMENT_BY_USER_SQL = rounded(REVIEW_AGREEMENT_BY_USER_SQL, "agreement")

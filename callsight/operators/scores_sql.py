@@ -1,6 +1,6 @@
 """Reference SQL for the per-call tables with default parameters (see sql_common)."""
 
-from callsight.operators.sql_common import AS_OF, num, quarter_of, with_ctes
+from callsight.operators.sql_common import AS_OF, num, quarter_of, with_ctes, rounded
 
 DOCUMENT_SCORE_VALUES_SQL = f"""SELECT docid, scoretype, score AS score_text, {num('score')} AS value,
     {num('score')} IS NOT NULL AS is_valid
@@ -48,3 +48,9 @@ SELECT docid, count(DISTINCT sentenceid) FILTER (WHERE type = 'Q') AS n_question
          THEN count(DISTINCT sentenceid) FILTER (WHERE type = 'A') / count(DISTINCT sentenceid) FILTER (WHERE type = 'Q')
     END AS answer_balance
 FROM j GROUP BY docid"""
+
+# Doubles as the jobs report them (10 decimal places).
+CALL_ANSWER_BALANCE_SQL = rounded(CALL_ANSWER_BALANCE_SQL, "answer_balance")
+CALL_SECTION_MIX_SQL = rounded(CALL_SECTION_MIX_SQL, "section_share")
+DOCUMENT_SCORE_VALUES_SQL = rounded(DOCUMENT_SCORE_VALUES_SQL, "value")
+SENTENCE_SCORE_VALUES_SQL = rounded(SENTENCE_SCORE_VALUES_SQL, "score")

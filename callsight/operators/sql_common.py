@@ -108,3 +108,12 @@ callrows AS (
     JOIN srows r ON r.docid = p.docid
     GROUP BY p.docid, p.uri, r.category, d.title, d.docdatetime
 )"""
+
+
+def rounded(sql: str, *double_columns: str) -> str:
+    """The query with the given double columns rounded to 10 decimal places, the
+    precision the jobs report."""
+    if not double_columns:
+        return sql
+    swaps = ", ".join(f"round({c}, 10) AS {c}" for c in double_columns)
+    return f"SELECT * REPLACE ({swaps}) FROM (\n{sql}\n)"

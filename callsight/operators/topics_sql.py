@@ -1,7 +1,7 @@
 """Reference SQL for the topic analytics with default parameters (see sql_common)."""
 
 from callsight.operators.sql_common import (
-    AS_OF, COMPANY, SECTOR, TOPIC, midnight_ge, name_of, num, quarter_of, with_ctes,
+    AS_OF, COMPANY, SECTOR, TOPIC, midnight_ge, name_of, num, quarter_of, rounded, with_ctes,
 )
 
 _DIRECTION = "CASE WHEN {d} > 0 THEN 'positive' WHEN {d} < 0 THEN 'negative' END"
@@ -158,3 +158,21 @@ SECTOR_TOPIC_SHARE_SHIFT_SQL = with_ctes(
 ) + f"""SELECT a.sector, {quarter_of('a.q')} AS quarter, a.name, a.n, a.share, b.share AS prior_share,
     a.share - b.share AS share_change
 FROM shares a LEFT JOIN shares b ON b.sector = a.sector AND b.name = a.name AND b.q = a.q - INTERVAL 1 YEAR"""
+
+# Doubles as the jobs report them (10 decimal places).
+ALL_COMPANY_TOPIC_DIFFERENCES_SQL = rounded(ALL_COMPANY_TOPIC_DIFFERENCES_SQL, "qa_freq", "md_freq", "diff")
+ALL_SECTOR_TRENDING_TOPICS_SQL = rounded(ALL_SECTOR_TRENDING_TOPICS_SQL, "topic_frequency")
+SECTOR_TOP_TOPICS_BY_SCORE_SQL = rounded(SECTOR_TOP_TOPICS_BY_SCORE_SQL, "score")
+SECTOR_TOPIC_SHARE_SHIFT_SQL = rounded(SECTOR_TOPIC_SHARE_SHIFT_SQL, "share", "prior_share", "share_change")
+SENTENCE_TOPIC_SPANS_SQL = rounded(SENTENCE_TOPIC_SPANS_SQL, "topic_score")
+TOP_TOPICS_BY_SECTION_FREQUENCY_SQL = rounded(TOP_TOPICS_BY_SECTION_FREQUENCY_SQL, "rel_freq")
+TOP_TOPICS_BY_SECTION_SCORE_SQL = rounded(TOP_TOPICS_BY_SECTION_SCORE_SQL, "score")
+TOPIC_CHANGE_SQL = rounded(TOPIC_CHANGE_SQL, "freq_recent", "freq_window")
+TOPIC_FREQUENCY_DIFFERENCE_SQL = rounded(TOPIC_FREQUENCY_DIFFERENCE_SQL, "qa_freq", "md_freq", "diff")
+TOPIC_SCORE_DIFFERENCE_SQL = rounded(TOPIC_SCORE_DIFFERENCE_SQL, "qa_score", "md_score", "diff")
+TOPIC_FREQUENCY_OVER_TIME_SQL = rounded(TOPIC_FREQUENCY_OVER_TIME_SQL, "topic_frequency")
+TOPIC_IMPORTANCE_OVER_TIME_SQL = rounded(TOPIC_IMPORTANCE_OVER_TIME_SQL, "score")
+TOPIC_SECTION_SCORE_SIDE_BY_SIDE_SQL = rounded(TOPIC_SECTION_SCORE_SIDE_BY_SIDE_SQL, "qa_score", "md_score")
+TOPIC_SENTENCE_SENTIMENT_SQL = rounded(TOPIC_SENTENCE_SENTIMENT_SQL, "sentencescore")
+TOPIC_VALUE_COUNTS_SQL = rounded(TOPIC_VALUE_COUNTS_SQL, "share")
+TRENDING_TOPICS_SQL = rounded(TRENDING_TOPICS_SQL, "topic_frequency")
