@@ -1,0 +1,19 @@
+"""Jobs report doubles to 10 decimals; other columns and odd values pass unchanged."""
+
+import math
+
+from callsight.functions.report import report_doubles
+
+
+def test_report_doubles(spark):
+    df = spark.createDataFrame(
+        [(1, "a b", 0.12345678901234, float("inf"), 2.5), (2, None, None, float("-inf"), None)],
+        "id bigint, `odd name` string, x double, y double, z double",
+    )
+    out = report_doubles(df)
+    assert out.columns == df.columns
+    assert [f.dataType for f in out.schema.fields] == [f.dataType for f in df.schema.fields]
+    rows = out.collect()
+    assert rows[0]["x"] == 0.123456789 and rows[0]["odd name"] == "a b" and rows[0]["id"] == 1
+    assert math.isinf(rows[0]["y"]) and rows[1]["y"] == -math.inf
+    assert rows[1]["x"] is None and rows[0]["z"] == 2.5
