@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from callsight.functions.dates import call_date
 from callsight.functions.text import COMPANY_URI_PREFIX, cap_name, company_name, ilike_prefix, title_name
 from callsight.operators import relations as R
-from callsight.session import checkpoint_root
+from callsight.operators.components import connected_components
+from callsight.sinks import store_and_read
 from callsight.sources.catalog import Catalog
 
 INDEX_MEMBERS = ("SPX", "RUA")
@@ -120,38 +121,22 @@ def normalised_label(col: str = "label"):
     return F.lower(_nfc(F.trim(F.col(col))))
 
 
-def company_alias_groups(cat: Catalog, max_rounds: int = 1000) -> DataFrame:
+def company_alias_groups(cat: Catalog) -> DataFrame:
     """Connected components of the graph linking company uris and normalised labels that
-    appear on the same doc_entities row.
-
-    Min-label propagation over the edge table: each round gives every label the smallest
-    group id among its uris and every uri the smallest among its labels, until nothing
-    changes. Each round is two shuffles of the edge table; the per-round change test is
-    one aggregated number. Each round's uri -> group table is checkpointed (into
-    spark.checkpoint.dir), which cuts lineage and lets a lost executor recompute only
-    the current round.
+    appear on the same doc_entities row; a group is named by its smallest uri.
+
+    Uris and labels are told apart by a leading mark that sorts uris first.
     """
-    checkpoint_root(cat.spark)
-    edges = (
+    edges = store_and_read(
         cat.table("doc_entities")
         .filter(F.col("uri").startswith(COMPANY_URI_PREFIX))
         .select("uri", normalised_label().alias("label"))
-        .distinct()
+        .distinct(),
+        "company-labels",
     )
-    edges = edges.checkpoint()
-    comp = edges.select("uri").distinct().withColumn("group_id", F.col("uri"))
-    for _ in range(max_rounds):
-        label_min = edges.join(comp, "uri").groupBy("label").agg(F.min("group_id").alias("label_group"))
-        new = (
-            edges.join(label_min, "label").groupBy("uri").agg(F.min("label_group").alias("group_id"))
-        )
-        new = new.checkpoint()
-        changed = new.join(comp.withColumnRenamed("group_id", "old"), "uri").filter(F.col("group_id") != F.col("old"))
-        comp = new
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
+    uri, label = F.concat(F.lit("0"), "uri"), F.concat(F.lit("1"), "label")
+    comp = connected_components(edges.select(uri.alias("uri"), label.alias("label"))).where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("uri"), F.expr("substring(component, 2)").alias("group_id"))
     labels = edges.join(comp, "uri").groupBy("group_id").agg(
         F.countDistinct("uri").alias("group_size"), F.countDistinct("label").alias("n_labels")
     )

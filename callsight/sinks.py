@@ -35,3 +35,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write rows as JSON records (one object per line) to a new folder."""
     df.write.mode("errorifexists").json(path)
+
+
+def store_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under spark.checkpoint.dir and read it back.
+
+    Cuts the lineage so that later steps neither recompute ``df`` nor depend on the
+    executors that made it. Shuffle files of the write are released as soon as it ends,
+    so a chain of stored steps needs the disk of its largest step, not of all of them.
+    """
+    spark = df.sparkSession
+    path = shared_table_path(spark, name, name)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        write_table(df, path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
