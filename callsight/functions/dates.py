@@ -36,6 +36,17 @@ def days_before(as_of: str | _dt.datetime, days: int) -> Column:
     return ts_literal(as_of) - F.make_dt_interval(F.lit(int(days)))
 
 
+def since_midnight(as_of: str | _dt.datetime, days: int) -> Column:
+    """The first midnight at or after ``days`` days before ``as_of``.
+
+    A call's date, as midnight, is at or after that instant exactly if its time is at or after this midnight; comparing
+    the stored time lets the filter reach the scan.
+    """
+    instant = days_before(as_of, days)
+    day = F.to_date(instant)
+    return F.when(midnight(day) == instant, midnight(day)).otherwise(midnight(F.date_add(day, 1)))
+
+
 def midnight(date_col: Column | str) -> Column:
     """A date as the TIMESTAMP_NTZ of its midnight, for comparison with an instant."""
     return col_of(date_col).cast("timestamp_ntz")

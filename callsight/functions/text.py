@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 COMPANY_URI_PREFIX = "http://kg.example.net/company/"
 
 # A signed decimal number with optional fraction and exponent, e.g. "-1.5", ".5", "4.21e1".
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -92,22 +92,15 @@ def contains_any_ignore_case(text: Column | str, phrases: Iterable[str]) -> Colu
 
 
 def ilike_prefix(text: Column | str, prefix: str) -> Column:
-    """Case-insensitive prefix match where '%' and '_' in the prefix act as wildcards."""
-    return col_of(text).ilike(prefix + "%")
+    """Case-insensitive prefix match where '%' and '_' in the prefix, and nothing else, act as wildcards."""
+    return col_of(text).ilike(_like_text(prefix) + "%")
 
 
 def ilike_contains(text: Column | str, word: str) -> Column:
-    """Case-insensitive substring match where '%' and '_' in the word act as wildcards."""
-    return col_of(text).ilike("%" + word + "%")
+    """Case-insensitive substring match where '%' and '_' in the word, and nothing else, act as wildcards."""
+    return col_of(text).ilike("%" + _like_text(word) + "%")
 
 
-# Below this estimate a 5% error is less than one; the exact count is used there.
-SKETCH_MIN_COUNT = 2000
-
-
-def bounded_distinct_count(col: str, rsd: float = 0.01) -> Column:
-    """Distinct count as double: a HyperLogLog estimate (relative standard error ``rsd``)
-    for large groups and the exact count for small ones, so the relative error stays
-    within a few percent for every group size."""
-    sketch = F.approx_count_distinct(col, rsd)
-    return F.when(sketch >= SKETCH_MIN_COUNT, sketch).otherwise(F.countDistinct(col)).cast("double")
+def _like_text(typed: str) -> str:
+    """Typed text for a LIKE pattern: a backslash stands for itself."""
+    return typed.replace("\\", "\\\\")

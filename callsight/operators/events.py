@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callsight.functions.dates import month_label
 from callsight.operators import relations as R
-from callsight.operators.topics import _ranked, _relabel, _section_leg, rank_key
+from callsight.operators.topics import _ranked, _relabel, _section_leg
 from callsight.sources.catalog import Catalog
 
 
@@ -25,7 +25,7 @@ def company_top_events(cat: Catalog, uri: str, k: int = 30) -> DataFrame:
         .groupBy("label").agg(R.weighted_mean("n_copies").alias("confidence"))
         .filter(F.col("confidence").isNotNull())
     )
-    order = [rank_key("confidence").desc(), F.asc("label")]
+    order = [F.desc("confidence"), F.asc("label")]
     top = means.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.select("label", "confidence", rank.alias("rank"))
@@ -42,13 +42,13 @@ def top_event_classes_by_section(cat: Catalog, uri: str, labels: dict[str, str]
     for title in (R.QA_TITLE, R.MD_TITLE):
         leg = (
             _section_leg(cat, pairs, title, facts, ["class"], calls)
-            .groupBy("class").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("confidence"))
+            .groupBy("class").agg(R.weighted_mean(None, "ws", "wc").alias("confidence"))
             .filter(F.col("confidence").isNotNull())
             .withColumn("section", F.lit(title))
         )
         legs = leg if legs is None else legs.unionByName(leg)
     return (
-        _ranked(legs, "section", [rank_key("confidence").desc(), F.asc("class")], k)
+        _ranked(legs, "section", [F.desc("confidence"), F.asc("class")], k)
         .select("section", "class", _relabel("class", labels).alias("label"), "confidence", "rank")
     )
 
@@ -60,7 +60,7 @@ def sector_event_class_share(cat: Catalog) -> DataFrame:
     per_class = (
         pairs.join(events, "docid")
         .groupBy("sector", "class")
-        .agg(F.sum("n").alias("n"), R.weighted_mean(F.lit(1)).alias("confidence"))
+        .agg(F.sum("n").alias("n"), R.weighted_mean().alias("confidence"))
     )
     total = F.sum("n").over(Window.partitionBy("sector"))
     return per_class.select("sector", "class", "n", (F.col("n") / total).alias("share"), "confidence")
@@ -77,6 +77,6 @@ def company_event_timeline(cat: Catalog) -> DataFrame:
         .agg(
             F.sum("n").alias("n_events"),
             F.count(F.lit(1)).alias("n_calls"),
-            R.weighted_mean(F.lit(1)).alias("confidence"),
+            R.weighted_mean().alias("confidence"),
         )
     )

@@ -19,7 +19,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsight.functions.dates import quarter_label, quarter_start
+from callsight.functions.dates import midnight, quarter_label, quarter_start
 from callsight.functions.text import company_name
 from callsight.operators import relations as R
 from callsight.operators.companies import company_index_membership
@@ -79,8 +79,11 @@ def _quarter_rows(cat: Catalog, pairs: DataFrame, category: str, start_year: int
     [start_year - 1 Q1, end_year Q4]; calls without a date drop."""
     first = _dt.date(start_year - 1, 1, 1)
     last = _dt.date(end_year, 12, 31)
+    dated = cat.table("docs").filter(
+        (F.col("docdatetime") >= midnight(F.lit(first))) & (F.col("docdatetime") < midnight(F.lit(last + _dt.timedelta(1))))
+    ).select("docid")
     return (
-        R.call_category_sentiment(cat, pairs=pairs)
+        R.call_category_sentiment(cat, pairs=R.semi(pairs, dated))
         .filter((F.col("category") == category) & F.col("date").isNotNull())
         .withColumn("q", quarter_start("date"))
         .filter((F.col("q") >= F.lit(first)) & (F.col("q") <= F.lit(last)))

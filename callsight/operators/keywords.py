@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.dates import date_literal, effective_date, month_label, quarter_label, ts_literal
-from callsight.functions.text import bounded_distinct_count, contains_any_ignore_case, ilike_contains
+from callsight.functions.text import contains_any_ignore_case, ilike_contains
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
 
@@ -50,11 +50,11 @@ def entity_label_mentions_by_day(cat: Catalog, pattern: str, as_of: AsOf, cutoff
     )
 
 
-def _keyword_rows(cat: Catalog, word: str) -> DataFrame:
+def _keyword_rows(cat: Catalog, matches: Column) -> DataFrame:
     """Per call: matching sentence rows (non-null text), joined to every docs row of the call,
     with the call month 'YYYY-MM'."""
     per_call = (
-        cat.table("sentences").filter(ilike_contains("text", word))
+        cat.table("sentences").filter(matches)
         .groupBy("docid").agg(F.count("text").alias("k"))
     )
     docs = cat.table("docs").filter(F.col("docdatetime").isNotNull()).select(
@@ -68,7 +68,7 @@ def keyword_mentions_by_month(cat: Catalog, word: str, as_of: AsOf, cutoff: str
     mentioning it that month. Months compare with the cutoff as text, so with the
     default '2016-01-01' January 2016 itself is excluded; months starting on or after
     as_of's date are dropped."""
-    rows = _keyword_rows(cat, word).filter(
+    rows = _keyword_rows(cat, ilike_contains("text", word)).filter(
         (F.col("month") >= F.lit(cutoff))
         & (F.to_date(F.concat(F.col("month"), F.lit("-01"))) < _as_of_date(as_of))
     )
@@ -78,16 +78,16 @@ def keyword_mentions_by_month(cat: Catalog, word: str, as_of: AsOf, cutoff: str
     return per_month.select("month", (F.col("n_mentions") / F.col("n_doc")).alias("mentions"))
 
 
-def approx_keyword_doc_counts(cat: Catalog, word: str, rsd: float = 0.01) -> DataFrame:
-    """Per month: approximate distinct calls mentioning a word, and exact mention rows.
+def approx_keyword_doc_counts(cat: Catalog, word: str) -> DataFrame:
+    """Per month: distinct calls whose sentences contain a word (ignoring case, no wildcards), and mention rows.
 
-    Matching sentences are first reduced to one row per call, then counted per month
-    with a HyperLogLog sketch (see ``bounded_distinct_count``).
+    Matching sentences are first reduced to one row per call, so an exact count costs no
+    more than an estimate would.
     """
     return (
-        _keyword_rows(cat, word)
-        .groupBy("month")
-        .agg(bounded_distinct_count("docid", rsd).alias("n_doc_approx"), F.sum("k").alias("n_mentions"))
+        _keyword_rows(cat, contains_any_ignore_case("text", [word]))
+        .groupBy("month", "docid").agg(F.sum("k").alias("k"))
+        .groupBy("month").agg(F.count("*").cast("double").alias("n_doc_approx"), F.sum("k").alias("n_mentions"))
     )
 
 

@@ -12,9 +12,6 @@
 
 from __future__ import annotations
 
-from collections import deque
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +25,7 @@ QA_TITLE = "Q&A"
 MD_TITLE = "Management Discussion"
 VADER_MODEL = "vader"
 VADER_SCORETYPE = "sentence-sentiment"
+SCORE_SCALE = 12
 SALIENCE_MODEL = "salience"
 SALIENCE_SCORETYPE = "document_salience_score"
 
@@ -64,42 +62,13 @@ def representative_pairs(cat: Catalog, uri: str | None = None) -> DataFrame:
     return co
 
 
-# Largest key set broadcast to filter big tables: call ids are 8-byte keys, so the
-# hashed relation stays in the low tens of megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-# Key sets kept cached after their size check, newest last; older ones are released
-# (a released set is recomputed from its lineage if a query still needs it).
-_KEY_CACHE: deque[DataFrame] = deque()
-KEY_CACHE_SIZE = 8
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; a larger
-    set is left to the planner (shuffled join, runtime filters, adaptive execution).
-
-    Used for the call-id set of a company or a few companies: broadcasting it filters
-    the large per-call tables inside their scan stages, before any shuffle. The set is
-    cached while it is counted, so the query broadcasts it without recomputing it.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() > max_rows:
-        cached.unpersist()
-        return df
-    _KEY_CACHE.append(cached)
-    while len(_KEY_CACHE) > KEY_CACHE_SIZE:
-        _KEY_CACHE.popleft().unpersist()
-    return F.broadcast(cached)
-
-
 def call_keys(pairs: DataFrame) -> DataFrame:
-    """The distinct call ids of some (docid, uri) pairs, broadcast when provably small."""
-    return bounded_broadcast(pairs.select("docid").distinct())
+    """The distinct call ids of some (docid, uri) pairs, to cut per-call tables with."""
+    return pairs.select("docid").distinct()
 
 
 def calls_of(cat: Catalog, uri: str) -> DataFrame:
-    """Distinct docids the given company represents (broadcast when provably small)."""
+    """Distinct docids the given company represents."""
     return call_keys(representative_pairs(cat, uri))
 
 
@@ -127,13 +96,16 @@ def semi(df: DataFrame, keys: DataFrame, on: str | list[str] = "docid") -> DataF
     return df.join(keys, on, "left_semi")
 
 
-def docs_by_call(cat: Catalog) -> DataFrame:
+def docs_by_call(cat: Catalog, where: Column | None = None) -> DataFrame:
     """One row per docid with the number of delivered copies (copies are identical).
 
+    ``where`` filters the stored rows first, so that a date window reaches the scan.
+
     Columns: docid, title, docdatetime, collectdatetime, sentiment, date, n_copies.
     """
+    docs = cat.table("docs")
     return (
-        cat.table("docs")
+        (docs if where is None else docs.filter(where))
         .groupBy("docid")
         .agg(
             F.first("title", ignorenulls=True).alias("title"),
@@ -175,27 +147,44 @@ def section_title_multiplicity(cat: Catalog, title: str, calls: DataFrame | None
 
 
 def weighted_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per (docid, keys): row count, sum and non-null count of ``value``."""
+    """Per (docid, keys): row count, sum and non-null count of ``value``.
+
+    Scores are summed as decimals with SCORE_SCALE places, so that a sum does not depend on
+    the order of its rows and equal means come out equal.
+    """
+    score = F.col(value).try_cast(f"decimal(17, {SCORE_SCALE})")
     return df.groupBy("docid", *keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(value).alias("s"),
-        F.count(value).alias("c"),
+        F.sum(score).alias("s"),
+        F.count(score).alias("c"),
     )
 
 
-def weighted_mean(weight: Column | str, s: str = "s", c: str = "c") -> Column:
-    """Mean over repeated rows expressed by per-group sums: sum(w*s) / sum(w*c), null if no value."""
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return F.try_divide(F.sum(w * F.col(s)), F.sum(F.when(F.col(c) > 0, w * F.col(c))))
+def weighted(weight: Column | str, total: Column | str) -> Column:
+    """A decimal sum times a row count, at full scale."""
+    return F.col(weight).cast("decimal(10, 0)") * F.col(total)
+
 
+def weighted_mean(weight: str | None = None, s: str = "s", c: str = "c") -> Column:
+    """Mean over repeated rows expressed by per-group sums: sum(w*s) / sum(w*c), null if no value.
 
-def vader_by_section(cat: Catalog) -> DataFrame:
+    The quotient is taken in decimals, so means that are equal as fractions are equal.
+    """
+    total = F.sum(F.col(s) if weight is None else weighted(weight, s))
+    count = F.sum(F.when(F.col(c) > 0, F.col(c) if weight is None else F.col(weight) * F.col(c)))
+    return F.try_divide(total.cast(f"decimal(32, {SCORE_SCALE})"), count.cast("decimal(12, 0)")).cast("double")
+
+
+def vader_by_section(cat: Catalog, calls: DataFrame | None = None) -> DataFrame:
     """Mean parseable vader sentence sentiment per (docid, sectionid); repeats each count.
 
+    Only scores of the given calls are read into the aggregation (all when None).
+
     Partial aggregation runs before the shuffle, so each task sends one row per section.
     """
+    scores = cat.table("sentence_scores")
     return (
-        cat.table("sentence_scores")
+        (scores if calls is None else semi(scores, calls))
         .filter((F.col("modelname") == VADER_MODEL) & (F.col("scoretype") == VADER_SCORETYPE))
         .select("docid", "sectionid", parse_number("score").alias("v"))
         .groupBy("docid", "sectionid")
@@ -229,7 +218,7 @@ def section_rows_with_vader(cat: Catalog, calls: DataFrame | None = None) -> Dat
     if calls is not None:
         secs = semi(secs, calls)
     secs = secs.select("docid", "sectionid", category_expr().alias("category"))
-    return secs.join(vader_by_section(cat), ["docid", "sectionid"], "left")
+    return secs.join(vader_by_section(cat, calls), ["docid", "sectionid"], "left")
 
 
 def call_category_by_call(cat: Catalog, calls: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Reference SQL for review merging and the document view with default parameters:
+"""Reference SQL for review merging and lookup with default parameters:
 the call with the most sentence rows and the reviewer with the most records on it."""
 
-from callsight.operators.sql_common import rounded
 
 _LATEST = """latest AS (
     SELECT user_email, doc_id, section_id, sentence_id, user_name, review_id, is_correct,
@@ -41,26 +40,3 @@ SENTENCE_REVIEW_LOOKUP_SQL = f"""WITH {_CALL}
 SELECT review_id AS record_id, user_name, user_email, doc_id, section_id, sentence_id, is_correct, correction, reviewed_at
 FROM sentence_reviews
 WHERE doc_id = {_D} AND user_name = (SELECT user_name FROM rv) AND user_email = (SELECT user_email FROM rv)"""
-
-DOCUMENT_VIEW_SQL = f"""WITH {_CALL},
-base AS (
-    SELECT DISTINCT s.sentenceid, s.sectionid, s.text, sc.score AS vader, sub.score AS salience, t.name AS topic
-    FROM sentences s
-    JOIN sentence_scores sc ON s.docid = sc.docid AND s.sentenceid = sc.sentenceid
-        AND sc.modelname = 'vader' AND sc.scoretype = 'sentence-sentiment'
-    LEFT JOIN doc_topics t ON s.docid = t.docid AND s.sentenceid BETWEEN t.startsentenceid AND t.endsentenceid
-    LEFT JOIN (SELECT sentenceid, sectionid, score FROM sentence_scores
-               WHERE modelname = 'salience' AND scoretype = 'document_salience_score' AND docid = {_D}) sub
-        ON sub.sectionid = s.sectionid AND sub.sentenceid = s.sentenceid
-    WHERE s.docid = {_D}),
-lr AS (
-    SELECT section_id, sentence_id, is_correct, correction FROM (
-        SELECT *, row_number() OVER (PARTITION BY section_id, sentence_id ORDER BY reviewed_at DESC, review_id DESC) AS rn
-        FROM sentence_reviews
-        WHERE doc_id = {_D} AND user_name = (SELECT user_name FROM rv) AND user_email = (SELECT user_email FROM rv))
-    WHERE rn = 1)
-SELECT base.sentenceid, base.sectionid, base.text, base.vader, base.salience, base.topic, lr.is_correct, lr.correction
-FROM base LEFT JOIN lr ON lr.section_id = base.sectionid AND lr.sentence_id = base.sentenceid"""
-
-# Doubles as the jobs report them (10 decimal places).
-REVIEW_AGREEMENT_BY_USER_SQL = rounded(REVIEW_AGREEMENT_BY_USER_SQL, "agreement")

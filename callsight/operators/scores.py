@@ -42,7 +42,7 @@ def effective_call_dates(cat: Catalog, as_of: AsOf) -> DataFrame:
     labels, quarter start, post-dated flag and whole days from call to collection."""
     docs = R.docs_by_call(cat)
     date = effective_date()
-    lag_seconds = F.timestamp_diff("SECOND", F.col("docdatetime"), F.col("collectdatetime"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("docdatetime"), F.col("collectdatetime"))
     return docs.select(
         "docid",
         date.alias("date"),
@@ -51,7 +51,7 @@ def effective_call_dates(cat: Catalog, as_of: AsOf) -> DataFrame:
         quarter_label(date).alias("quarter"),
         quarter_start(date).alias("quarter_start"),
         (date >= F.to_date(ts_literal(as_of))).alias("post_dated"),
-        F.floor(lag_seconds / F.lit(86400)).cast("bigint").alias("collect_lag_days"),
+        F.floor(lag / F.lit(86_400_000_000)).cast("bigint").alias("collect_lag_days"),
     )
 
 

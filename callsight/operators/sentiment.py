@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsight.functions.dates import days_before, midnight, month_label, quarter_label
+from callsight.functions.dates import days_before, midnight, month_label, quarter_label, since_midnight
 from callsight.functions.text import COMPANY_URI_PREFIX, cap_name, company_name, parse_number, title_name
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
@@ -45,14 +45,16 @@ def company_path(uri: str) -> str:
     return uri[len(COMPANY_URI_PREFIX):].split("/")[0]
 
 
-def _theme_rows(cat: Catalog, paths: DataFrame) -> DataFrame:
-    """subsidiary_paths x docs x doc_topics per (uripath, docid, name) as weights."""
-    docs = R.docs_by_call(cat).select("docid", "collectdatetime", "sentiment", "n_copies")
-    per_path = paths.groupBy("uripath", "docid").agg(F.count(F.lit(1)).alias("n_paths"))
-    topics = cat.table("doc_topics").groupBy("docid", "name").agg(F.count(F.lit(1)).alias("n_topics"))
+def _theme_rows(cat: Catalog, paths: DataFrame, as_of: AsOf) -> DataFrame:
+    """subsidiary_paths x docs x doc_topics per (uripath, docid, name) as weights, for
+    calls collected in the 180 days before as_of or later."""
+    docs = R.docs_by_call(cat, F.col("collectdatetime") >= days_before(as_of, 180)).select(
+        "docid", "collectdatetime", "sentiment", "n_copies")
+    calls = paths.groupBy("uripath", "docid").agg(F.count(F.lit(1)).alias("n_paths")).join(docs, "docid")
+    topics = R.semi(cat.table("doc_topics"), R.call_keys(calls)).groupBy("docid", "name").agg(
+        F.count(F.lit(1)).alias("n_topics"))
     return (
-        per_path.join(docs, "docid")
-        .join(topics, "docid")
+        calls.join(topics, "docid")
         .withColumn("w", F.col("n_paths") * F.col("n_copies") * F.col("n_topics"))
     )
 
@@ -95,14 +97,14 @@ def company_theme_view(cat: Catalog, uri: str, as_of: AsOf, present_agg: str = "
     """
     path = company_path(uri)
     paths = cat.table("subsidiary_paths").filter(F.col("uripath") == path)
-    rows = _theme_rows(cat, paths)
+    rows = _theme_rows(cat, paths, as_of)
     out = _theme_compare(rows, as_of, [], present_agg)
     return out.select("past_name", "present_name", "past_sentiment", "present_sentiment", "perc_sentiment")
 
 
 def all_company_theme_views(cat: Catalog, as_of: AsOf) -> DataFrame:
     """company_theme_view for every company path at once."""
-    rows = _theme_rows(cat, cat.table("subsidiary_paths"))
+    rows = _theme_rows(cat, cat.table("subsidiary_paths"), as_of)
     out = _theme_compare(rows, as_of, ["uripath"])
     return out.select("uripath", "name", "past_sentiment", "present_sentiment", "perc_sentiment")
 
@@ -117,8 +119,8 @@ def sector_vs_market_sentiment(cat: Catalog, sector: str, days: int, as_of: AsOf
     before as_of; a call with two companies counts twice in a daily mean.
     """
     docs = (
-        R.docs_by_call(cat).select("docid", "date", "sentiment", "n_copies")
-        .filter(F.col("sentiment").isNotNull() & (midnight("date") >= days_before(as_of, days)))
+        R.docs_by_call(cat, F.col("sentiment").isNotNull() & (F.col("docdatetime") >= since_midnight(as_of, days)))
+        .select("docid", "date", "sentiment", "n_copies")
     )
     pairs = R.company_documents(cat)
 
@@ -144,13 +146,12 @@ def sector_vs_market_sentiment(cat: Catalog, sector: str, days: int, as_of: AsOf
 
 def _per_uri_topic_sentiment(cat: Catalog, pairs: DataFrame, keys: list[str], as_of: AsOf | None, days: int) -> DataFrame:
     """Per (keys, uri): mean call sentiment over pairs x docs x doc_topics rows."""
-    docs = R.docs_by_call(cat).select("docid", "date", "sentiment", "n_copies")
-    if as_of is not None:
-        docs = docs.filter(midnight("date") >= days_before(as_of, days))
-    topics = R.count_by_call(cat.table("doc_topics"), "n_topics")
+    window = None if as_of is None else F.col("docdatetime") >= since_midnight(as_of, days)
+    calls = pairs.join(R.docs_by_call(cat, window).select("docid", "date", "sentiment", "n_copies"), "docid")
+    topics = R.count_by_call(R.semi(cat.table("doc_topics"), R.call_keys(calls)), "n_topics")
     w = F.col("n_copies") * F.col("n_topics")
     return (
-        pairs.join(docs, "docid").join(topics, "docid")
+        calls.join(topics, "docid")
         .groupBy(*keys, "uri")
         .agg(F.try_divide(F.sum(w * F.col("sentiment")), F.sum(F.when(F.col("sentiment").isNotNull(), w))).alias("value"))
         .filter(F.col("value").isNotNull())
@@ -159,9 +160,7 @@ def _per_uri_topic_sentiment(cat: Catalog, pairs: DataFrame, keys: list[str], as
 
 def _per_uri_readability(cat: Catalog, pairs: DataFrame, keys: list[str], as_of: AsOf, days: int) -> DataFrame:
     """Per (keys, uri): mean parsed readability over pairs x docs x doc_scores rows."""
-    docs = R.docs_by_call(cat).select("docid", "date", "n_copies").filter(
-        midnight("date") >= days_before(as_of, days)
-    )
+    docs = R.docs_by_call(cat, F.col("docdatetime") >= since_midnight(as_of, days)).select("docid", "date", "n_copies")
     scores = (
         cat.table("doc_scores").filter(F.col("scoretype") == "readability")
         .select("docid", parse_number("score").alias("v"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 # The call -> company relation: distinct (docid, uri) of the corporate representative.
 CO = """co AS (
-    SELECT DISTINCT r.docid, e.uri
-    FROM relationships r
-    LEFT JOIN doc_entities e ON e.docid = r.docid AND e.entityid = r.objectentityid
-    WHERE r.model = 'LINKER_V2' AND r.predicatelabel = 'isCorporateRepresentative'
+    WITH representative AS (
+        SELECT docid, objectentityid AS entityid FROM relationships
+        WHERE predicatelabel = 'isCorporateRepresentative' AND model = 'LINKER_V2'
+    )
+    SELECT docid, uri FROM representative NATURAL LEFT JOIN (SELECT docid, entityid, uri FROM doc_entities)
+    GROUP BY ALL
 )"""
 
 # Default parameters, by the same rules as callsight.plans.defaults.
@@ -108,12 +110,3 @@ callrows AS (
     JOIN srows r ON r.docid = p.docid
     GROUP BY p.docid, p.uri, r.category, d.title, d.docdatetime
 )"""
-
-
-def rounded(sql: str, *double_columns: str) -> str:
-    """The query with the given double columns rounded to 10 decimal places, the
-    precision the jobs report."""
-    if not double_columns:
-        return sql
-    swaps = ", ".join(f"round({c}, 10) AS {c}" for c in double_columns)
-    return f"SELECT * REPLACE ({swaps}) FROM (\n{sql}\n)"

@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsight.functions.dates import days_before, midnight, month_label, quarter_label, quarter_start
-from callsight.functions.text import bounded_distinct_count, company_name
+from callsight.functions.dates import days_before, month_label, quarter_label, quarter_start, since_midnight
+from callsight.functions.text import company_name
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
 
@@ -22,13 +22,8 @@ AsOf = str | _dt.datetime
 RANGE_BUCKET = 64
 
 
-def _direction(diff: str = "diff", tolerance: float = 0.0):
-    return F.when(F.col(diff) > tolerance, "positive").when(F.col(diff) < -tolerance, "negative")
-
-
-# Equal mean scores reached through different row weights may differ in the last bits;
-# score differences within this tolerance count as zero (no direction).
-SCORE_TOLERANCE = 1e-9
+def _direction(diff: str = "diff"):
+    return F.when(F.col(diff) > 0, "positive").when(F.col(diff) < 0, "negative")
 
 
 def _topic_stats(cat: Catalog, calls: DataFrame | None, name: str | None = None) -> DataFrame:
@@ -60,7 +55,7 @@ def _section_leg(cat: Catalog, pairs: DataFrame, title: str, facts: DataFrame, k
         .select(
             "uri", "date", *keys,
             (F.col("m") * F.col("n")).alias("w"),
-            (F.col("m") * F.col("s")).alias("ws"),
+            R.weighted("m", "s").alias("ws"),
             (F.col("m") * F.col("c")).alias("wc"),
         )
     )
@@ -112,27 +107,17 @@ def topic_difference_by_score(cat: Catalog, uri: str, qa_title: str = R.QA_TITLE
 
     def leg(title: str, alias: str) -> DataFrame:
         rows = _section_leg(cat, pairs, title, facts, ["name"], calls)
-        return rows.groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias(alias))
+        return rows.groupBy("name").agg(R.weighted_mean(None, "ws", "wc").alias(alias))
 
     return (
         leg(qa_title, "qa_score").join(leg(md_title, "md_score"), "name")
         .filter(F.col("qa_score").isNotNull() & F.col("md_score").isNotNull())
         .withColumn("diff", F.col("qa_score") - F.col("md_score"))
-        .withColumn("direction", _direction("diff", SCORE_TOLERANCE))
+        .withColumn("direction", _direction())
         .select("name", "qa_score", "md_score", "diff", "direction")
     )
 
 
-# Means ranked against each other are compared after rounding to this many places, so
-# means that are equal in exact arithmetic tie (and fall to the name tie-break) even
-# when summation order leaves them a few ulps apart.
-RANK_DIGITS = 9
-
-
-def rank_key(col: str):
-    return F.round(F.col(col), RANK_DIGITS)
-
-
 def _ranked(df: DataFrame, part: str, order: list, k: int) -> DataFrame:
     w = Window.partitionBy(part).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -176,13 +161,13 @@ def top_topics_by_section_score(cat: Catalog, uri: str, labels: dict[str, str] |
     for title in (R.QA_TITLE, R.MD_TITLE):
         leg = (
             _section_leg(cat, pairs, title, facts, ["name"], calls)
-            .groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("score"))
+            .groupBy("name").agg(R.weighted_mean(None, "ws", "wc").alias("score"))
             .filter(F.col("score").isNotNull())
             .withColumn("section", F.lit(title))
         )
         legs = leg if legs is None else legs.unionByName(leg)
     return (
-        _ranked(legs, "section", [rank_key("score").desc(), F.asc("name")], k)
+        _ranked(legs, "section", [F.desc("score"), F.asc("name")], k)
         .select("section", "name", _relabel("name", labels).alias("label"), "score", "rank")
     )
 
@@ -193,7 +178,7 @@ def top_topics_by_section_score(cat: Catalog, uri: str, labels: dict[str, str] |
 def topic_importance_over_time(cat: Catalog, uri: str, topic: str, as_of: AsOf, days: int = 1600) -> DataFrame:
     """Mean score of one topic per (call title, call date) of a company's recent calls."""
     calls = R.calls_of(cat, uri)
-    docs = R.semi(R.docs_by_call(cat), calls).filter(F.col("docdatetime") >= days_before(as_of, days))
+    docs = R.semi(R.docs_by_call(cat, F.col("docdatetime") >= days_before(as_of, days)), calls)
     facts = _topic_stats(cat, calls, topic)
     return (
         docs.join(facts, "docid")
@@ -203,27 +188,21 @@ def topic_importance_over_time(cat: Catalog, uri: str, topic: str, as_of: AsOf,
     )
 
 
-def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None,
-                       restrict: bool = True, calls: DataFrame | None = None) -> DataFrame:
+def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None) -> DataFrame:
     """pairs x docs x doc_topics with call date (as midnight) >= as_of - days.
 
     Returns the pair columns plus date, name, w (product rows), ws, wc (score stats).
-    With ``restrict`` (a sector's pairs) the per-call tables are cut to the pairs' calls
-    first (``calls`` when already known); over all sectors that would filter almost nothing.
+    The date window applies to the stored calls, and topics are cut to the pairs' calls in
+    it before they are aggregated.
     """
-    if restrict and calls is None:
-        calls = R.call_keys(pairs)
-    calls = calls if restrict else None
-    docs = R.docs_by_call(cat).select("docid", "date", "n_copies")
-    if calls is not None:
-        docs = R.semi(docs, calls)
-    docs = docs.filter(midnight("date") >= days_before(as_of, days))
-    facts = _topic_stats(cat, calls, topic)
+    docs = R.docs_by_call(cat, F.col("docdatetime") >= since_midnight(as_of, days)).select("docid", "date", "n_copies")
+    recent = pairs.join(docs, "docid")
+    facts = _topic_stats(cat, R.call_keys(recent), topic)
     return (
-        pairs.join(docs, "docid")
+        recent
         .join(facts, "docid")
         .withColumn("w", F.col("n_copies") * F.col("n"))
-        .withColumn("ws", F.col("n_copies") * F.col("s"))
+        .withColumn("ws", R.weighted("n_copies", "s"))
         .withColumn("wc", F.col("n_copies") * F.col("c"))
     )
 
@@ -242,7 +221,7 @@ def trending_topics(cat: Catalog, sector: str, days: int, as_of: AsOf) -> DataFr
 def all_sector_trending_topics(cat: Catalog, days: int, as_of: AsOf) -> DataFrame:
     """trending_topics for every level-3 sector in one pass, tagged with the sector."""
     pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
-    rows = _recent_topic_rows(cat, pairs, as_of, days, restrict=False)
+    rows = _recent_topic_rows(cat, pairs, as_of, days)
     return _trending(rows, ["sector"]).select("sector", "name", "topic_frequency")
 
 
@@ -250,9 +229,8 @@ def topic_change(cat: Catalog, sector: str, days: int, as_of: AsOf, recent_days:
     """Per topic of a sector, mean daily count over the last ``recent_days`` next to the
     same over the last ``days`` (windows may overlap); topics present in both."""
     pairs = R.sector_representative_pairs(cat, sector)
-    calls = R.call_keys(pairs)
-    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days, calls=calls), [], "freq_recent")
-    window = _trending(_recent_topic_rows(cat, pairs, as_of, days, calls=calls), [], "freq_window")
+    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days), [], "freq_recent")
+    window = _trending(_recent_topic_rows(cat, pairs, as_of, days), [], "freq_window")
     return recent.join(window, "name").select("name", "freq_recent", "freq_window")
 
 
@@ -284,10 +262,10 @@ def sector_top_topics_by_score(cat: Catalog, sector: str, as_of: AsOf, days: int
     """The k topics with the highest mean score over a sector's recent calls-by-topics rows."""
     rows = _recent_topic_rows(cat, R.sector_representative_pairs(cat, sector), as_of, days)
     scores = (
-        rows.groupBy("name").agg(R.weighted_mean(F.lit(1), "ws", "wc").alias("score"))
+        rows.groupBy("name").agg(R.weighted_mean(None, "ws", "wc").alias("score"))
         .filter(F.col("score").isNotNull())
     )
-    order = [rank_key("score").desc(), F.asc("name")]
+    order = [F.desc("score"), F.asc("name")]
     top = scores.orderBy(*order).limit(k)
     return top.select("name", "score", F.row_number().over(Window.orderBy(*order)).alias("rank"))
 
@@ -306,12 +284,13 @@ def topic_value_counts(cat: Catalog) -> DataFrame:
     return counts.select("name", "n", "n_calls", (F.col("n") / total).alias("share"))
 
 
-def approx_topic_company_reach(cat: Catalog, rsd: float = 0.01) -> DataFrame:
-    """Per topic: approximate distinct companies whose calls carry it, and exact rows."""
+def approx_topic_company_reach(cat: Catalog) -> DataFrame:
+    """Per topic: distinct companies whose calls carry it, and rows."""
     topic_calls = cat.table("doc_topics").groupBy("name", "docid").agg(F.count(F.lit(1)).alias("k"))
     reach = (
         topic_calls.join(R.representative_pairs(cat), "docid")
-        .groupBy("name").agg(bounded_distinct_count("uri", rsd).alias("n_companies_approx"))
+        .select("name", "uri").distinct()
+        .groupBy("name").agg(F.count("*").cast("double").alias("n_companies_approx"))
     )
     rows = topic_calls.groupBy("name").agg(F.sum("k").alias("n_rows"))
     return rows.join(reach, "name", "left").select(
@@ -403,6 +382,7 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
         )
     )
     b = F.lit(bucket)
+    ends = per_id.agg(F.min("sentenceid").alias("first_id"), F.max("sentenceid").alias("last_id"))
     # Spans of every call share the same small sentence ids, so identical (name, start,
     # end) spans are collapsed to one row with their score sum and counts first.
     span_stats = (
@@ -410,7 +390,10 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
         .groupBy("name", "startsentenceid", "endsentenceid")
         .agg(F.count(F.lit(1)).alias("k"), F.sum("score").alias("s"), F.count("score").alias("c"))
     )
-    spans = _bucketed_spans(span_stats, bucket)
+    # one row of bounds: a span reaches no further than the company's sentences
+    clipped = span_stats.join(F.broadcast(ends)).withColumns({
+        "startsentenceid": F.greatest("startsentenceid", "first_id"), "endsentenceid": F.least("endsentenceid", "last_id")})
+    spans = _bucketed_spans(clipped, bucket)
     ids = per_id.withColumn("bucket", F.floor(F.col("sentenceid") / b))
     hits = ids.join(spans, "bucket").filter(
         (F.col("sentenceid") >= F.col("startsentenceid")) & (F.col("sentenceid") <= F.col("endsentenceid"))

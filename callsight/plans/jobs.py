@@ -1,8 +1,7 @@
 """Runnable analytics: each job takes (spark, data_root) plus optional parameters.
 
 A job opens the catalog at ``data_root``, fills any parameter left out from the rule
-in ``defaults`` and returns the lazy result of its analytic, with doubles reported to
-10 decimal places (``functions.report``). Parameters passed in are used as given.
+in ``defaults`` and returns the lazy result of its analytic. Parameters passed in are used as given.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from callsight.operators import (
     companies, docview, events, heatmap, keywords, relations, reviews, scores, sentiment, similarity, topics,
 )
-from callsight.functions.report import reported
 from callsight.plans import dashboard
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
@@ -37,19 +35,16 @@ def _topic(cat: Catalog, topic: str | None) -> str:
 # ---------------------------------------------------------------- topics
 
 
-@reported
 def topic_difference_by_frequency(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_difference_by_frequency(cat, _company(cat, uri))
 
 
-@reported
 def topic_difference_by_score(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_difference_by_score(cat, _company(cat, uri))
 
 
-@reported
 def all_company_topic_differences(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Compute the differences for every company, write them partitioned by company
     bucket for the dashboard, and return the written table."""
@@ -58,81 +53,68 @@ def all_company_topic_differences(spark: SparkSession, root: str, output: str |
     return spark.read.parquet(path).select("uri", "name", "qa_freq", "md_freq", "diff", "direction")
 
 
-@reported
 def top_topics_by_section_frequency(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.top_topics_by_section_frequency(cat, _company(cat, uri))
 
 
-@reported
 def top_topics_by_section_score(spark: SparkSession, root: str, uri: str | None = None,
                                 labels: dict[str, str] | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.top_topics_by_section_score(cat, _company(cat, uri), labels)
 
 
-@reported
 def topic_importance_over_time(spark: SparkSession, root: str, uri: str | None = None, topic: str | None = None,
                                as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_importance_over_time(cat, _company(cat, uri), _topic(cat, topic), as_of)
 
 
-@reported
 def trending_topics(spark: SparkSession, root: str, sector: str | None = None, days: int = 360,
                     as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.trending_topics(cat, _sector(cat, sector), days, as_of)
 
 
-@reported
 def all_sector_trending_topics(spark: SparkSession, root: str, days: int = 360, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return topics.all_sector_trending_topics(Catalog(spark, root), days, as_of)
 
 
-@reported
 def topic_change(spark: SparkSession, root: str, sector: str | None = None, days: int = 360,
                  as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_change(cat, _sector(cat, sector), days, as_of)
 
 
-@reported
 def topic_frequency_over_time(spark: SparkSession, root: str, topic: str | None = None, sector: str | None = None,
                               days: int = 1600, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_frequency_over_time(cat, _topic(cat, topic), _sector(cat, sector), days, as_of)
 
 
-@reported
 def sector_top_topics_by_score(spark: SparkSession, root: str, sector: str | None = None,
                                as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.sector_top_topics_by_score(cat, _sector(cat, sector), as_of)
 
 
-@reported
 def topic_value_counts(spark: SparkSession, root: str) -> DataFrame:
     return topics.topic_value_counts(Catalog(spark, root))
 
 
-@reported
 def approx_topic_company_reach(spark: SparkSession, root: str) -> DataFrame:
     return topics.approx_topic_company_reach(Catalog(spark, root))
 
 
-@reported
 def sentence_topic_spans(spark: SparkSession, root: str) -> DataFrame:
     return topics.sentence_topic_spans(Catalog(spark, root))
 
 
-@reported
 def topic_section_score_side_by_side(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_section_score_side_by_side(cat, _company(cat, uri))
 
 
-@reported
 def topic_sentence_sentiment(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return topics.topic_sentence_sentiment(cat, _topic(cat, topic))
@@ -141,20 +123,17 @@ def topic_sentence_sentiment(spark: SparkSession, root: str, topic: str | None =
 # ---------------------------------------------------------------- events
 
 
-@reported
 def company_top_events(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return events.company_top_events(cat, _company(cat, uri))
 
 
-@reported
 def top_event_classes_by_section(spark: SparkSession, root: str, uri: str | None = None,
                                  labels: dict[str, str] | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return events.top_event_classes_by_section(cat, _company(cat, uri), labels)
 
 
-@reported
 def sector_event_class_share(spark: SparkSession, root: str) -> DataFrame:
     return events.sector_event_class_share(Catalog(spark, root))
 
@@ -162,7 +141,6 @@ def sector_event_class_share(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sentiment
 
 
-@reported
 def peer_sentiment_series(spark: SparkSession, root: str, uris: list[str] | None = None,
                           as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
@@ -171,73 +149,61 @@ def peer_sentiment_series(spark: SparkSession, root: str, uris: list[str] | None
     return sentiment.peer_sentiment_series(cat, uris, as_of)
 
 
-@reported
 def company_theme_view(spark: SparkSession, root: str, uri: str | None = None, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.company_theme_view(cat, _company(cat, uri), as_of)
 
 
-@reported
 def all_company_theme_views(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return sentiment.all_company_theme_views(Catalog(spark, root), as_of)
 
 
-@reported
 def sector_vs_market_sentiment(spark: SparkSession, root: str, sector: str | None = None, days: int = 700,
                                as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.sector_vs_market_sentiment(cat, _sector(cat, sector), days, as_of)
 
 
-@reported
 def sector_sentiment_zscore(spark: SparkSession, root: str, sector: str | None = None,
                             selected: list[str] | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.sector_sentiment_zscore(cat, _sector(cat, sector), selected)
 
 
-@reported
 def all_sector_sentiment_zscores(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.all_sector_sentiment_zscores(Catalog(spark, root))
 
 
-@reported
 def sector_evasiveness_zscore(spark: SparkSession, root: str, sector: str | None = None,
                               selected: list[str] | None = None, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.sector_evasiveness_zscore(cat, _sector(cat, sector), as_of, selected)
 
 
-@reported
 def all_sector_evasiveness_zscores(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return sentiment.all_sector_evasiveness_zscores(Catalog(spark, root), as_of)
 
 
-@reported
 def sector_mean_sentiment_centred(spark: SparkSession, root: str, sector: str | None = None,
                                   as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.sector_mean_sentiment_centred(cat, _sector(cat, sector), as_of)
 
 
-@reported
 def sector_inverse_readability_centred(spark: SparkSession, root: str, sector: str | None = None,
                                        as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
     return sentiment.sector_inverse_readability_centred(cat, _sector(cat, sector), as_of)
 
 
-@reported
 def company_quarter_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.company_quarter_sentiment(Catalog(spark, root))
 
 
-@reported
 def call_qa_md_gap(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.call_qa_md_gap(Catalog(spark, root))
 
 
-@reported
 def sector_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.sector_sentiment_quantiles(Catalog(spark, root))
 
@@ -245,7 +211,6 @@ def sector_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- shared relations
 
 
-@reported
 def company_documents(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Build the call -> company relation, write it as a shared table and return the table.
 
@@ -258,12 +223,10 @@ def company_documents(spark: SparkSession, root: str, output: str | None = None)
     return spark.read.parquet(path)
 
 
-@reported
 def section_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return relations.section_sentiment(Catalog(spark, root))
 
 
-@reported
 def call_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return relations.call_category_sentiment(Catalog(spark, root))
 
@@ -271,7 +234,6 @@ def call_category_sentiment(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- companies
 
 
-@reported
 def resolve_company(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     if prefix is None:
@@ -279,7 +241,6 @@ def resolve_company(spark: SparkSession, root: str, prefix: str | None = None) -
     return companies.resolve_company(cat, prefix)
 
 
-@reported
 def company_label_candidates(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     if prefix is None:
@@ -287,39 +248,32 @@ def company_label_candidates(spark: SparkSession, root: str, prefix: str | None
     return companies.company_label_candidates(cat, prefix)
 
 
-@reported
 def company_names(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_names(Catalog(spark, root))
 
 
-@reported
 def company_name_forms(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_name_forms(Catalog(spark, root))
 
 
-@reported
 def sector_peers(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return companies.sector_peers(cat, _company(cat, uri))
 
 
-@reported
 def available_calls(spark: SparkSession, root: str, uri: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
     return companies.available_calls(cat, _company(cat, uri))
 
 
-@reported
 def company_index_membership(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_index_membership(Catalog(spark, root))
 
 
-@reported
 def company_listing_pairs(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_listing_pairs(Catalog(spark, root))
 
 
-@reported
 def company_alias_groups(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     return companies.company_alias_groups(Catalog(spark, root))
@@ -328,24 +282,20 @@ def company_alias_groups(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- keywords
 
 
-@reported
 def entity_label_mentions_by_day(spark: SparkSession, root: str, pattern: str = D.DEFAULT_LABEL_PATTERN,
                                  cutoff: str = D.DEFAULT_CUTOFF, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return keywords.entity_label_mentions_by_day(Catalog(spark, root), pattern, as_of, cutoff)
 
 
-@reported
 def keyword_mentions_by_month(spark: SparkSession, root: str, word: str = D.DEFAULT_KEYWORD,
                               as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return keywords.keyword_mentions_by_month(Catalog(spark, root), word, as_of)
 
 
-@reported
 def approx_keyword_doc_counts(spark: SparkSession, root: str, word: str = D.DEFAULT_KEYWORD) -> DataFrame:
     return keywords.approx_keyword_doc_counts(Catalog(spark, root), word)
 
 
-@reported
 def sentence_keyword_flags(spark: SparkSession, root: str) -> DataFrame:
     return keywords.sentence_keyword_flags(Catalog(spark, root))
 
@@ -353,27 +303,22 @@ def sentence_keyword_flags(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- per-call tables
 
 
-@reported
 def document_score_values(spark: SparkSession, root: str) -> DataFrame:
     return scores.document_score_values(Catalog(spark, root))
 
 
-@reported
 def sentence_score_values(spark: SparkSession, root: str) -> DataFrame:
     return scores.sentence_score_values(Catalog(spark, root))
 
 
-@reported
 def effective_call_dates(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     return scores.effective_call_dates(Catalog(spark, root), as_of)
 
 
-@reported
 def call_section_mix(spark: SparkSession, root: str) -> DataFrame:
     return scores.call_section_mix(Catalog(spark, root))
 
 
-@reported
 def call_annotation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return scores.call_annotation_coverage(Catalog(spark, root))
 
@@ -381,17 +326,14 @@ def call_annotation_coverage(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- heatmaps
 
 
-@reported
 def index_call_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return heatmap.index_call_sentiment(Catalog(spark, root))
 
 
-@reported
 def rated_call_rows(spark: SparkSession, root: str) -> DataFrame:
     return heatmap.rated_call_rows(Catalog(spark, root))
 
 
-@reported
 def heatmap_sector_row(spark: SparkSession, root: str, uris: list[str] | None = None,
                        category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                        end_year: int = D.DEFAULT_END_YEAR) -> DataFrame:
@@ -412,7 +354,6 @@ def _display_records(spark: SparkSession, df: DataFrame, name: str, root: str, o
     return spark.read.schema(df.schema).json(path)
 
 
-@reported
 def heatmap_by_sector(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL,
                       category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                       end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
@@ -426,7 +367,6 @@ def _sector_value(cat: Catalog, level: str, region: str, ig_hy: str, value: str
     return value if value is not None else (D.largest_rated_sector(cat, level, region, ig_hy) or "")
 
 
-@reported
 def heatmap_by_company(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
                        category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                        end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
@@ -437,7 +377,6 @@ def heatmap_by_company(spark: SparkSession, root: str, level: str = D.DEFAULT_LE
                                       **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
 
 
-@reported
 def heatmap_yoy_strict(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
                        category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                        end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
@@ -448,7 +387,6 @@ def heatmap_yoy_strict(spark: SparkSession, root: str, level: str = D.DEFAULT_LE
                                       **_heatmap_args(level, category, start_year, end_year, region, ig_hy))
 
 
-@reported
 def heatmap_view(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, sector_value: str | None = None,
                  category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                  end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
@@ -459,7 +397,6 @@ def heatmap_view(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL, s
     return _display_records(spark, rows, "heatmap_view", root, output)
 
 
-@reported
 def heatmap_wide_matrix(spark: SparkSession, root: str, level: str = D.DEFAULT_LEVEL,
                         category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                         end_year: int = D.DEFAULT_END_YEAR, region: str = D.DEFAULT_REGION,
@@ -471,7 +408,6 @@ def heatmap_wide_matrix(spark: SparkSession, root: str, level: str = D.DEFAULT_L
     return heatmap.melt_long(wide).select("entity", "quarter", "vader")
 
 
-@reported
 def heatmap_base_cells(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Materialise the base cells as a table partitioned by quarter and return the table."""
     cat = Catalog(spark, root)
@@ -494,7 +430,6 @@ def _call_and_reviewer(cat: Catalog, docid: int | None, user_name: str | None, u
     return docid, user_name, user_email
 
 
-@reported
 def latest_sentence_reviews(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Upsert every review record into the merged review table and return the table."""
     cat = Catalog(spark, root)
@@ -503,12 +438,10 @@ def latest_sentence_reviews(spark: SparkSession, root: str, table_path: str | No
     return table.current()
 
 
-@reported
 def review_agreement_by_user(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_agreement_by_user(Catalog(spark, root))
 
 
-@reported
 def sentence_review_lookup(spark: SparkSession, root: str, user_name: str | None = None,
                            user_email: str | None = None, doc_id: int | None = None) -> DataFrame:
     cat = Catalog(spark, root)
@@ -516,7 +449,6 @@ def sentence_review_lookup(spark: SparkSession, root: str, user_name: str | None
     return reviews.sentence_review_lookup(cat, user_name, user_email, doc_id)
 
 
-@reported
 def document_view(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
                   user_email: str | None = None) -> DataFrame:
     cat = Catalog(spark, root)
@@ -524,7 +456,6 @@ def document_view(spark: SparkSession, root: str, docid: int | None = None, user
     return docview.document_view(cat, docid, user_name, user_email)
 
 
-@reported
 def document_view_relabelled(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
                              user_email: str | None = None, classifier=None) -> DataFrame:
     cat = Catalog(spark, root)
@@ -532,7 +463,6 @@ def document_view_relabelled(spark: SparkSession, root: str, docid: int | None =
     return docview.document_view_relabelled(cat, docid, user_name, user_email, classifier)
 
 
-@reported
 def sentence_sentiment_labels(spark: SparkSession, root: str, classifier=None) -> DataFrame:
     return docview.sentence_sentiment_labels(Catalog(spark, root), classifier)
 
@@ -540,7 +470,6 @@ def sentence_sentiment_labels(spark: SparkSession, root: str, classifier=None) -
 # ---------------------------------------------------------------- curation
 
 
-@reported
 def curate_transcript_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Curate the twelve raw tables under ``output`` and return the per-table summary."""
     checkpoint_root(spark)
@@ -551,7 +480,6 @@ def curate_transcript_tables(spark: SparkSession, root: str, output: str | None
 # ---------------------------------------------------------------- similarity
 
 
-@reported
 def paragraph_similarity(spark: SparkSession, root: str, docid: int | None = None, sectionid: int | None = None,
                          text: str | None = None, k: int = 20, index_path: str | None = None) -> DataFrame:
     """Build the paragraph index and return the paragraphs most similar to a query
@@ -567,7 +495,6 @@ def paragraph_similarity(spark: SparkSession, root: str, docid: int | None = Non
 # ---------------------------------------------------------------- dashboard
 
 
-@reported
 def dashboard_refresh(spark: SparkSession, root: str, output: str | None = None,
                       as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """Precompute and write every dashboard table; returns (output, path, rows)."""
@@ -575,31 +502,25 @@ def dashboard_refresh(spark: SparkSession, root: str, output: str | None = None,
     return dashboard.refresh_dashboard(Catalog(spark, root), out, as_of)
 
 
-@reported
 def company_topic_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.company_topic_sentiment_trend(Catalog(spark, root))
 
 
-@reported
 def sector_readability_trend(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.sector_readability_trend(Catalog(spark, root))
 
 
-@reported
 def call_answer_balance(spark: SparkSession, root: str) -> DataFrame:
     return scores.call_answer_balance(Catalog(spark, root))
 
 
-@reported
 def company_event_timeline(spark: SparkSession, root: str) -> DataFrame:
     return events.company_event_timeline(Catalog(spark, root))
 
 
-@reported
 def company_guidance_mentions(spark: SparkSession, root: str) -> DataFrame:
     return keywords.company_guidance_mentions(Catalog(spark, root))
 
 
-@reported
 def sector_topic_share_shift(spark: SparkSession, root: str) -> DataFrame:
     return topics.sector_topic_share_shift(Catalog(spark, root))
