@@ -33,7 +33,7 @@ from callsight.sinks import store_and_read
 
 LENGTH = 50
 GRAM = 26
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 BUCKET_BYTES = 16 * 1024 * 1024
 _BASE = 0x9E3779B97F4A7C15
 _PACKED = "block long, ids array<long>, ends array<long>, data binary"
@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         if ids:
             yield packed()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(run, _PACKED)
 
 
