@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsight.llm.tables import limit_batches
@@ -51,13 +51,13 @@ def trigram_cells(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
-    """Learn from rows with a text and a lang: at most ``per_language`` documents of each,
-    those with the smallest hash of doc_id."""
+    """Learn from rows with a text and a lang: all of a language, or about ``per_language`` documents
+    of a larger one, those with the smallest hashes of doc_id."""
     limit_batches(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    sample = labelled.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    share = labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.select("doc_id", "lang", "text").join(share, "lang").where(place < F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

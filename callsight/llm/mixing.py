@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callsight.sinks import store_and_read
 
-SLICE_BITS = 12
+SLICE_BITS = 10
 _JOINT = "\x1f"
 
 
@@ -37,7 +37,7 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
     leaf = F.concat_ws(_JOINT, *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels))
     sizes = store_and_read(
         docs.select(leaf.alias("leaf"), "doc_id", word_count(F.col("text")).alias("words")), "mixing-sizes")
-    leaves = sizes.groupBy("leaf").agg(F.sum("words").alias("size"))
+    leaves = store_and_read(sizes.groupBy("leaf").agg(F.sum("words").alias("size")), "mixing-leaves")
     shares = leaf_shares(leaves, len(levels), weights, budget_share, epochs)
     plan = store_and_read(_cuts(sizes, shares, seed), "mixing-plan")
     rows = docs.select(F.struct("*").alias("row"), leaf.alias("leaf")).join(plan, "leaf")
@@ -66,8 +66,8 @@ def leaf_shares(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], fl
     for i in range(1, depth + 1):
         used &= weight(node(i)) > 0
     tree = leaves.withColumn("room", F.when(used, F.col("size") * float(epochs)).otherwise(0.0))
-    total = leaves.agg((F.sum("size") * budget_share).alias("given"))
-    tree = tree.join(F.broadcast(total))  # one row
+    total = leaves.agg(F.sum("size")).first()[0] or 0
+    tree = tree.withColumn("given", F.lit(total * float(budget_share)))
     for i in range(1, depth + 1):
         family = tree.groupBy(node(i - 1).alias("parent"), node(i).alias("node")).agg(
             F.sum("room").alias("room"), F.first("given").alias("given")).withColumn("weight", weight(F.col("node")))

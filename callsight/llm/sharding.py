@@ -46,10 +46,10 @@ def assign_shards(docs: DataFrame, limit: int) -> DataFrame:
 def _split(rows: DataFrame, done: int, width: int, limit: int) -> DataFrame:
     """Rows with the depth of their shard among the next ``width`` bits; ``full`` if that is not enough.
 
-    Bytes are summed by the whole ``width`` of bits once, then by each shorter prefix. A row's shard
+    Bytes are summed by all bits so far once, then by each shorter prefix down to the ``done`` bits. A row's shard
     lies one bit below the last of its prefixes that is over the limit.
     """
-    cell = F.shiftrightunsigned(F.shiftleft("hash", done), HASH_BITS - width)
+    cell = F.shiftrightunsigned("hash", HASH_BITS - done - width)
     rows = rows.withColumn("cell", cell)
     cells = rows.groupBy("cell").agg(F.sum("n_bytes").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high"))
     prefixes = cells.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(width)))).withColumn(
