@@ -65,7 +65,16 @@ def _split(rows: DataFrame, done: int, width: int, limit: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, limit: int, path: str) -> None:
-    """Write ``docs`` to a new folder with one sub-folder per shard, named ``shard=b`` and the shard's bits."""
-    shards = assign_shards(docs, limit).select("hash", F.concat(F.lit("b"), "shard").alias("shard")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("hash"))
-    rows.join(shards, "hash").select("row", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` to a new folder with one sub-folder per shard, named ``shard=b`` and the shard's bits.
+
+    The directory lists the shards below each choice of the leading bits that all shards
+    have. It is small beside the texts, which therefore move once, to their shards.
+    """
+    shards = store_and_read(assign_shards(docs, limit).select("shard", "depth").distinct(), "shards")
+    common = shards.agg(F.coalesce(F.min("depth"), F.lit(0))).first()[0]
+    directory = shards.groupBy(F.substring("shard", 1, common).alias("leading")).agg(F.collect_list("shard").alias("below"))
+    bits = F.lpad(F.bin(F.xxhash64("doc_id", "text")), HASH_BITS, "0")
+    rows = docs.select(F.struct("*").alias("row"), bits.alias("bits")).withColumn("leading", F.substring("bits", 1, common))
+    own = F.filter("below", lambda shard: F.startswith(F.col("bits"), shard))[0]
+    placed = rows.join(store_and_read(directory, "shard-directory"), "leading").select("row", F.concat(F.lit("b"), own).alias("shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)
