@@ -55,9 +55,10 @@ def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     of a larger one, those with the smallest hashes of doc_id."""
     limit_batches(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null")
-    share = labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.select("doc_id", "lang", "text").join(share, "lang").where(place < F.col("share"))
+    sample = labelled.where(place < F.try_element_at(share, F.col("lang"))) if sizes else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
