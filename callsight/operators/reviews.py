@@ -2,35 +2,21 @@
 
 Merging is an idempotent upsert. Records are keyed by review_id, so a record merged
 twice counts once; the winner per (user_email, doc_id, section_id, sentence_id) is the
-greatest (reviewed_at, review_id), and counts add up. Both are associative and
-commutative, so the result does not depend on batch split or arrival order.
+greatest (reviewed_at, review_id), whatever the batches and their order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from callsight.session import checkpoint_root
 from callsight.sources.catalog import Catalog
+from callsight.sources.schemas import SCHEMAS
+from callsight.streaming.batches import BatchTable
 
 REVIEW_KEY = ["user_email", "doc_id", "section_id", "sentence_id"]
 LABELS = ("positive", "negative", "neutral")
 
-MERGED_SCHEMA = T.StructType([
-    T.StructField("user_email", T.StringType()),
-    T.StructField("doc_id", T.LongType()),
-    T.StructField("section_id", T.LongType()),
-    T.StructField("sentence_id", T.LongType()),
-    T.StructField("user_name", T.StringType()),
-    T.StructField("review_id", T.StringType()),
-    T.StructField("is_correct", T.BooleanType()),
-    T.StructField("correction", T.StringType()),
-    T.StructField("reviewed_at", T.TimestampNTZType()),
-    T.StructField("review_count", T.LongType()),
-])
-
 
 def normalised_correction(col: str = "correction"):
     """Correction label trimmed and lower-cased (null stays null)."""
@@ -48,94 +34,37 @@ def summarise_reviews(records: DataFrame) -> DataFrame:
     """Per reviewer and sentence: the winning record and the number of records."""
     rows = records.withColumn("correction", normalised_correction())
     agg = rows.groupBy(*REVIEW_KEY).agg(F.max(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("review_count"))
-    return _flatten(agg)
-
-
-def _flatten(agg: DataFrame) -> DataFrame:
     return agg.select(
         *REVIEW_KEY, "w.user_name", "w.review_id", "w.is_correct", "w.correction", "w.reviewed_at",
         F.col("review_count").cast("bigint").alias("review_count"),
     )
 
 
-def merge_summaries(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Combine two summaries of disjoint record sets into one."""
-    both = current.unionByName(update)
-    agg = both.groupBy(*REVIEW_KEY).agg(
-        F.max(_winner_struct()).alias("w"), F.sum("review_count").alias("review_count")
-    )
-    return _flatten(agg)
-
-
 def latest_sentence_reviews(cat: Catalog) -> DataFrame:
     """The merged review table over every review record (each review_id once)."""
-    return summarise_reviews(cat.table("sentence_reviews").dropDuplicates(["review_id"]))
+    return summarise_reviews(_each_record_once(cat.table("sentence_reviews")))
 
 
 class ReviewTable:
-    """A merged review table stored as versioned Parquet snapshots.
+    """The merged review table, kept as batches of review records.
 
-    ``<path>/merged/version=n`` holds the snapshot of version n and
-    ``<path>/applied/version=n`` the review_ids merged into it. An upsert writes version
-    n + 1 from version n and the records not applied before, so repeating an upsert
-    (for example after a failure) adds nothing twice. Folders are only ever added;
-    earlier versions stay readable.
+    Records are merged when read, so a new batch rewrites nothing; a record that arrives
+    again, in the same or another batch, counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
-        except Exception as exc:  # a table that was never written
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def _max_version(self, name: str) -> int:
-        table = self._read(name)
-        if table is None:
-            return 0
-        row = table.agg(F.max("version").alias("v")).first()
-        return int(row["v"] or 0)
-
-    def version(self) -> int:
-        """The current (committed) version: the latest with applied review_ids."""
-        return self._max_version("applied")
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 100):
+        self.batches = BatchTable(spark, path, SCHEMAS["sentence_reviews"], _each_record_once, fold_every)
+
+    def upsert(self, records: DataFrame, batch: int | None = None) -> None:
+        """Merge records; ``batch`` numbers the arrival (by default the next free number)."""
+        self.batches.append(_each_record_once(records), self.batches.next_batch() if batch is None else batch)
 
     def current(self) -> DataFrame:
-        """The merged table of the current version (read from that version's folder only)."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], MERGED_SCHEMA)
-        return self.spark.read.schema(MERGED_SCHEMA).parquet(f"{self.path}/merged/version={v}")
-
-    def applied_ids(self) -> DataFrame:
-        applied = self._read("applied")
-        if applied is None:
-            return self.spark.createDataFrame([], "review_id string")
-        return applied.select("review_id")
-
-    def upsert(self, records: DataFrame) -> int:
-        """Merge new records; returns the version now current.
-
-        The next version is written to new folders, the merged snapshot first and the
-        applied review_ids last; the applied folder is the commit point. A run that
-        stops in between leaves an uncommitted snapshot that is never read, and the next
-        upsert moves past it to a new version number, so nothing is ever replaced.
-        Records that were all applied before leave the current version unchanged.
-        """
-        checkpoint_root(self.spark)
-        v = self.version()
-        nxt = max(v, self._max_version("merged")) + 1
-        fresh = records.dropDuplicates(["review_id"]).join(self.applied_ids(), "review_id", "left_anti")
-        fresh = fresh.checkpoint()
-        merged = merge_summaries(self.current(), summarise_reviews(fresh))
-        merged.write.parquet(f"{self.path}/merged/version={nxt}")
-        fresh.select("review_id").write.parquet(f"{self.path}/applied/version={nxt}")
-        return self.version()
+        return summarise_reviews(_each_record_once(self.batches.read()))
+
+
+def _each_record_once(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(["review_id"])
 
 
 def review_agreement_by_user(cat: Catalog) -> DataFrame:

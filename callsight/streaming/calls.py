@@ -9,16 +9,16 @@ checkpoint and appends each batch's changed rows.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.functions.dates import quarter_label, ts_literal
 from callsight.sources.curate import bad_reason
 from callsight.sources.schemas import SCHEMAS
-from callsight.streaming.topics import one_attempt_per_batch
+from callsight.streaming.batches import BatchTable
 
 AsOf = str | _dt.datetime
 LATE_DAYS = 30
@@ -88,6 +88,21 @@ def curated_calls(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/calls")
 
 
+QUARTERS = T.StructType([
+    T.StructField("uri", T.StringType()), T.StructField("quarter", T.StringType()),
+    T.StructField("n_calls", T.LongType()), T.StructField("sentiment", T.DoubleType()),
+])
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    row = F.max_by(F.struct("n_calls", "sentiment"), "batch").alias("row")
+    return changes.groupBy("uri", "quarter").agg(row).select("uri", "quarter", "row.*")
+
+
+def _quarters(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, QUARTERS, _latest)
+
+
 def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFrame, table_dir: str,
                            checkpoint_dir: str, files_per_batch: int | None = None,
                            available_now: bool = True, redelivery_horizon: str | None = None) -> StreamingQuery:
@@ -97,8 +112,8 @@ def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFram
     written company_documents table). Calls are deduplicated by docid in state, joined
     to their companies, and aggregated without a watermark, so calls collected months
     late still update their old quarter. Each micro-batch appends the rows it changed
-    (update mode) to a new ``batch=<n>/attempt=<id>`` folder; ``company_quarter_table``
-    reads the latest row of every (company, quarter). Nothing is overwritten.
+    (update mode) to the table of batches in ``table_dir``; ``company_quarter_table``
+    reads the latest row of every (company, quarter).
     """
     calls = (
         read_call_stream(spark, source_dir, files_per_batch)
@@ -112,19 +127,11 @@ def track_company_quarters(spark: SparkSession, source_dir: str, pairs: DataFram
         .groupBy("uri", "quarter")
         .agg(F.count(F.lit(1)).alias("n_calls"), F.avg("sentiment").alias("sentiment"))
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{table_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    changes = _quarters(spark, table_dir)
+    writer = agg.writeStream.outputMode("update").foreachBatch(changes.append).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now).start()
 
 
 def company_quarter_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current per-(company, quarter) aggregate: each key's row from its latest batch."""
-    changes = one_attempt_per_batch(spark.read.parquet(table_dir), "batch")
-    latest = Window.partitionBy("uri", "quarter").orderBy(F.desc("batch"))
-    return (
-        changes.withColumn("rn", F.row_number().over(latest)).filter(F.col("rn") == 1)
-        .select("uri", "quarter", "n_calls", "sentiment")
-    )
+    return _latest(_quarters(spark, table_dir).read())

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callsight.sources.schemas import SCHEMAS
+from callsight.streaming.batches import BatchTable
+
+
+COUNTS = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("name", T.StringType()),
+    T.StructField("docid", T.LongType()), T.StructField("n", T.LongType()),
+])
 
 
-def one_attempt_per_batch(df: DataFrame, batch_col: str) -> DataFrame:
-    """Rows of one attempt (the greatest attempt id) of every batch."""
-    chosen = df.groupBy(batch_col).agg(F.max("attempt").alias("attempt"))
-    return df.join(chosen, [batch_col, "attempt"], "left_semi").drop("attempt")
+def _counts(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, COUNTS, lambda rows: rows.groupBy("date", "name", "docid").agg(F.sum("n").alias("n")))
 
 
 def call_dates(docs: DataFrame) -> DataFrame:
@@ -30,23 +34,23 @@ def count_topic_mentions(spark: SparkSession, source_dir: str, docs: DataFrame,
                          available_now: bool = True) -> StreamingQuery:
     """Append per-batch partial counts (date, name, docid, n) of arriving topic rows.
 
-    Each micro-batch is joined to the static call dates, aggregated, and written to a
-    new ``batch_id=<n>/attempt=<id>`` folder. A batch replayed after a restart writes a
-    second attempt with the same rows; readers use one attempt per batch, so no count
-    is lost or doubled, nothing is overwritten, and no unbounded state is kept.
+    Each micro-batch is joined to the static call dates, aggregated, and added to the table
+    of batches in ``partial_dir``. A batch replayed after a restart counts once, and no
+    state is kept between batches.
     """
     reader = spark.readStream.schema(SCHEMAS["doc_topics"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     topics = reader.parquet(source_dir)
     dates = call_dates(docs)
+    counts = _counts(spark, partial_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = (
             batch.join(dates, "docid")
             .groupBy("date", "name", "docid").agg(F.count(F.lit(1)).alias("n"))
         )
-        partial.write.parquet(f"{partial_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        counts.append(partial, batch_id)
 
     writer = topics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -55,7 +59,6 @@ def count_topic_mentions(spark: SparkSession, source_dir: str, docs: DataFrame,
 
 def topic_mention_counts(spark: SparkSession, partial_dir: str) -> DataFrame:
     """Current totals per (date, name): topic rows and distinct calls."""
-    partial = one_attempt_per_batch(spark.read.parquet(partial_dir), "batch_id")
-    return partial.groupBy("date", "name").agg(
+    return _counts(spark, partial_dir).read().groupBy("date", "name").agg(
         F.sum("n").alias("n"), F.countDistinct("docid").alias("n_calls")
     )

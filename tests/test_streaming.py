@@ -6,10 +6,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from callsight.operators.relations import representative_pairs
 from callsight.operators.reviews import ReviewTable, latest_sentence_reviews
+from callsight.operators.sentiment_sql import COMPANY_QUARTER_SENTIMENT_SQL
 from callsight.sources.catalog import Catalog
 from callsight.sources.schemas import SCHEMAS
 from callsight.streaming import calls, reviews, topics
+from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
@@ -60,6 +63,18 @@ def test_topic_mention_counts_equal_batch(spark):
     assert got == {(r["date"], r["name"]): (r["n"], r["c"]) for r in exp}
 
 
+def test_company_quarters_follow_late_calls_over_a_restart(spark):
+    cat = Catalog(spark, data_dir("odd"))
+    run = tempfile.mkdtemp(prefix="qstream-")
+    representative_pairs(cat).write.parquet(f"{run}/pairs")
+    docs, even = cat.table("docs"), F.col("docid") % 2 == 0
+    for part in (docs.filter(even), docs.filter(~even), docs):
+        _drop(part, f"{run}/in", 2)
+        calls.track_company_quarters(spark, f"{run}/in", spark.read.parquet(f"{run}/pairs"), f"{run}/t", f"{run}/ckpt",
+                                     1).awaitTermination()
+    assert_same(calls.company_quarter_table(spark, f"{run}/t"), COMPANY_QUARTER_SENTIMENT_SQL, data_dir("odd"))
+
+
 def test_ingest_with_a_redelivery_horizon(spark):
     cat = Catalog(spark, data_dir("sf0.001"))
     run = tempfile.mkdtemp(prefix="ingest-h-")
