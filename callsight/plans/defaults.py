@@ -73,6 +73,12 @@ def longest_call(cat: Catalog) -> int | None:
     return _first(counts.orderBy(F.desc("n"), F.asc("docid")).limit(1), "docid")
 
 
+def latest_call(cat: Catalog) -> int:
+    """The call with sentences and the greatest call time, then docid; 0 if there is none."""
+    calls = R.semi(cat.table("docs"), cat.table("sentences").select("docid"))
+    return calls.agg(F.max(F.struct("docdatetime", "docid"))["docid"]).first()[0] or 0
+
+
 def first_section(cat: Catalog, docid: int) -> int | None:
     """The smallest section id with sentences in a call."""
     row = cat.table("sentences").filter(F.col("docid") == docid).agg(F.min("sectionid").alias("s")).first()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.operators import (
-    companies, docview, events, heatmap, keywords, relations, reviews, scores, sentiment, similarity, topics,
+    classifier, companies, docview, events, heatmap, history, keywords, mentions, relations, reviews, scores, sentiment,
+    similarity, speakers, topics,
 )
 from callsight.plans import dashboard
 from callsight.plans import defaults as D
 from callsight.session import checkpoint_root
-from callsight.sinks import shared_table_path, write_json_records, write_table
+from callsight.sinks import read_json_records, shared_table_path, write_json_records, write_table
 from callsight.sources import curate
 from callsight.sources.catalog import Catalog
 
@@ -457,14 +458,14 @@ def document_view(spark: SparkSession, root: str, docid: int | None = None, user
 
 
 def document_view_relabelled(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
-                             user_email: str | None = None, classifier=None) -> DataFrame:
+                             user_email: str | None = None, classify=None) -> DataFrame:
     cat = Catalog(spark, root)
     docid, user_name, user_email = _call_and_reviewer(cat, docid, user_name, user_email)
-    return docview.document_view_relabelled(cat, docid, user_name, user_email, classifier)
+    return docview.document_view_relabelled(cat, docid, user_name, user_email, classify)
 
 
-def sentence_sentiment_labels(spark: SparkSession, root: str, classifier=None) -> DataFrame:
-    return docview.sentence_sentiment_labels(Catalog(spark, root), classifier)
+def sentence_sentiment_labels(spark: SparkSession, root: str, classify=None) -> DataFrame:
+    return docview.sentence_sentiment_labels(Catalog(spark, root), classify)
 
 
 # ---------------------------------------------------------------- curation
@@ -480,16 +481,83 @@ def curate_transcript_tables(spark: SparkSession, root: str, output: str | None
 # ---------------------------------------------------------------- similarity
 
 
+def _paragraph_index(cat: Catalog, index_path: str | None) -> str:
+    """The folder of a stored index: the one given, or a new index of the catalog's calls."""
+    if index_path is None:
+        index_path = shared_table_path(cat.spark, "paragraph_index", cat.root)
+        similarity.build_paragraph_index(cat, index_path)
+    return index_path
+
+
 def paragraph_similarity(spark: SparkSession, root: str, docid: int | None = None, sectionid: int | None = None,
                          text: str | None = None, k: int = 20, index_path: str | None = None) -> DataFrame:
-    """Build the paragraph index and return the paragraphs most similar to a query
-    paragraph; by default the first section of the longest call."""
+    """The paragraphs most similar to a text or to one paragraph, by default the first of the longest call."""
     cat = Catalog(spark, root)
-    if text is None and (docid is None or sectionid is None):
+    index = _paragraph_index(cat, index_path)
+    if text is not None:
+        return similarity.similar_to_text(spark, index, text, k)
+    if docid is None or sectionid is None:
         docid = D.longest_call(cat) or 0
         sectionid = D.first_section(cat, docid) or 0
-    path = index_path or shared_table_path(spark, "paragraph_index", root)
-    return similarity.paragraph_similarity(cat, path, docid, sectionid, text, k)
+    return similarity.similar_to_call(spark, index, docid, k, sectionid).select(
+        F.col("match_docid").alias("docid"), F.col("match_sectionid").alias("sectionid"), "similarity", "rank")
+
+
+def paragraph_index_search(spark: SparkSession, root: str, docid: int | None = None, k: int = 10,
+                           index_path: str | None = None) -> DataFrame:
+    """What was said before: paragraphs like each one of a call, by default of the latest call."""
+    cat = Catalog(spark, root)
+    index = _paragraph_index(cat, index_path)
+    return similarity.similar_to_call(spark, index, D.latest_call(cat) if docid is None else docid, k)
+
+
+def paragraph_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write all paragraphs as JSON records and return the records."""
+    found = speakers.paragraphs(Catalog(spark, root))
+    path = output or shared_table_path(spark, "paragraphs", root)
+    write_json_records(found, path)
+    return read_json_records(spark, path, found.schema)
+
+
+# ---------------------------------------------------------------- companies and speakers compared
+
+
+def speaker_answer_balance(spark: SparkSession, root: str) -> DataFrame:
+    return speakers.speaker_answer_balance(Catalog(spark, root))
+
+
+def earnings_watchlist(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF, days: int = 100) -> DataFrame:
+    return history.earnings_watchlist(Catalog(spark, root), as_of, days)
+
+
+def event_sentiment_study(spark: SparkSession, root: str) -> DataFrame:
+    return history.event_sentiment_study(Catalog(spark, root))
+
+
+def company_mention_rank(spark: SparkSession, root: str) -> DataFrame:
+    return mentions.company_mention_rank(Catalog(spark, root))
+
+
+def train_sentence_classifier(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Train and save the classifier; returns its labels for the held-out phrases."""
+    path = output or shared_table_path(spark, "sentence_classifier", root)
+    return classifier.train_and_test(Catalog(spark, root), path)
+
+
+SENTENCES_BY_ROLE = """
+SELECT year(d.docdatetime) AS Call_Year, p.role AS Role, count(*) AS Sentences
+FROM (SELECT DISTINCT docid, docdatetime FROM docs WHERE docdatetime >= :since) d
+JOIN (SELECT DISTINCT docid, sectionid, sentenceid FROM sentences) s ON s.docid = d.docid
+JOIN (SELECT DISTINCT docid, sectionid, role FROM section_speakers) p ON p.docid = s.docid AND p.sectionid = s.sectionid
+GROUP BY ALL
+"""
+
+
+def catalog_sql(spark: SparkSession, root: str, statement: str = SENTENCES_BY_ROLE, **parameters) -> DataFrame:
+    """Run a SQL statement over all tables, by default the sentences spoken per year and role."""
+    if statement == SENTENCES_BY_ROLE:
+        parameters = {"since": D.DEFAULT_CUTOFF, **parameters}
+    return Catalog(spark, root).sql(statement, **parameters)
 
 
 # ---------------------------------------------------------------- dashboard

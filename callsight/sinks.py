@@ -11,9 +11,12 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from callsight.session import checkpoint_root
 
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def shared_table_path(spark: SparkSession, name: str, source_root: str) -> str:
     """A new folder under spark.checkpoint.dir for a table derived from ``source_root``
@@ -34,7 +37,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write rows as JSON records (one object per line) to a new folder."""
-    df.write.mode("errorifexists").json(path)
+    df.write.mode("errorifexists").option("timestampNTZFormat", MICROSECONDS).json(path)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("timestampNTZFormat", MICROSECONDS).json(path)
 
 
 def store_and_read(df: DataFrame, name: str) -> DataFrame:

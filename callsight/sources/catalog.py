@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight.sources.schemas import SCHEMAS
@@ -39,6 +41,18 @@ class Catalog:
         tables[name] = df
         return Catalog(self.spark, self.root, tables)
 
+    def sql(self, statement: str, **parameters) -> DataFrame:
+        """The result of a SQL statement over the catalog's tables, column names in lower case.
+
+        Tables go by their plain names and become temporary views of the session;
+        ``:name`` in the statement stands for the parameter of that name.
+        """
+        for name in {*SCHEMAS, *self._overrides}:
+            if re.search(rf"\b{name}\b", statement, re.IGNORECASE):
+                self.table(name).createOrReplaceTempView(name)
+        found = self.spark.sql(statement, args=parameters)
+        return found.toDF(*(c.lower() for c in found.columns))
+
     def has_override(self, name: str) -> bool:
         """True when ``name`` was substituted with a DataFrame."""
         return name in self._overrides

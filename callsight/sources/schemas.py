@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve transcript tables and the columns each promises to fill.
+"""Declared schemas of the transcript tables and the columns that the delivered ones promise to fill.
 
 Tables are always read with these schemas; nothing is inferred.
 """
@@ -51,6 +51,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("section_id", _L), ("sentence_id", _L), ("is_correct", T.BooleanType()),
         ("correction", _S), ("reviewed_at", _TS),
     ),
+    "section_speakers": _schema(("docid", _L), ("sectionid", _L), ("entityid", _L), ("name", _S), ("role", _S)),
+    "annotated_phrases": _schema(("phrase_id", _L), ("text", _S), ("labels", T.ArrayType(_S, True))),
 }
 
 # Columns each table promises never to leave null; a null there makes a row bad.
@@ -74,4 +76,5 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 # Tables whose rows must point at a call present in docs.
 CALL_REFERENCING = ("sections", "sentences")
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables that curation checks and writes.
+TABLES: tuple[str, ...] = tuple(REQUIRED)

@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from callsight.sources.schemas import TABLES
+from callsight.sources.schemas import SCHEMAS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in SCHEMAS:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
