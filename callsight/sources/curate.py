@@ -3,16 +3,16 @@
 Every table is read with its declared schema. A row is bad when a column the table
 promises to fill is null, or (sections, sentences) when its call is not in docs; bad
 rows go to a quarantine table with the reason. Good rows lose exact repeats and are
-written as the curated table. Output goes to a new folder; a re-run on the same input
-into another folder gives the same tables (nothing existing is replaced or removed).
+written as the curated table. Every run writes to a folder of its own under the output root and
+becomes the current one when all its tables are complete; readers see the current run.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.sources.catalog import Catalog
@@ -45,46 +45,27 @@ def validated(cat: Catalog, table: str) -> DataFrame:
     return df.withColumn("_reason", bad_reason(table))
 
 
-def curate_table(cat: Catalog, table: str, output_root: str) -> dict[str, int]:
-    """Write ``<output_root>/curated/<table>`` and ``<output_root>/quarantine/<table>``
-    and return the table's counts, observed while the rows are written (no extra pass)."""
-    # Both outputs read the validated rows; keep them for the second write (recomputed
-    # from the source if an executor holding them is lost).
-    rows = validated(cat, table).persist(StorageLevel.MEMORY_AND_DISK)
-    good_seen, good_kept, bad_seen = Observation(), Observation(), Observation()
-    good = (
-        rows.filter(F.col("_reason").isNull()).drop("_reason")
-        .observe(good_seen, F.count(F.lit(1)).alias("n"))
-        .dropDuplicates()
-        .observe(good_kept, F.count(F.lit(1)).alias("n"))
-    )
+def curate_table(cat: Catalog, table: str, run: str) -> None:
+    """Write ``<run>/curated/<table>`` and ``<run>/quarantine/<table>``."""
+    rows = validated(cat, table)
+    good = rows.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates()
     bad = rows.filter(F.col("_reason").isNotNull()).select(
         F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), *cat.table(table).columns
-    ).observe(bad_seen, F.count(F.lit(1)).alias("n"))
-    good.write.mode("errorifexists").parquet(f"{output_root}/curated/{table}")
-    bad.write.mode("errorifexists").parquet(f"{output_root}/quarantine/{table}")
-    rows.unpersist()
-    seen, kept, quarantined = good_seen.get["n"], good_kept.get["n"], bad_seen.get["n"]
-    return {
-        "table_name": table, "rows_in": seen + quarantined, "rows_quarantined": quarantined,
-        "rows_duplicate": seen - kept, "rows_kept": kept,
-    }
-
-
-SUMMARY_SCHEMA = "table_name string, rows_in bigint, rows_quarantined bigint, rows_duplicate bigint, rows_kept bigint"
+    )
+    good.write.parquet(f"{run}/curated/{table}")
+    bad.write.parquet(f"{run}/quarantine/{table}")
 
 
-def curation_summary(cat: Catalog, output_root: str) -> DataFrame:
-    """Per table, recounted from a finished curation output: rows read, quarantined,
-    removed as repeats, and kept (an audit of an existing output folder)."""
+def curation_summary(cat: Catalog, run: str) -> DataFrame:
+    """Per table, counted from the stored tables: rows read, quarantined, removed as repeats, and kept."""
     spark = cat.spark
     zero = F.lit(0).cast("bigint")
     parts = []
     for table in TABLES:
         sources = (
             (cat.table(table), "rows_in"),
-            (spark.read.parquet(f"{output_root}/quarantine/{table}"), "rows_quarantined"),
-            (spark.read.parquet(f"{output_root}/curated/{table}"), "rows_kept"),
+            (spark.read.parquet(f"{run}/quarantine/{table}"), "rows_quarantined"),
+            (spark.read.parquet(f"{run}/curated/{table}"), "rows_kept"),
         )
         for df, measure in sources:
             cols = {m: (F.count(F.lit(1)) if m == measure else zero).alias(m)
@@ -103,16 +84,26 @@ def curation_summary(cat: Catalog, output_root: str) -> DataFrame:
 def curate_transcript_tables(cat: Catalog, output_root: str, parallel_tables: int = 4) -> DataFrame:
     """Curate all twelve tables into ``output_root`` and return the per-table summary.
 
-    Tables are independent, so up to ``parallel_tables`` of them are submitted as
-    concurrent Spark jobs; small tables then share the cluster instead of queueing.
+    The new run takes the place of the one before it, whose files stay. Tables are independent, so
+    up to ``parallel_tables`` of them are submitted as concurrent Spark jobs.
     """
+    name = uuid.uuid4().hex
+    run = f"{output_root}/runs/{name}"
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        counts = [done.result() for done in [pool.submit(curate_table, cat, t, output_root) for t in TABLES]]
-    # One small row per table, from the counts observed during the writes.
-    return cat.spark.createDataFrame(counts, SUMMARY_SCHEMA)
+        for done in [pool.submit(curate_table, cat, t, run) for t in TABLES]:
+            done.result()
+    finished = cat.spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("at"), F.lit(name).alias("run"))
+    finished.write.mode("append").parquet(f"{output_root}/finished")
+    return curation_summary(cat, run)
+
+
+def current_run(spark: SparkSession, output_root: str) -> str:
+    """The folder of the last complete run."""
+    finished = spark.read.parquet(f"{output_root}/finished")
+    return f"{output_root}/runs/{finished.agg(F.max_by('run', 'at')).first()[0]}"
 
 
 def curated_catalog(cat: Catalog, output_root: str) -> Catalog:
-    """A catalog over the curated tables written by ``curate_transcript_tables``."""
-    overrides = {t: cat.spark.read.parquet(f"{output_root}/curated/{t}") for t in TABLES}
-    return Catalog(cat.spark, output_root, overrides)
+    """A catalog over the curated tables of the last complete run."""
+    run = current_run(cat.spark, output_root)
+    return Catalog(cat.spark, run, {t: cat.spark.read.parquet(f"{run}/curated/{t}") for t in TABLES})

@@ -1,11 +1,11 @@
-"""Curation quarantines bad rows with a reason, drops exact repeats, re-runs identically
-into a new folder, and never replaces an existing output."""
+"""Curation quarantines bad rows with a reason and drops exact repeats; a second run takes
+the place of the first, and a run that stopped half-way is never read."""
 
 import datetime as dt
 import tempfile
 
 from callsight.sources.catalog import Catalog
-from callsight.sources.curate import curate_transcript_tables, curation_summary
+from callsight.sources.curate import curate_table, curate_transcript_tables, curated_catalog, current_run
 from callsight.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
@@ -25,30 +25,16 @@ def test_quarantine_and_idempotent_rerun(spark):
     assert first["docs"]["rows_quarantined"] == 2 + base.table("docs").filter("docid is null or collectdatetime is null").count()
     assert first["docs"]["rows_duplicate"] >= 1
     assert first["sections"]["rows_quarantined"] >= 1
-    reasons = {r["reason"] for r in spark.read.parquet(f"{out}/quarantine/docs").collect()}
+    reasons = {r["reason"] for r in spark.read.parquet(f"{current_run(spark, out)}/quarantine/docs").collect()}
     assert {"null docid", "null collectdatetime"} <= reasons
-    assert "call missing from docs" in {r["reason"] for r in spark.read.parquet(f"{out}/quarantine/sections").collect()}
+    assert "call missing from docs" in {r["reason"] for r in spark.read.parquet(f"{current_run(spark, out)}/quarantine/sections").collect()}
     for r in first.values():
         assert r["rows_kept"] == r["rows_in"] - r["rows_quarantined"] - r["rows_duplicate"]
-    kept = sorted(map(tuple, spark.read.parquet(f"{out}/curated/docs").collect()))
-    out2 = tempfile.mkdtemp(prefix="curated-again-")
-    again = {r["table_name"]: r.asDict() for r in curate_transcript_tables(cat, out2).collect()}
+    before = current_run(spark, out)
+    kept = sorted(map(tuple, curated_catalog(cat, out).table("docs").collect()))
+    curate_table(base, "docs", f"{out}/runs/stopped")
+    assert current_run(spark, out) == before
+    again = {r["table_name"]: r.asDict() for r in curate_transcript_tables(cat, out).collect()}
     assert again == first
-    assert sorted(map(tuple, spark.read.parquet(f"{out2}/curated/docs").collect())) == kept
-
-
-def test_existing_output_is_never_replaced(spark):
-    import pytest
-
-    cat = Catalog(spark, data_dir("sf0.001"))
-    out = tempfile.mkdtemp(prefix="curated-")
-    curate_transcript_tables(cat, out).collect()
-    with pytest.raises(Exception):
-        curate_transcript_tables(cat, out)
-
-
-def test_observed_counts_equal_a_recount_of_the_output(spark):
-    cat = Catalog(spark, data_dir("odd"))
-    out = tempfile.mkdtemp(prefix="curated-")
-    observed = sorted(map(tuple, curate_transcript_tables(cat, out).collect()))
-    assert observed == sorted(map(tuple, curation_summary(cat, out).collect()))
+    assert current_run(spark, out) != before
+    assert sorted(map(tuple, curated_catalog(cat, out).table("docs").collect())) == kept
