@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from callsight.sinks import store_and_read
 
 SLICE_BITS = 10
+SPREAD = 64  # tasks that the documents of one leaf are dealt to
 _JOINT = "\x1f"
 
 
@@ -38,7 +39,7 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
     sizes = store_and_read(
         docs.select(leaf.alias("leaf"), "doc_id", word_count(F.col("text")).alias("words")), "mixing-sizes")
     leaves = store_and_read(sizes.groupBy("leaf").agg(F.sum("words").alias("size")), "mixing-leaves")
-    shares = leaf_shares(leaves, len(levels), weights, budget_share, epochs)
+    shares = store_and_read(leaf_shares(leaves, len(levels), weights, budget_share, epochs), "mixing-shares")
     plan = store_and_read(_cuts(sizes, shares, seed), "mixing-plan")
     rows = docs.select(F.struct("*").alias("row"), leaf.alias("leaf")).join(plan, "leaf")
     times = F.col("rounds") + (_place(seed, F.col("row.doc_id")) <= F.col("cut")).cast("int")
@@ -89,12 +90,15 @@ def _place(seed: int, doc_id: Column) -> Column:
 def _cuts(sizes: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
     """(leaf, rounds, cut): whole rounds through a leaf, and the last place taken in the next.
 
-    Places are summed in slices first, so that only the slice with the cut is sorted.
+    Places are summed in slices first, so that only the slice with the cut is sorted. A leaf meets
+    its goal in SPREAD parts: one may hold a large part of all documents.
     """
     goal = shares.select(
         "leaf", F.coalesce(F.expr("share div nullif(size, 0)"), F.lit(1)).cast("int").alias("rounds"),
         F.coalesce(F.expr("share % nullif(size, 0)"), F.lit(0)).alias("rest"))
-    placed = sizes.join(goal, "leaf").withColumn("place", _place(seed, F.col("doc_id"))).withColumn(
+    parts = goal.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = sizes.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(SPREAD)))
+    placed = dealt.join(parts, ["leaf", "part"]).withColumn("place", _place(seed, F.col("doc_id"))).withColumn(
         "slice", F.shiftright("place", 64 - SLICE_BITS))
     running = Window.partitionBy("leaf").orderBy("slice")
     slices = placed.groupBy("leaf", "slice").agg(F.sum("words").alias("words"), F.first("rest").alias("rest")).withColumn(
