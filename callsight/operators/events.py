@@ -31,6 +31,18 @@ def company_top_events(cat: Catalog, uri: str, k: int = 30) -> DataFrame:
     return top.select("label", "confidence", rank.alias("rank"))
 
 
+def all_company_top_events(cat: Catalog, k: int = 30) -> DataFrame:
+    """company_top_events for every company in one pass, tagged with the uri."""
+    pairs = R.representative_pairs(cat)
+    events = R.weighted_stats(R.semi(cat.table("intrinsic_events"), R.call_keys(pairs)), ["label"], "confidence")
+    means = (
+        pairs.join(R.docs_by_call(cat).select("docid", "n_copies"), "docid").join(events, "docid")
+        .groupBy("uri", "label").agg(R.weighted_mean("n_copies").alias("confidence"))
+        .filter(F.col("confidence").isNotNull())
+    )
+    return _ranked(means, "uri", [F.desc("confidence"), F.asc("label")], k)
+
+
 def top_event_classes_by_section(cat: Catalog, uri: str, labels: dict[str, str] | None = None, k: int = 20) -> DataFrame:
     """For one company, the k event classes with the highest mean confidence over the
     docs x doc_scores x intrinsic_events x sections(title) rows of Q&A and of

@@ -20,14 +20,15 @@ def _sign(col: str) -> Column:
     return F.when(F.col(col) < 0, "below").otherwise("above")
 
 
-def peer_sentiment_series(cat: Catalog, uris: Iterable[str], as_of: AsOf, days: int = 1700) -> DataFrame:
-    """Call sentiment of several companies over the trailing window, in one query.
+def peer_sentiment_series(cat: Catalog, uris: Iterable[str] | None, as_of: AsOf, days: int = 1700) -> DataFrame:
+    """Call sentiment of several companies (None: all) over the trailing window, in one query.
 
     One row per (uri, docs row) of a represented call with a call time in the window and
     a sentiment; repeated docs rows appear twice.
     """
-    uris = list(uris)
-    pairs = R.company_documents(cat).filter(F.col("uri").isin(uris))
+    pairs = R.representative_pairs(cat)
+    if uris is not None:
+        pairs = pairs.filter(F.col("uri").isin(list(uris)))
     docs = cat.table("docs").filter(
         (F.col("docdatetime") >= days_before(as_of, days)) & F.col("sentiment").isNotNull()
     )
@@ -118,29 +119,42 @@ def sector_vs_market_sentiment(cat: Catalog, sector: str, days: int, as_of: AsOf
     The market leg keeps calls whose representative has no uri and stops ``lag_days``
     before as_of; a call with two companies counts twice in a daily mean.
     """
-    docs = (
-        R.docs_by_call(cat, F.col("sentiment").isNotNull() & (F.col("docdatetime") >= since_midnight(as_of, days)))
-        .select("docid", "date", "sentiment", "n_copies")
-    )
-    pairs = R.company_documents(cat)
-
-    def monthly(p: DataFrame, alias: str) -> DataFrame:
-        per_call = p.groupBy("docid").agg(F.count(F.lit(1)).alias("n_pairs"))
-        w = F.col("n_pairs") * F.col("n_copies")
-        daily = (
-            per_call.join(docs, "docid")
-            .groupBy("date").agg((F.sum(w * F.col("sentiment")) / F.sum(w)).alias("daily"))
-        )
-        return daily.groupBy(month_label("date").alias("year_month")).agg(F.avg("daily").alias(alias))
-
-    sector_leg = monthly(pairs.join(R.sector_uris(cat, sector), "uri", "left_semi"), "sector_sentiment")
-    market_leg = monthly(
-        pairs.join(docs.filter(midnight("date") <= days_before(as_of, lag_days)).select("docid"), "docid", "left_semi"),
-        "market_sentiment",
-    )
+    docs = _sentiment_docs(cat, days, as_of)
+    members = R.company_documents(cat).join(R.sector_uris(cat, sector), "uri", "left_semi")
+    sector_leg = _monthly_sentiment(members, docs, [], "sector_sentiment")
+    market_leg = _market_sentiment(cat, docs, as_of, lag_days, "market_sentiment")
     return sector_leg.join(market_leg, "year_month", "full").select("year_month", "sector_sentiment", "market_sentiment")
 
 
+def sector_and_market_sentiment(cat: Catalog, days: int, as_of: AsOf, lag_days: int = 2) -> DataFrame:
+    """The monthly series of sector_vs_market_sentiment for every level-3 sector; rows with a
+    null sector are the market's."""
+    docs = _sentiment_docs(cat, days, as_of)
+    members = R.company_documents(cat).join(R.sector_pairs(cat), "uri")
+    market = _market_sentiment(cat, docs, as_of, lag_days, "sentiment").withColumn("sector", F.lit(None).cast("string"))
+    return _monthly_sentiment(members, docs, ["sector"], "sentiment").unionByName(market)
+
+
+def _sentiment_docs(cat: Catalog, days: int, as_of: AsOf) -> DataFrame:
+    recent = F.col("docdatetime") >= since_midnight(as_of, days)
+    return R.docs_by_call(cat, F.col("sentiment").isNotNull() & recent).select("docid", "date", "sentiment", "n_copies")
+
+
+def _monthly_sentiment(pairs: DataFrame, docs: DataFrame, keys: list[str], alias: str) -> DataFrame:
+    per_call = pairs.groupBy(*keys, "docid").agg(F.count(F.lit(1)).alias("n_pairs"))
+    w = F.col("n_pairs") * F.col("n_copies")
+    daily = (
+        per_call.join(docs, "docid")
+        .groupBy(*keys, "date").agg((F.sum(w * F.col("sentiment")) / F.sum(w)).alias("daily"))
+    )
+    return daily.groupBy(*keys, month_label("date").alias("year_month")).agg(F.avg("daily").alias(alias))
+
+
+def _market_sentiment(cat: Catalog, docs: DataFrame, as_of: AsOf, lag_days: int, alias: str) -> DataFrame:
+    settled = docs.filter(midnight("date") <= days_before(as_of, lag_days)).select("docid")
+    return _monthly_sentiment(R.semi(R.company_documents(cat), settled), docs, [], alias)
+
+
 # ---------------------------------------------------------------- z-scores and centring
 
 

@@ -188,6 +188,18 @@ def topic_importance_over_time(cat: Catalog, uri: str, topic: str, as_of: AsOf,
     )
 
 
+def all_company_topic_importance(cat: Catalog, as_of: AsOf, days: int = 1600) -> DataFrame:
+    """topic_importance_over_time for every company and topic in one pass, tagged with the uri."""
+    docs = R.docs_by_call(cat, F.col("docdatetime") >= days_before(as_of, days)).select(
+        "docid", "title", "date", "n_copies")
+    calls = R.representative_pairs(cat).join(docs, "docid")
+    return (
+        calls.join(_topic_stats(cat, R.call_keys(calls)), "docid")
+        .groupBy("uri", "title", "date", "name")
+        .agg(R.weighted_mean("n_copies").alias("score"))
+    )
+
+
 def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None) -> DataFrame:
     """pairs x docs x doc_topics with call date (as midnight) >= as_of - days.
 
@@ -228,10 +240,19 @@ def all_sector_trending_topics(cat: Catalog, days: int, as_of: AsOf) -> DataFram
 def topic_change(cat: Catalog, sector: str, days: int, as_of: AsOf, recent_days: int = 100) -> DataFrame:
     """Per topic of a sector, mean daily count over the last ``recent_days`` next to the
     same over the last ``days`` (windows may overlap); topics present in both."""
-    pairs = R.sector_representative_pairs(cat, sector)
-    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days), [], "freq_recent")
-    window = _trending(_recent_topic_rows(cat, pairs, as_of, days), [], "freq_window")
-    return recent.join(window, "name").select("name", "freq_recent", "freq_window")
+    return _topic_changes(cat, R.sector_representative_pairs(cat, sector), [], days, as_of, recent_days)
+
+
+def all_sector_topic_changes(cat: Catalog, days: int, as_of: AsOf, recent_days: int = 100) -> DataFrame:
+    """topic_change for every level-3 sector in one pass, tagged with the sector."""
+    pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
+    return _topic_changes(cat, pairs, ["sector"], days, as_of, recent_days)
+
+
+def _topic_changes(cat: Catalog, pairs: DataFrame, keys: list[str], days: int, as_of: AsOf, recent_days: int) -> DataFrame:
+    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days), keys, "freq_recent")
+    window = _trending(_recent_topic_rows(cat, pairs, as_of, days), keys, "freq_window")
+    return recent.join(window, [*keys, "name"]).select(*keys, "name", "freq_recent", "freq_window")
 
 
 def topic_frequency_over_time(cat: Catalog, topic: str, sector: str, days: int, as_of: AsOf, top: int = 3) -> DataFrame:
@@ -258,6 +279,22 @@ def topic_frequency_over_time(cat: Catalog, topic: str, sector: str, days: int,
     return sector_series.unionByName(company_series)
 
 
+def all_sector_topic_frequencies(cat: Catalog, days: int, as_of: AsOf) -> DataFrame:
+    """Monthly frequency of every topic for every level-3 sector and each of its companies.
+
+    Means of per-company daily counts, as in topic_frequency_over_time; rows with a null
+    uri are the sector's own series.
+    """
+    pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
+    daily = (
+        _recent_topic_rows(cat, pairs, as_of, days)
+        .groupBy("sector", "name", "uri", "date").agg(F.sum("w").alias("cnt"))
+        .withColumn("year_month", month_label("date"))
+    )
+    series = ["sector", "name", "year_month"]
+    return daily.groupingSets([series, [*series, "uri"]], *series, "uri").agg(F.avg("cnt").alias("topic_frequency"))
+
+
 def sector_top_topics_by_score(cat: Catalog, sector: str, as_of: AsOf, days: int = 700, k: int = 20) -> DataFrame:
     """The k topics with the highest mean score over a sector's recent calls-by-topics rows."""
     rows = _recent_topic_rows(cat, R.sector_representative_pairs(cat, sector), as_of, days)

@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsight.operators import heatmap, relations, sentiment, topics
+from callsight.operators import events, heatmap, relations, sentiment, topics
+from callsight.plans import defaults as D
 from callsight.sinks import write_table
 from callsight.sources.catalog import Catalog
 
@@ -53,11 +54,10 @@ def company_bucket_of_literal(uri: str, buckets: int = COMPANY_BUCKETS):
 def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days: int = 360,
                       parallel_writes: int = 4) -> DataFrame:
     """Write all dashboard tables under ``output_root`` (a new folder); returns one row
-    per written table (output, path, rows), with row counts observed during the writes."""
+    per written table (output, path, rows), with the row counts of the stored tables."""
     spark = cat.spark
     root = output_root.rstrip("/")
-    relation_seen = Observation()
-    relation = relations.company_documents(cat).observe(relation_seen, F.count(F.lit(1)).alias("rows"))
+    relation = relations.company_documents(cat)
     write_table(relation, f"{root}/company_documents", sort_by=["docid"])
     shared = cat.with_table("company_documents", spark.read.parquet(f"{root}/company_documents"))
 
@@ -65,25 +65,36 @@ def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days
         "company_topic_differences": topics.all_company_topic_differences(shared),
         "company_quarter_sentiment": sentiment.company_quarter_sentiment(shared),
         "call_qa_md_gap": sentiment.call_qa_md_gap(shared),
+        "company_topic_importance": topics.all_company_topic_importance(shared, as_of),
+        "company_sentiment_series": sentiment.peer_sentiment_series(shared, None, as_of),
+        "company_top_events": events.all_company_top_events(shared),
     }
     plain = {
         "company_theme_views": sentiment.all_company_theme_views(shared, as_of),
         "sector_trending_topics": topics.all_sector_trending_topics(shared, trending_days, as_of),
         "sector_sentiment_zscores": sentiment.all_sector_sentiment_zscores(shared),
         "sector_evasiveness_zscores": sentiment.all_sector_evasiveness_zscores(shared, as_of),
+        "sector_and_market_sentiment": sentiment.sector_and_market_sentiment(shared, 700, as_of),
+        "sector_topic_changes": topics.all_sector_topic_changes(shared, trending_days, as_of),
+        "sector_topic_frequencies": topics.all_sector_topic_frequencies(shared, 1600, as_of),
+        "sector_heatmap": heatmap.heatmap_by_sector(
+            shared, D.DEFAULT_LEVEL, D.DEFAULT_CATEGORY, D.DEFAULT_START_YEAR, D.DEFAULT_END_YEAR,
+            D.DEFAULT_REGION, D.DEFAULT_RATING),
     }
     outputs = [(name, df, write_by_company, {}) for name, df in by_company.items()]
     outputs += [(name, df, write_table, {}) for name, df in plain.items()]
     outputs.append(("heatmap_base_cells", heatmap.heatmap_base_cells(shared), write_table, {"partition_by": ["quarter"]}))
-    observed = {name: Observation() for name, *_ in outputs}
 
-    def write(name, df, fn, kw):
-        fn(df.observe(observed[name], F.count(F.lit(1)).alias("rows")), f"{root}/{name}", **kw)
+    def stored(name: str, df: DataFrame) -> tuple[str, str, int]:
+        path = f"{root}/{name}"
+        return name, path, spark.read.schema(df.schema).parquet(path).count()
+
+    def write(name, df, fn, kw) -> tuple[str, str, int]:
+        fn(df, f"{root}/{name}", **kw)
+        return stored(name, df)
 
     # The outputs are independent jobs over the stored relation: submit them concurrently.
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for done in [pool.submit(write, *o) for o in outputs]:
-            done.result()
-    counts = [("company_documents", f"{root}/company_documents", relation_seen.get["rows"])]
-    counts += [(name, f"{root}/{name}", observed[name].get["rows"]) for name, *_ in outputs]
+        written = [pool.submit(write, *o) for o in outputs]
+        counts = [stored("company_documents", relation), *(done.result() for done in written)]
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
