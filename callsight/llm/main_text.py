@@ -3,7 +3,8 @@
 Markup is stripped so that each block of a page becomes one line. Lines of menus, adverts
 and other parts around the article count as empty, as do links. Text lengths are added up
 over a sliding window of lines: the article starts where the sum surges and ends
-where it dives, and the text between is kept.
+where it dives, and the text between is kept. Longer lines than a full one count as full, so
+that a very long paragraph does not make ordinary ones look empty.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from callsight.llm.tables import limit_batches
 
 WINDOW = 3
 SURGE = 0.2  # of the fullest window
+FULL = 100  # characters from which on a line is full
 
 # Elements that never hold article text.
 OUTSIDE = frozenset(
@@ -133,7 +135,7 @@ def main_text(html: str | None) -> str:
         return ""
     marked = any(inside for _, _, inside in page.lines)
     lengths = np.array([len(text) * inside if marked else plain for text, plain, inside in page.lines])
-    sums = np.convolve(lengths, np.ones(WINDOW, int))
+    sums = np.convolve(np.minimum(lengths, FULL), np.ones(WINDOW, int))
     ahead, behind = sums[WINDOW - 1:], sums[: len(lengths)]
     least = 1 if marked else max(1, SURGE * sums.max())
     surge = np.flatnonzero((lengths > 0) & (ahead >= least))

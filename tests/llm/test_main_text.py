@@ -17,6 +17,14 @@ def test_article_between_surge_and_dive():
     assert main_text(page) == f"Heading\n{LONG.strip()}\nShort.\n{LONG.strip()}"
 
 
+def test_one_very_long_paragraph_among_short_ones():
+    for size in (20, 300):
+        texts = [f"{i} ".ljust(size, "x") for i in range(12)]
+        texts[6] = "y" * 10000
+        links = "".join(f"<div><a href=/{i}>Page {i}</a></div>" for i in range(8))
+        assert main_text(f"<body>{links}{''.join(f'<p>{t}</p>' for t in texts)}{links}</body>") == "\n".join(texts)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>a<p>b" * 20000), (5, "u", "<div <p>>&#xZZ;</")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as text")
