@@ -4,7 +4,8 @@ Markup is stripped so that each block of a page becomes one line. Lines of menus
 and other parts around the article count as empty, as do links. Text lengths are added up
 over a sliding window of lines: the article starts where the sum surges and ends
 where it dives, and the text between is kept. Longer lines than a full one count as full, so
-that a very long paragraph does not make ordinary ones look empty.
+that a very long paragraph does not make ordinary ones look empty. On a page that marks its
+article only the marked lines are searched, for it may hold menus and lists of links too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ OUTSIDE = frozenset(
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An end tag that may be left out is implied by the next start tag of these.
 CLOSED_BY = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -45,22 +48,30 @@ MARKS = frozenset(
 _WORDS = re.compile(r"[A-Za-z][a-z]*")
 
 
+class _Line(NamedTuple):
+    text: str
+    plain: int  # characters outside links
+    marked: bool  # in an element that marks the article
+    heading: bool
+
+
 class _Lines(HTMLParser):
-    """Collects a page's blocks as lines: text, letters outside links, in the article or not."""
+    """Collects a page's blocks as lines."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
         self.text: list[str] = []
         self.plain = 0
         self.skipped: list[str] = []  # open elements inside a skipped one, it first
         self.links = self.articles = 0
+        self.heading = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.plain, self.articles > 0))
-        self.text, self.plain = [], 0
+            self.lines.append(_Line(text, self.plain, self.articles > 0, self.heading))
+        self.text, self.plain, self.heading = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -72,6 +83,7 @@ class _Lines(HTMLParser):
                 return
         if tag in BLOCKS:
             self.end_line()
+            self.heading = tag in HEADINGS
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -81,7 +93,7 @@ class _Lines(HTMLParser):
         elif tag in ("article", "main"):
             self.articles += 1
         elif tag == "a":
-            self.links = 1
+            self.links = int(any(name == "href" for name, _ in attrs))
 
     def _outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in OUTSIDE or tag == "header" and not self.articles:
@@ -124,25 +136,32 @@ class _Lines(HTMLParser):
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty if there is none.
 
-    On a page that marks its article, lines elsewhere count as empty and any text is a surge. On
-    other pages a surge needs a window with a fair share of the fullest window's text.
+    A surge needs a window with a fair share of the fullest window's text. Where the page marks its
+    article, lines elsewhere are left out, and shorter text around the surge stays up to a
+    gap of WINDOW lines without any. A heading just above the text belongs to it even if it is a link.
     """
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
+    marked = [line for line in page.lines if line.marked]
+    lines = marked or page.lines
+    lengths = np.array([line.plain for line in lines], int)
+    if marked and not lengths.any():  # the whole article is a link
+        return "\n".join(line.text for line in lines)
+    text = np.flatnonzero(lengths)
+    if not len(text):
         return ""
-    marked = any(inside for _, _, inside in page.lines)
-    lengths = np.array([len(text) * inside if marked else plain for text, plain, inside in page.lines])
     sums = np.convolve(np.minimum(lengths, FULL), np.ones(WINDOW, int))
     ahead, behind = sums[WINDOW - 1:], sums[: len(lengths)]
-    least = 1 if marked else max(1, SURGE * sums.max())
-    surge = np.flatnonzero((lengths > 0) & (ahead >= least))
-    dive = np.flatnonzero((lengths > 0) & (behind >= least))
-    if not len(surge) or not len(dive):
-        return ""
-    return "\n".join(text for text, _, inside in page.lines[surge[0]: dive[-1] + 1] if inside or not marked)
+    least = SURGE * sums.max()
+    first, last = np.flatnonzero(ahead[text] >= least)[0], np.flatnonzero(behind[text] >= least)[-1]
+    if marked:
+        part = np.cumsum(np.diff(text, prepend=text[0]) > WINDOW)
+        first, last = np.searchsorted(part, part[first]), np.searchsorted(part, part[last], side="right") - 1
+    start = text[first]
+    above = [i for i in range(max(0, start - WINDOW + 1), start) if lines[i].heading]
+    return "\n".join(line.text for line in lines[min(above, default=start): text[last] + 1])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

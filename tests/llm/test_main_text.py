@@ -25,6 +25,15 @@ def test_one_very_long_paragraph_among_short_ones():
         assert main_text(f"<body>{links}{''.join(f'<p>{t}</p>' for t in texts)}{links}</body>") == "\n".join(texts)
 
 
+def test_links_around_the_text_of_a_marked_article():
+    links = "".join(f"<li><a href=/{i}>Another story {i}</a></li>" for i in range(8))
+    body = f"<h2><a href=/this>Title</a></h2><p>By A</p><p>Rome</p><p>May</p><p>{LONG}</p><ul>{links}</ul><p>{LONG}</p><p>End.</p>"
+    found = main_text(f"<main><h4>Sections</h4><ul>{links}</ul>{body}<ul>{links}</ul></main>").split("\n")
+    assert found[:5] == ["Title", "By A", "Rome", "May", LONG.strip()] and found[-2:] == [LONG.strip(), "End."] and len(found) == 15
+    assert main_text("<article><a href=/><h2>Title</h2><p>Text</p></a></article>") == "Title\nText"
+    assert main_text(f"<article><a name=top><p>{LONG}</p><p>End.</p></article>") == f"{LONG.strip()}\nEnd."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>a<p>b" * 20000), (5, "u", "<div <p>>&#xZZ;</")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as text")
