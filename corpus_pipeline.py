@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,14 @@ from callsight.sinks import store_and_read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be found: those without any letters."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents in which no language can be found: those without any letters.
+
+    Where no document has a known language to learn from, all with letters stay.
+    """
+    model = language.train(docs)
+    if not model.names:
+        model = language.LanguageModel(["any"], np.zeros((1, language.CELLS), np.float32))
+    found = language.identify(docs, model)
     return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"), "doc_id", "left_anti")
 
 
