@@ -16,4 +16,4 @@ def test_documents_without_any_known_language_stay(spark):
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "")
         assert sorted(r.doc_id for r in docs.collect()) == list(range(30)), name
-    assert corpus_pipeline.mix_sources(spark, docs, "").count() > 0
+    assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(30))
