@@ -27,6 +27,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from callsight.llm.tables import limit_batches, runs_of_equal
 from callsight.sinks import store_and_read
@@ -37,41 +38,54 @@ BLOCK_BYTES = 1024 * 1024
 BUCKET_BYTES = 16 * 1024 * 1024
 _BASE = 0x9E3779B97F4A7C15
 _PACKED = "block long, ids array<long>, ends array<long>, data binary"
+_KEPT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
 
-def pack_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _with_carried(schema: str, carried: DataType | None) -> StructType:
+    fields = StructType.fromDDL(schema)
+    return fields.add("carried", carried) if carried else fields
+
+
+def pack_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: list[str] | None = None) -> DataFrame:
     """Blocks of whole documents by ascending (doc_id, text): ids, where each text ends, and all texts compressed.
 
-    A block ends once it holds ``block_bytes``; a longer document is a block of its own.
+    A block ends once it holds ``block_bytes``; a longer document is a block of its own. The columns
+    in ``carry`` are packed along, as ``carried``.
     """
     limit_batches(docs.sparkSession)
+    docs = docs.select("doc_id", "text", *([F.struct(*carry).alias("carried")] if carry else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
         texts: list[bytes] = []
+        others: list[pa.Array] = []
         size = 0
 
         def packed() -> pa.RecordBatch:
             ends = np.cumsum([len(t) for t in texts])
             data = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
-                 pa.array([data], pa.binary())], ["block", "ids", "ends", "data"])
+            columns = [pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int64())),
+                       pa.array([data], pa.binary())]
+            if carry:
+                columns.append(pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.concat_arrays(others)))
+            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "ends", "data", "carried"][: len(columns)])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())):
                 ids.append(doc_id)
                 texts.append(text or b"")
+                if carry:
+                    others.append(batch.column(2).slice(i, 1))
                 size += len(texts[-1])
                 if size >= block_bytes:
                     yield packed()
-                    block, ids, texts, size = block + 1, [], [], 0
+                    block, ids, texts, others, size = block + 1, [], [], [], 0
         if ids:
             yield packed()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(run, _PACKED)
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(run, _with_carried(_PACKED, ArrayType(docs.schema["carried"].dataType) if carry else None))
 
 
 class Runs(NamedTuple):
@@ -214,19 +228,24 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
     """Each block's row, bytes, ends of texts and runs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names if name != "carried"}
+            if "carried" in batch.schema.names:
+                row["carried"] = batch.column("carried")[i].values
             data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.pop("data")), np.uint8)
             ends = np.array(row["ends"], np.int64)
             yield row, data, ends, find_runs(data, ends)
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, kept binary, n_bytes, n_removed, n_spans) of every row.
+def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: list[str] | None = None,
+                   whole_characters: bool = False) -> DataFrame:
+    """(doc_id, kept binary, n_bytes, n_removed, n_spans) of every row, and as ``carried`` its columns named in ``carry``.
 
     ``kept`` holds the bytes that stay, ``n_spans`` counts the runs of removed bytes. Null texts count as empty. Rows
-    that share a doc_id are in order of their texts, so that the first of equal rows stays.
+    that share a doc_id are in order of their texts, so that the first of equal rows stays. With
+    ``whole_characters`` a UTF-8 character goes if any byte of it does.
     """
-    blocks = store_and_read(pack_documents(docs, block_bytes), "text-blocks")
+    packed = store_and_read(pack_documents(docs, block_bytes, carry), "text-blocks")
+    blocks = packed.drop("carried")
     total = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0))).first()[0]
     bits = max(0, ceil(log2(max(1, total / BUCKET_BYTES))))
 
@@ -244,13 +263,15 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
             for start, end in _repeated(row, ends, runs):
                 np.add.at(gone, start, 1)
                 np.add.at(gone, end, -1)
-            yield _kept(row["ids"], data, ends, np.cumsum(gone[:-1]) > 0)
+            cut = np.cumsum(gone[:-1]) > 0
+            kept = _kept(row["ids"], data, ends, _whole_characters(data, ends, cut) if whole_characters else cut)
+            yield kept.append_column("carried", row["carried"]) if carry else kept
 
     marks = store_and_read(compare_blocks(blocks.mapInArrow(run_entries, _ENTRIES)), "passage-runs")
     unsure = blocks.join(marks.select("block", "open"), "block")
     strings = store_and_read(compare_blocks(unsure.mapInArrow(string_entries, _ENTRIES)), "passage-strings")
-    marked = blocks.join(marks, "block", "left").join(strings.select("block", F.col("seen").alias("seen_strings")), "block", "left")
-    return marked.mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    marked = packed.join(marks, "block", "left").join(strings.select("block", F.col("seen").alias("seen_strings")), "block", "left")
+    return marked.mapInArrow(remove, _with_carried(_KEPT, packed.schema["carried"].dataType.elementType if carry else None))
 
 
 def _open_strings(runs: Runs, marked: list[bytes] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -284,6 +305,14 @@ def _repeated(row: dict, ends: np.ndarray, runs: Runs) -> Iterator[tuple[np.ndar
     yield at, at + LENGTH
 
 
+def _whole_characters(data: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Marks all bytes of the characters that have a marked byte."""
+    first = (data & 0xC0) != 0x80
+    first[np.concatenate([[0], ends])[:-1][np.diff(ends, prepend=0) > 0]] = True
+    character = np.cumsum(first) - 1
+    return np.bincount(character, weights=gone)[character] > 0 if len(data) else gone
+
+
 def _kept(ids: list[int | None], data: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
     starts = np.concatenate([[0], ends[:-1]])
     begins = gone.copy()

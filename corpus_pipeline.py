@@ -39,12 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that stand in an earlier document; documents left with no words go.
 
-    A cut may split a character of several bytes; what is left of it is dropped.
+    A character of several bytes that a cut would split goes whole.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = passages.remove_repeats(docs).select("doc_id", text.alias("text")).where(F.col("text").rlike(r"\S"))
-    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return left.join(others, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = passages.remove_repeats(docs, carry=others, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    left = left.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    return left.select([F.col("carried")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
