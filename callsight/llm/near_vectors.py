@@ -61,7 +61,7 @@ def lattice_cells(units: DataFrame, tables: int, probes: int, scale: float, seed
                 x = batch.column(1).take(pa.array(rows)).values.to_numpy().reshape(len(rows), size)
                 draw = np.random.default_rng([seed, int(size)])
                 for table in range(tables):
-                    onto = draw.normal(size=(size, DIM)) * scale / np.sqrt(size)
+                    onto = draw.normal(size=(size, DIM)) * scale  # spreads unit vectors alike in any dimension
                     points = (2 * nearby_points(x @ onto, probes)).astype(np.int64)
                     place = points @ mix[:DIM] + np.array([table, size]) @ mix[DIM:]
                     yield pa.RecordBatch.from_arrays(
@@ -124,7 +124,7 @@ def _lowest_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = 0.95, tables: int = 8, probes: int = 4,
-                       scale: float = 9.0, seed: int = 7) -> DataFrame:
+                       scale: float = 1.125, seed: int = 7) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row.
 
     ``n_links`` counts the other vectors with a cosine of ``cosine`` or more in the same group,

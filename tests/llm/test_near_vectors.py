@@ -1,5 +1,6 @@
 import numpy as np
 
+from callsight.llm import near_vectors
 from callsight.llm.lattice import nearest_point, shortest_vectors
 from callsight.llm.near_vectors import near_vector_groups
 
@@ -40,3 +41,19 @@ def test_groups_against_all_pairs(spark):
         (0, i, True) for i in (3000, 3001, 3002, 3003, 3004, 3008)]
     assert [found[i][:2] for i in (3005, 3006, 3007)] == [(2, 3005)] * 3
     assert near_vector_groups(df.limit(0)).collect() == []
+
+
+def test_cells_in_any_dimension(spark, monkeypatch):
+    cells = []
+    lattice_cells = near_vectors.lattice_cells
+    monkeypatch.setattr(near_vectors, "lattice_cells", lambda *a: cells.append(lattice_cells(*a)) or cells[-1])
+    for size in (16, 768):
+        draw = np.random.default_rng(3)
+        x, y = draw.normal(size=(2, 300, size))
+        x /= np.linalg.norm(x, axis=1)[:, None]
+        y -= (x * y).sum(axis=1)[:, None] * x
+        y *= np.sqrt(1 - 0.951**2) / np.linalg.norm(y, axis=1)[:, None]
+        rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, 0.951 * x + y]))]
+        found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+        assert sum(r.n_links > 0 for r in found) >= 0.99 * len(rows)
+        assert cells[-1].groupBy("place").count().agg({"count": "max"}).first()[0] < 0.1 * len(rows)
