@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsight.llm import bpe, language, main_text, mixing, near_copies, near_vectors, passages, sharding, token_files
+from callsight.llm import (
+    bpe, language, main_text, mixing, near_copies, near_vectors, passages, sentence_pieces, sharding, token_files,
+)
 from callsight.llm.tables import corpus_table
 from callsight.sinks import shared_table_path
 
@@ -35,6 +37,14 @@ def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_corpus_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode all documents by sentence pieces; ids and decoded texts are reported as digests."""
+    coded = sentence_pieces.encode_pieces(corpus_table(spark, root, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     return main_text.extract_pages(corpus_table(spark, root, "pages")).withColumn("n_chars", F.length("text"))
