@@ -93,14 +93,14 @@ def contains_any_ignore_case(text: Column | str, phrases: Iterable[str]) -> Colu
 
 def ilike_prefix(text: Column | str, prefix: str) -> Column:
     """Case-insensitive prefix match where '%' and '_' in the prefix, and nothing else, act as wildcards."""
-    return col_of(text).ilike(_like_text(prefix) + "%")
+    return col_of(text).ilike(like_pattern(prefix) + "%")
 
 
 def ilike_contains(text: Column | str, word: str) -> Column:
     """Case-insensitive substring match where '%' and '_' in the word, and nothing else, act as wildcards."""
-    return col_of(text).ilike("%" + _like_text(word) + "%")
+    return col_of(text).ilike("%" + like_pattern(word) + "%")
 
 
-def _like_text(typed: str) -> str:
-    """Typed text for a LIKE pattern: a backslash stands for itself."""
+def like_pattern(typed: str) -> str:
+    """Typed text as a LIKE pattern: '%' and '_' are wildcards, a backslash stands for itself."""
     return typed.replace("\\", "\\\\")

@@ -2,7 +2,7 @@
 
 from callsight.operators.sql_common import COMPANY, cap_of, name_of, title_of, with_ctes
 
-_PREFIX = "(SELECT split_part(regexp_extract(company, '[^/]*$'), '_', 1) FROM params)"
+_PREFIX = f"split_part(regexp_extract({COMPANY}, '[^/]*$'), '_', 1)"
 
 _CANDIDATES = f"""cand AS (
     SELECT lower(label) AS label, uri, count(*) AS cnt
@@ -26,7 +26,7 @@ SECTOR_PEERS_SQL = with_ctes(
 ) + """SELECT DISTINCT p.uri AS peer_uri, p.vgi_sector_3 FROM company_profiles p JOIN s ON s.vgi_sector_3 = p.vgi_sector_3"""
 
 AVAILABLE_CALLS_SQL = with_ctes() + f"""SELECT d.docid, d.title, CAST(d.docdatetime AS DATE) AS date
-FROM docs d WHERE d.docid IN (SELECT docid FROM co WHERE uri = {COMPANY})"""
+FROM docs d WHERE d.docid IN (SELECT docid FROM company_documents co WHERE uri = {COMPANY})"""
 
 _LISTINGS = """x AS (SELECT uri, unnest(indices) AS index_member, tickers FROM company_profiles),
 y AS (SELECT uri, index_member, unnest(tickers) AS listing FROM x)"""

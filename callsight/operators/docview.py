@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callsight.operators import relations as R
-from callsight.operators.topics import sentence_span_matches
+from callsight.operators.spans import covering_spans
 from callsight.sources.catalog import Catalog
 
 # Finance words counted by the built-in lexicon classifier.
@@ -113,7 +113,7 @@ def document_view(cat: Catalog, docid: int, user_name: str, user_email: str) ->
     spans = cat.table("doc_topics").filter(F.col("docid") == docid).select(
         "docid", "name", "startsentenceid", "endsentenceid"
     )
-    with_topics = sentence_span_matches(sents, spans).withColumnRenamed("t_name", "topic")
+    with_topics = covering_spans(sents, spans).withColumnRenamed("t_name", "topic")
     rows = (
         with_topics.join(vader, "sentenceid")
         .join(salience, ["sectionid", "sentenceid"], "left")

@@ -2,7 +2,7 @@
 
 from callsight.operators.sql_common import COMPANY, with_ctes
 
-_COMPANY_CALLS = f"(SELECT DISTINCT docid FROM co WHERE uri = {COMPANY})"
+_COMPANY_CALLS = f"(SELECT DISTINCT docid FROM company_documents co WHERE uri = {COMPANY})"
 
 COMPANY_TOP_EVENTS_SQL = with_ctes(
     f"""per AS (
@@ -12,24 +12,11 @@ COMPANY_TOP_EVENTS_SQL = with_ctes(
 ) + """SELECT label, confidence, CAST(rank AS INTEGER) AS rank
 FROM (SELECT *, row_number() OVER (ORDER BY round(confidence, 9) DESC, label) AS rank FROM per) WHERE rank <= 30"""
 
-TOP_EVENT_CLASSES_BY_SECTION_SQL = with_ctes(
-    f"""j AS (
-    SELECT ie.class, ie.confidence, st.title AS t
-    FROM {_COMPANY_CALLS} p
-    JOIN docs d ON d.docid = p.docid
-    JOIN doc_scores ds ON ds.docid = d.docid
-    JOIN intrinsic_events ie ON ie.docid = d.docid
-    JOIN sections st ON st.docid = d.docid
-    WHERE st.title IN ('Q&A', 'Management Discussion'))""",
-    "per AS (SELECT t, class, avg(confidence) AS confidence FROM j GROUP BY t, class HAVING avg(confidence) IS NOT NULL)",
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY round(confidence, 9) DESC, class) AS rank FROM per)",
-) + "SELECT t AS section, class, class AS label, confidence, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20"
-
 SECTOR_EVENT_CLASS_SHARE_SQL = with_ctes(
     "sp AS (SELECT DISTINCT uri, vgi_sector_3 AS sector FROM company_profiles WHERE vgi_sector_3 IS NOT NULL)",
     """r AS (
     SELECT sp.sector, e.class, e.confidence
-    FROM co p JOIN sp ON sp.uri = p.uri JOIN intrinsic_events e ON e.docid = p.docid)""",
+    FROM company_documents p JOIN sp ON sp.uri = p.uri JOIN intrinsic_events e ON e.docid = p.docid)""",
 ) + """SELECT sector, class, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY sector) AS share,
     avg(confidence) AS confidence
 FROM r GROUP BY sector, class"""
@@ -38,6 +25,6 @@ COMPANY_EVENT_TIMELINE_SQL = with_ctes(
     "dd AS (SELECT DISTINCT docid, docdatetime FROM docs WHERE docdatetime IS NOT NULL)",
 ) + """SELECT p.uri, strftime(dd.docdatetime, '%Y-%m') AS month, e.class, count(*) AS n_events,
     count(DISTINCT p.docid) AS n_calls, avg(e.confidence) AS confidence
-FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+FROM (SELECT DISTINCT docid, uri FROM company_documents co WHERE uri IS NOT NULL) p
 JOIN dd ON dd.docid = p.docid JOIN intrinsic_events e ON e.docid = p.docid
 GROUP BY 1, 2, 3"""

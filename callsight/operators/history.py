@@ -56,6 +56,9 @@ def event_sentiment_study(cat: Catalog) -> DataFrame:
         company_calls(cat).where("sentiment is not null")
         .select("docid", (F.col("sentiment") - F.lag("sentiment").over(order)).alias("change")).where("change is not null")
     )
+    # Distances from the overall mean keep sums of squares small.
+    mean = F.coalesce(moves.agg(F.avg("change")).scalar(), F.lit(0.0))
+    moves = moves.withColumn("change", F.col("change") - mean)
     sums = [F.count("change").alias("n"), F.coalesce(F.sum("change"), F.lit(0.0)).alias("s"),
             F.coalesce(F.sum(F.col("change") * F.col("change")), F.lit(0.0)).alias("q")]
     events = cat.table("intrinsic_events").select("docid", "class").distinct()
@@ -64,12 +67,14 @@ def event_sentiment_study(cat: Catalog) -> DataFrame:
         "b", F.struct(*((F.col(f"all.{c}") - F.col(f"a.{c}")).alias(c) for c in "nsq")))
 
     def error(side: str) -> Column:
-        """Variance of the mean; sums of squares may round to just below zero."""
+        """Variance of the mean; a sum of squares too small to tell from rounding counts as 0."""
         n, s, q = (F.col(f"{side}.{c}") for c in "nsq")
-        return F.when(n > 1, F.greatest((q - s * s / n) / (n - 1), F.lit(0.0)) / n)
+        squares = q - s * s / n
+        return F.when(n > 1, F.when(squares > 1e-12 * F.col("all.q"), squares).otherwise(0.0) / (n - 1) / n)
 
     with_event, without = F.try_divide("a.s", "a.n"), F.try_divide("b.s", "b.n")
     return found.select(
         "class", F.col("a.n").alias("n_with"), F.col("b.n").alias("n_without"),
-        with_event.alias("change_with"), without.alias("change_without"), (with_event - without).alias("difference"),
+        (with_event + mean).alias("change_with"), (without + mean).alias("change_without"),
+        (with_event - without).alias("difference"),
         F.try_divide(with_event - without, F.sqrt(error("a") + error("b"))).alias("t"))

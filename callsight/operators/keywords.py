@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsight.functions.dates import date_literal, effective_date, month_label, quarter_label, ts_literal
-from callsight.functions.text import contains_any_ignore_case, ilike_contains
+from callsight.functions.text import contains_any_ignore_case, ilike_contains, like_pattern
 from callsight.operators import relations as R
 from callsight.sources.catalog import Catalog
 
@@ -39,7 +39,7 @@ def entity_label_mentions_by_day(cat: Catalog, pattern: str, as_of: AsOf, cutoff
     case-sensitive) joined to their calls, from the cutoff date to before as_of's date.
     The date is the call date, or the collection date when the call time is missing."""
     per_call = (
-        cat.table("doc_entities").filter(F.col("label").like(pattern))
+        cat.table("doc_entities").filter(F.col("label").like(like_pattern(pattern)))
         .groupBy("docid").agg(F.count(F.lit(1)).alias("k"))
     )
     docs = cat.table("docs").select("docid", effective_date().alias("date"))

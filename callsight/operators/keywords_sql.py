@@ -44,6 +44,6 @@ COMPANY_GUIDANCE_MENTIONS_SQL = with_ctes(
 ) + """SELECT p.uri, CAST(year(dd.docdatetime) AS VARCHAR) || 'Q' || CAST(quarter(dd.docdatetime) AS VARCHAR) AS quarter,
     sum(pc.n_sentences) AS n_sentences, sum(pc.n_guidance) AS n_guidance,
     sum(pc.n_guidance) / sum(pc.n_sentences) AS guidance_share
-FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+FROM (SELECT DISTINCT docid, uri FROM company_documents co WHERE uri IS NOT NULL) p
 JOIN dd ON dd.docid = p.docid JOIN pc ON pc.docid = p.docid
 GROUP BY 1, 2"""

@@ -146,23 +146,28 @@ def section_title_multiplicity(cat: Catalog, title: str, calls: DataFrame | None
     )
 
 
-def weighted_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per (docid, keys): row count, sum and non-null count of ``value``.
+def score_sum(score: Column) -> Column:
+    """The sum of a score as (exact, rest), to be read by ``weighted_mean``.
 
-    Scores are summed as decimals with SCORE_SCALE places, so that a sum does not depend on
-    the order of its rows and equal means come out equal.
+    Scores with up to SCORE_SCALE decimal places are summed as decimals, so that a sum does not depend on
+    the order of its rows and equal means come out equal; all others are summed as doubles.
     """
-    score = F.col(value).try_cast(f"decimal(17, {SCORE_SCALE})")
-    return df.groupBy("docid", *keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(score).alias("s"),
-        F.count(score).alias("c"),
-    )
+    exact = score.try_cast(f"decimal(17, {SCORE_SCALE})")
+    fits = F.coalesce(exact.cast("double") == score, F.lit(False))
+    return F.struct(F.sum(F.when(fits, exact)).alias("exact"), F.sum(F.when(~fits, score)).alias("rest"))
+
+
+def weighted_stats(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per (docid, keys): row count, sum and count of ``value``; null and NaN do not count."""
+    score = F.when(~F.isnan(value), F.col(value))
+    return df.groupBy("docid", *keys).agg(F.count(F.lit(1)).alias("n"), score_sum(score).alias("s"), F.count(score).alias("c"))
 
 
-def weighted(weight: Column | str, total: Column | str) -> Column:
-    """A decimal sum times a row count, at full scale."""
-    return F.col(weight).cast("decimal(10, 0)") * F.col(total)
+def weighted(weight: str, total: str) -> Column:
+    """A sum of scores times a row count."""
+    return F.struct(
+        (F.col(weight).cast("decimal(10, 0)") * F.col(f"{total}.exact")).alias("exact"),
+        (F.col(weight) * F.col(f"{total}.rest")).alias("rest"))
 
 
 def weighted_mean(weight: str | None = None, s: str = "s", c: str = "c") -> Column:
@@ -170,9 +175,11 @@ def weighted_mean(weight: str | None = None, s: str = "s", c: str = "c") -> Colu
 
     The quotient is taken in decimals, so means that are equal as fractions are equal.
     """
-    total = F.sum(F.col(s) if weight is None else weighted(weight, s))
+    total = F.col(s) if weight is None else weighted(weight, s)
     count = F.sum(F.when(F.col(c) > 0, F.col(c) if weight is None else F.col(weight) * F.col(c)))
-    return F.try_divide(total.cast(f"decimal(32, {SCORE_SCALE})"), count.cast("decimal(12, 0)")).cast("double")
+    exact = F.try_divide(F.sum(total["exact"]).cast(f"decimal(32, {SCORE_SCALE})"), count.cast("decimal(12, 0)")).cast("double")
+    rest = F.sum(total["rest"])
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest / count)
 
 
 def vader_by_section(cat: Catalog, calls: DataFrame | None = None) -> DataFrame:

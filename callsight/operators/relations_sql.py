@@ -1,13 +1,11 @@
 """Reference SQL for the shared relations (see sql_common)."""
 
-from callsight.operators.sql_common import CALL_ROWS, CO, SECTION_MEANS, with_ctes
+from callsight.operators.sql_common import CALL_ROWS, SECTION_MEANS, with_ctes
 
-COMPANY_DOCUMENTS_SQL = f"WITH {CO}\nSELECT docid, uri FROM co"
-
-SECTION_SENTIMENT_SQL = f"""WITH {CO}, {SECTION_MEANS}
+SECTION_SENTIMENT_SQL = f"""WITH {SECTION_MEANS}
 SELECT DISTINCT s.docid, s.sectionid, sm.vader
 FROM sections s
-JOIN (SELECT DISTINCT docid FROM co) c ON c.docid = s.docid
+JOIN (SELECT DISTINCT docid FROM company_documents co) c ON c.docid = s.docid
 LEFT JOIN sm ON sm.docid = s.docid AND sm.sectionid = s.sectionid"""
 
 CALL_CATEGORY_SENTIMENT_SQL = with_ctes(CALL_ROWS) + "SELECT docid, uri, category, title, date, vader FROM callrows"

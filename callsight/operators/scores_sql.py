@@ -30,7 +30,7 @@ LEFT JOIN sentences se ON se.docid = c.docid AND se.sectionid = c.sectionid
 GROUP BY c.docid, c.category"""
 
 CALL_ANNOTATION_COVERAGE_SQL = with_ctes() + f"""SELECT d.docid,
-    (SELECT count(DISTINCT uri) FROM co WHERE co.docid = d.docid AND co.uri IS NOT NULL) AS n_reps,
+    (SELECT count(DISTINCT uri) FROM company_documents co WHERE co.docid = d.docid AND co.uri IS NOT NULL) AS n_reps,
     (SELECT count(DISTINCT sectionid) FROM sections s WHERE s.docid = d.docid) AS n_sections,
     (SELECT count(DISTINCT sentenceid) FROM sentences s WHERE s.docid = d.docid) AS n_sentences,
     (SELECT count(DISTINCT sentenceid) FROM sentence_scores s WHERE s.docid = d.docid AND s.modelname = 'vader'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.operators.relations import category_expr, docs_by_call, representative_pairs
-from callsight.operators.topics import sentence_span_matches
+from callsight.operators.spans import covering_spans
 from callsight.sources.catalog import Catalog
 
 
@@ -59,7 +59,7 @@ def paragraphs(cat: Catalog) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("sentenceid", "text")))["text"], " ").alias("text"))
     spans = cat.table("doc_topics").select("docid", "name", "startsentenceid", "endsentenceid").distinct()
     topics = (
-        sentence_span_matches(sentences.select(*key, "sentenceid"), spans).where("t_name is not null")
+        covering_spans(sentences.select(*key, "sentenceid"), spans, "inner")
         .groupBy(*key).agg(F.sort_array(F.collect_set("t_name")).alias("topics"))
     )
     companies = representative_pairs(cat).groupBy("docid").agg(F.sort_array(F.collect_set("uri")).alias("companies"))

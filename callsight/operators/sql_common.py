@@ -2,26 +2,15 @@
 tables, what each analytic returns with its default parameters.
 
 The reference SQL is written literally from each definition (product joins included),
-independently of the DataFrame code, and the test suite compares the two.
+independently of the DataFrame code, and the test suite compares the two. The stored table
+company_documents (docid, uri) counts as one of the tables.
 """
 
 from __future__ import annotations
 
-# The call -> company relation: distinct (docid, uri) of the corporate representative.
-CO = """co AS (
-    WITH representative AS (
-        SELECT docid, objectentityid AS entityid FROM relationships
-        WHERE predicatelabel = 'isCorporateRepresentative' AND model = 'LINKER_V2'
-    )
-    SELECT docid, uri FROM representative NATURAL LEFT JOIN (SELECT docid, entityid, uri FROM doc_entities)
-    GROUP BY ALL
-)"""
-
 # Default parameters, by the same rules as callsight.plans.defaults.
 PARAMS = """params AS (
     SELECT
-        (SELECT uri FROM (SELECT uri, count(DISTINCT docid) AS n FROM co WHERE uri IS NOT NULL GROUP BY uri)
-         ORDER BY n DESC, uri LIMIT 1) AS company,
         (SELECT vgi_sector_3 FROM (SELECT vgi_sector_3, count(DISTINCT uri) AS n FROM company_profiles
                                    WHERE vgi_sector_3 IS NOT NULL GROUP BY vgi_sector_3)
          ORDER BY n DESC, vgi_sector_3 LIMIT 1) AS sector,
@@ -31,13 +20,14 @@ PARAMS = """params AS (
 )"""
 
 AS_OF = "(SELECT as_of FROM params)"
-COMPANY = "(SELECT company FROM params)"
+COMPANY = """(SELECT uri FROM company_documents WHERE uri IS NOT NULL
+    GROUP BY uri ORDER BY count(DISTINCT docid) DESC, uri LIMIT 1)"""
 SECTOR = "(SELECT sector FROM params)"
 TOPIC = "(SELECT topic FROM params)"
 
 
 def with_ctes(*ctes: str) -> str:
-    return "WITH " + ",\n".join((CO, PARAMS) + ctes) + "\n"
+    return "WITH " + ",\n".join((PARAMS, *ctes)) + "\n"
 
 
 def num(expr: str) -> str:
@@ -105,7 +95,7 @@ srows AS (
 ddocs AS (SELECT DISTINCT docid, title, docdatetime FROM docs),
 callrows AS (
     SELECT p.docid, p.uri, r.category, d.title, CAST(d.docdatetime AS DATE) AS date, avg(r.vader) AS vader
-    FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+    FROM (SELECT DISTINCT docid, uri FROM company_documents co WHERE uri IS NOT NULL) p
     JOIN ddocs d ON d.docid = p.docid
     JOIN srows r ON r.docid = p.docid
     GROUP BY p.docid, p.uri, r.category, d.title, d.docdatetime

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from callsight.functions.dates import days_before, month_label, quarter_label, quarter_start, since_midnight
 from callsight.functions.text import company_name
 from callsight.operators import relations as R
+from callsight.operators.spans import covering_spans
 from callsight.sources.catalog import Catalog
 
 AsOf = str | _dt.datetime
 
-RANGE_BUCKET = 64
-
 
 def _direction(diff: str = "diff"):
     return F.when(F.col(diff) > 0, "positive").when(F.col(diff) < 0, "negative")
@@ -338,77 +337,34 @@ def approx_topic_company_reach(cat: Catalog) -> DataFrame:
 # ---------------------------------------------------------------- span containment
 
 
-def _bucketed_spans(spans: DataFrame, bucket: int) -> DataFrame:
-    """Each span (start <= end) repeated once per sentence-id bucket it touches."""
-    b = F.lit(bucket)
-    return (
-        spans.filter(F.col("startsentenceid") <= F.col("endsentenceid"))
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.floor(F.col("startsentenceid") / b), F.floor(F.col("endsentenceid") / b))),
-        )
-    )
-
-
-def sentence_span_matches(sentences: DataFrame, spans: DataFrame, same_call: bool = True,
-                          bucket: int = RANGE_BUCKET) -> DataFrame:
-    """Left range join: every sentence row with each span whose [start, end] holds its id.
-
-    Spans are first clipped to the largest sentence id of their call (ids beyond it hold
-    no sentence), then expanded to fixed-width id buckets; the join runs on
-    (docid, bucket) with the containment test as a residual condition. The work stays
-    linear in sentences plus span coverage, and a very long call is spread across
-    buckets instead of landing in one task. Span columns other than docid and the
-    bounds come back prefixed ``t_`` (null for a sentence no span covers).
-    """
-    keys = ["docid"] if same_call else []
-    if same_call:
-        last_id = sentences.groupBy("docid").agg(F.max("sentenceid").alias("last_id"))
-        spans = spans.join(last_id, "docid").withColumn(
-            "endsentenceid", F.least("endsentenceid", "last_id")
-        ).drop("last_id")
-    payload = [c for c in spans.columns if c not in (*keys, "startsentenceid", "endsentenceid")]
-    expanded = _bucketed_spans(
-        spans.select(*keys, "startsentenceid", "endsentenceid", *[F.col(c).alias(f"t_{c}") for c in payload]), bucket
-    )
-    left = sentences.withColumn("bucket", F.floor(F.col("sentenceid") / F.lit(bucket)))
-    cond = [left["bucket"] == expanded["bucket"]] + [left[k] == expanded[k] for k in keys] + [
-        left["sentenceid"] >= expanded["startsentenceid"],
-        left["sentenceid"] <= expanded["endsentenceid"],
-    ]
-    joined = left.join(expanded, cond, "left")
-    return joined.select(*[left[c] for c in sentences.columns], *[expanded[f"t_{c}"] for c in payload])
-
-
 def sentence_topic_spans(cat: Catalog) -> DataFrame:
     """Every sentence of every call with each topic whose span covers it (topic null
     when none), and the best non-null score among the covering rows of that topic."""
     sentences = cat.table("sentences").select("docid", "sectionid", "sentenceid").distinct()
     spans = cat.table("doc_topics").select("docid", "name", "score", "startsentenceid", "endsentenceid")
-    matched = sentence_span_matches(sentences, spans)
+    matched = covering_spans(sentences, spans)
     return (
         matched.groupBy("docid", "sectionid", "sentenceid", F.col("t_name").alias("topic"))
         .agg(F.max("t_score").alias("topic_score"))
     )
 
 
-def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE_BUCKET,
-                                     same_call: bool = False) -> DataFrame:
+def topic_section_score_side_by_side(cat: Catalog, uri: str, same_call: bool = False) -> DataFrame:
     """Per topic: mean topic score over the company's sentences in Q or A sections and
     in sections typed 'MD', where a sentence meets every span of any call whose
     sentence-id range contains its id (``same_call=True``: only spans of its own call).
 
-    The span side has no call key, so spans are aggregated per (sentence id, name)
-    through id buckets and joined to per-id sentence counts: the work is linear in span
-    coverage instead of sentences x spans.
+    The span side has no call key, so equal spans and equal sentence ids are counted first:
+    the work is linear in span coverage instead of sentences x spans.
     """
     if same_call:
-        return _side_by_side_same_call(cat, uri, bucket)
+        return _side_by_side_same_call(cat, uri)
     calls = R.calls_of(cat, uri)
     secs = R.semi(cat.table("sections"), calls).select(
         "docid", F.col("startoffsetmillis").alias("startoffset"), "type"
     )
     sents = R.semi(cat.table("sentences"), calls).select("docid", "startoffset", "sentenceid")
+    any_call = F.lit(0).alias("docid")
     per_id = (
         secs.join(sents, ["docid", "startoffset"])
         .groupBy("sentenceid")
@@ -417,24 +373,15 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
             F.sum(F.when(F.col("type").isin("Q", "A"), 1).otherwise(0)).alias("n_qa"),
             F.sum(F.when(F.col("type") == "MD", 1).otherwise(0)).alias("n_md"),
         )
+        .select(any_call, "*")
     )
-    b = F.lit(bucket)
-    ends = per_id.agg(F.min("sentenceid").alias("first_id"), F.max("sentenceid").alias("last_id"))
-    # Spans of every call share the same small sentence ids, so identical (name, start,
-    # end) spans are collapsed to one row with their score sum and counts first.
     span_stats = (
         cat.table("doc_topics")
         .groupBy("name", "startsentenceid", "endsentenceid")
         .agg(F.count(F.lit(1)).alias("k"), F.sum("score").alias("s"), F.count("score").alias("c"))
+        .select(any_call, "*")
     )
-    # one row of bounds: a span reaches no further than the company's sentences
-    clipped = span_stats.join(F.broadcast(ends)).withColumns({
-        "startsentenceid": F.greatest("startsentenceid", "first_id"), "endsentenceid": F.least("endsentenceid", "last_id")})
-    spans = _bucketed_spans(clipped, bucket)
-    ids = per_id.withColumn("bucket", F.floor(F.col("sentenceid") / b))
-    hits = ids.join(spans, "bucket").filter(
-        (F.col("sentenceid") >= F.col("startsentenceid")) & (F.col("sentenceid") <= F.col("endsentenceid"))
-    )
+    hits = covering_spans(per_id, span_stats, "inner").withColumnsRenamed({f"t_{c}": c for c in ("name", "k", "s", "c")})
     per_name = hits.groupBy("name").agg(
         F.sum(F.col("n_all") * F.col("k")).alias("n_all"),
         F.try_divide(F.sum(F.col("n_qa") * F.col("s")), F.sum(F.when(F.col("c") > 0, F.col("n_qa") * F.col("c")))).alias("qa_score"),
@@ -445,9 +392,8 @@ def topic_section_score_side_by_side(cat: Catalog, uri: str, bucket: int = RANGE
     )
 
 
-def _side_by_side_same_call(cat: Catalog, uri: str, bucket: int) -> DataFrame:
-    """The side-by-side means with spans matched only within the sentence's own call
-    (bucketed range join on (docid, id bucket))."""
+def _side_by_side_same_call(cat: Catalog, uri: str) -> DataFrame:
+    """The side-by-side means with spans matched only within the sentence's own call."""
     calls = R.calls_of(cat, uri)
     secs = R.semi(cat.table("sections"), calls).select(
         "docid", F.col("startoffsetmillis").alias("startoffset"), "type"
@@ -455,7 +401,7 @@ def _side_by_side_same_call(cat: Catalog, uri: str, bucket: int) -> DataFrame:
     sents = R.semi(cat.table("sentences"), calls).select("docid", "startoffset", "sentenceid")
     rows = secs.join(sents, ["docid", "startoffset"]).select("docid", "sentenceid", "type")
     spans = R.semi(cat.table("doc_topics"), calls).select("docid", "name", "score", "startsentenceid", "endsentenceid")
-    matched = sentence_span_matches(rows, spans, same_call=True, bucket=bucket).filter(F.col("t_name").isNotNull())
+    matched = covering_spans(rows, spans, "inner")
     return matched.groupBy(F.col("t_name").alias("topic_name")).agg(
         F.avg(F.when(F.col("type").isin("Q", "A"), F.col("t_score"))).alias("qa_score"),
         F.avg(F.when(F.col("type") == "MD", F.col("t_score"))).alias("md_score"),
@@ -473,7 +419,7 @@ def topic_sentence_sentiment(cat: Catalog, topic: str) -> DataFrame:
     scores = (
         cat.table("sentence_scores").filter(F.col("scoretype") == R.VADER_SCORETYPE)
         .select(F.col("sentenceid").alias("startsentenceid"), parse_number("score").alias("v"))
-        .groupBy("startsentenceid").agg(F.sum("v").alias("s"), F.count("v").alias("c"))
+        .groupBy("startsentenceid").agg(R.score_sum(F.col("v")).alias("s"), F.count("v").alias("c"))
     )
     return (
         weights.join(scores, "startsentenceid")

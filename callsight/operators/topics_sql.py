@@ -4,56 +4,7 @@ from callsight.operators.sql_common import (
     AS_OF, COMPANY, SECTOR, TOPIC, midnight_ge, name_of, num, quarter_of, with_ctes,
 )
 
-_DIRECTION = "CASE WHEN {d} > 0 THEN 'positive' WHEN {d} < 0 THEN 'negative' END"
-# Equal mean scores may differ in the last bits; differences within 1e-9 count as zero.
-_SCORE_DIRECTION = "CASE WHEN {d} > 1e-9 THEN 'positive' WHEN {d} < -1e-9 THEN 'negative' END"
-
-# Product rows docs x doc_scores x doc_topics x sections(title) of represented calls.
-_SECTION_JOIN = """
-    SELECT {cols}, st.title AS t
-    FROM {pairs} p
-    JOIN docs d ON d.docid = p.docid
-    JOIN doc_scores ds ON ds.docid = d.docid
-    JOIN doc_topics dt ON dt.docid = d.docid
-    JOIN sections st ON st.docid = d.docid
-    WHERE st.title IN ('Q&A', 'Management Discussion')"""
-
-_COMPANY_CALLS = f"(SELECT DISTINCT docid FROM co WHERE uri = {COMPANY})"
-
-TOPIC_FREQUENCY_DIFFERENCE_SQL = with_ctes(
-    "j AS (" + _SECTION_JOIN.format(cols="CAST(d.docdatetime AS DATE) AS date, dt.name", pairs=_COMPANY_CALLS) + ")",
-    "daily AS (SELECT t, date, name, count(*) AS freq FROM j GROUP BY t, date, name)",
-    "per AS (SELECT t, name, avg(freq) AS f FROM daily GROUP BY t, name)",
-) + f"""SELECT q.name, q.f AS qa_freq, m.f AS md_freq, q.f - m.f AS diff, {_DIRECTION.format(d='q.f - m.f')} AS direction
-FROM per q JOIN per m ON q.name = m.name AND q.t = 'Q&A' AND m.t = 'Management Discussion'"""
-
-TOPIC_SCORE_DIFFERENCE_SQL = with_ctes(
-    "j AS (" + _SECTION_JOIN.format(cols="dt.name, dt.score", pairs=_COMPANY_CALLS) + ")",
-    "per AS (SELECT t, name, avg(score) AS s FROM j GROUP BY t, name)",
-) + f"""SELECT q.name, q.s AS qa_score, m.s AS md_score, q.s - m.s AS diff, {_SCORE_DIRECTION.format(d='q.s - m.s')} AS direction
-FROM per q JOIN per m ON q.name = m.name AND q.t = 'Q&A' AND m.t = 'Management Discussion'
-WHERE q.s IS NOT NULL AND m.s IS NOT NULL"""
-
-ALL_COMPANY_TOPIC_DIFFERENCES_SQL = with_ctes(
-    "j AS (" + _SECTION_JOIN.format(
-        cols="p.uri, CAST(d.docdatetime AS DATE) AS date, dt.name",
-        pairs="(SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL)") + ")",
-    "daily AS (SELECT uri, t, date, name, count(*) AS freq FROM j GROUP BY uri, t, date, name)",
-    "per AS (SELECT uri, t, name, avg(freq) AS f FROM daily GROUP BY uri, t, name)",
-) + f"""SELECT q.uri, q.name, q.f AS qa_freq, m.f AS md_freq, q.f - m.f AS diff, {_DIRECTION.format(d='q.f - m.f')} AS direction
-FROM per q JOIN per m ON q.uri = m.uri AND q.name = m.name AND q.t = 'Q&A' AND m.t = 'Management Discussion'"""
-
-TOP_TOPICS_BY_SECTION_FREQUENCY_SQL = with_ctes(
-    "j AS (" + _SECTION_JOIN.format(cols="dt.name", pairs=_COMPANY_CALLS) + ")",
-    "per AS (SELECT t, name, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY t) AS rel_freq FROM j GROUP BY t, name)",
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY n DESC, name) AS rank FROM per)",
-) + "SELECT t AS section, name, n, rel_freq, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20"
-
-TOP_TOPICS_BY_SECTION_SCORE_SQL = with_ctes(
-    "j AS (" + _SECTION_JOIN.format(cols="dt.name, dt.score", pairs=_COMPANY_CALLS) + ")",
-    "per AS (SELECT t, name, avg(score) AS score FROM j GROUP BY t, name HAVING avg(score) IS NOT NULL)",
-    "ranked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY round(score, 9) DESC, name) AS rank FROM per)",
-) + "SELECT t AS section, name, name AS label, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20"
+_COMPANY_CALLS = f"(SELECT DISTINCT docid FROM company_documents co WHERE uri = {COMPANY})"
 
 TOPIC_IMPORTANCE_OVER_TIME_SQL = with_ctes() + f"""SELECT d.title, CAST(d.docdatetime AS DATE) AS date, dt.name, avg(dt.score) AS score
 FROM {_COMPANY_CALLS} c
@@ -63,7 +14,7 @@ WHERE d.docdatetime >= {AS_OF} - INTERVAL 1600 DAY
 GROUP BY d.title, CAST(d.docdatetime AS DATE), dt.name"""
 
 _SECTOR_PAIRS = f"""sp AS (
-    SELECT DISTINCT docid, uri FROM co
+    SELECT DISTINCT docid, uri FROM company_documents co
     WHERE uri IN (SELECT uri FROM company_profiles WHERE vgi_sector_3 = {SECTOR})
 )"""
 
@@ -84,7 +35,7 @@ ALL_SECTOR_TRENDING_TOPICS_SQL = with_ctes(
     """sec AS (SELECT DISTINCT uri, vgi_sector_3 AS sector FROM company_profiles WHERE vgi_sector_3 IS NOT NULL)""",
     f"""r AS (
     SELECT s.sector, CAST(d.docdatetime AS DATE) AS date, dt.name
-    FROM (SELECT DISTINCT docid, uri FROM co WHERE uri IS NOT NULL) p
+    FROM (SELECT DISTINCT docid, uri FROM company_documents co WHERE uri IS NOT NULL) p
     JOIN sec s ON s.uri = p.uri
     JOIN docs d ON d.docid = p.docid JOIN doc_topics dt ON dt.docid = d.docid
     WHERE {midnight_ge('d.docdatetime', 360)})""",
@@ -149,7 +100,7 @@ TOPIC_SENTENCE_SENTIMENT_SQL = with_ctes(
 
 
 SECTOR_TOPIC_SHARE_SHIFT_SQL = with_ctes(
-    """cs AS (SELECT DISTINCT co.docid, p.vgi_sector_3 AS sector FROM co
+    """cs AS (SELECT DISTINCT co.docid, p.vgi_sector_3 AS sector FROM company_documents co
     JOIN company_profiles p ON p.uri = co.uri WHERE p.vgi_sector_3 IS NOT NULL)""",
     "dd AS (SELECT DISTINCT docid, CAST(date_trunc('quarter', CAST(docdatetime AS DATE)) AS DATE) AS q FROM docs WHERE docdatetime IS NOT NULL)",
     """counts AS (SELECT cs.sector, dd.q, t.name, count(*) AS n

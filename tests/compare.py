@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import lru_cache
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from callsight.sources.schemas import SCHEMAS
 
@@ -18,9 +21,24 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.register("company_documents", company_documents(root))
     return con
 
 
+@lru_cache
+def company_documents(root: str) -> pa.Table:
+    """The stored relation (docid, uri), row by row: the uris under which each call's representatives are listed."""
+    listed = defaultdict(set)
+    for row in pq.read_table(os.path.join(root, "doc_entities.parquet")).to_pylist():
+        listed[row["docid"], row["entityid"]].add(row["uri"])
+    found = set()
+    for row in pq.read_table(os.path.join(root, "relationships.parquet")).to_pylist():
+        if (row["model"], row["predicatelabel"]) == ("LINKER_V2", "isCorporateRepresentative"):
+            found |= {(row["docid"], uri) for uri in listed.get((row["docid"], row["objectentityid"]), {None})}
+    docids, uris = zip(*found) if found else ((), ())
+    return pa.table({"docid": pa.array(docids, pa.int64()), "uri": pa.array(uris, pa.string())})
+
+
 def _norm(v):
     if v is None:
         return None

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from callsight.functions.text import ilike_contains, parse_number
-from callsight.operators import docview, keywords, scores, sentiment, topics
+from callsight.operators import docview, events, history, keywords, scores, sentiment, topics
 from callsight.sources.catalog import Catalog
 from callsight.sources.schemas import SCHEMAS
 
@@ -104,3 +104,32 @@ def test_span_with_a_distant_end(spark):
         spark, relationships=[(1, 10, "LINKER_V2", "isCorporateRepresentative")], doc_entities=[(1, 10, "Acme", URI)],
         sections=[(1, 1, "Q&A", "Q", 0)], sentences=[(1, 1, 3, "Debt.", 0)], doc_topics=[(2, "debt", 0.5, -(1 << 45), 1 << 45)])
     assert [tuple(r) for r in topics.topic_section_score_side_by_side(cat, URI).collect()] == [("debt", 0.5, None)]
+
+
+def company_catalog(spark, calls, **tables):
+    """One company with the given calls."""
+    return catalog(spark, docs=calls, relationships=[(c[0], 10, "LINKER_V2", "isCorporateRepresentative") for c in calls],
+                   doc_entities=[(c[0], 10, "Acme", URI) for c in calls], **tables)
+
+
+def test_scores_of_any_size_keep_their_value_and_rank(spark):
+    scores_of = {"huge": 250000.0, "also huge": 250000.0, "mixed": 1e9, "plain": 0.5, "tiny": 4e-13, "none": None}
+    cat = company_catalog(spark, [call(1, "2024-05-01")], intrinsic_events=[(1, k, "c", v) for k, v in scores_of.items()] + [(1, "mixed", "c", 0.5)])
+    assert [tuple(r) for r in events.company_top_events(cat, URI).collect()] == [
+        ("mixed", 500000000.25, 1), ("also huge", 250000.0, 2), ("huge", 250000.0, 3), ("plain", 0.5, 4), ("tiny", 4e-13, 5)]
+
+
+def test_no_t_value_without_variance(spark):
+    calls = [call(i, f"2024-01-{i:02d}", s) for i, s in enumerate([0.1, 0.3, 0.4, 0.6, 0.7, 0.9, 1.0], 1)]
+    rows = [(i, "x", "event", 0.5) for i in (2, 4, 6)] + [(1, "x", "first call only", 0.5)]
+    found = {r["class"]: r for r in history.event_sentiment_study(company_catalog(spark, calls, intrinsic_events=rows)).collect()}
+    row = found["event"]
+    assert (row.n_with, row.n_without, row.t) == (3, 3, None) and row.difference == pytest.approx(0.1)
+    assert row.change_with == pytest.approx(0.2) and row.change_without == pytest.approx(0.1)
+    assert (found["first call only"].n_with, found["first call only"].change_with) == (0, None)
+
+
+def test_backslash_in_a_label_pattern_stands_for_itself(spark):
+    cat = company_catalog(spark, [call(1, "2024-05-01")]).with_table(
+        "doc_entities", spark.createDataFrame([(1, 10, t, URI) for t in (r"A\B Inc", "AB Inc", "a\\b")], SCHEMAS["doc_entities"]))
+    assert [r.mentions for r in keywords.entity_label_mentions_by_day(cat, r"A\B%", "2025-01-01").collect()] == [1]
