@@ -45,13 +45,19 @@ def predict_labels(rows: DataFrame, path: str) -> DataFrame:
     return found.select(*rows.columns, "predicted")
 
 
-def train_and_test(cat: Catalog, path: str) -> DataFrame:
-    """Train on four fifths of the phrases, save the model to ``path`` and label the rest with it.
-
-    Held out are ids divisible by 5. A phrase that repeats a held-out text is not learned from.
-    """
+def _split_phrases(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+    """(learned, held out): ids divisible by 5 are held out, and phrases that repeat their text are not learned from."""
     phrases = labelled_phrases(cat).withColumn("plain", F.lower(F.trim("text")))
     held_out = phrases.where(F.col("phrase_id") % 5 == 0)
     learned = phrases.where(F.col("phrase_id") % 5 != 0).join(held_out.select("plain"), "plain", "left_anti")
-    train_classifier(learned).save(path)
-    return predict_labels(held_out, path).select("phrase_id", "label", "predicted")
+    return learned, held_out
+
+
+def train_and_save(cat: Catalog, path: str) -> None:
+    """Train on four fifths of the phrases and save the model to ``path``."""
+    train_classifier(_split_phrases(cat)[0]).save(path)
+
+
+def held_out_labels(cat: Catalog, path: str) -> DataFrame:
+    """(phrase_id, label, predicted) of the phrases that the saved model has not seen."""
+    return predict_labels(_split_phrases(cat)[1], path).select("phrase_id", "label", "predicted")

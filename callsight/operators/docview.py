@@ -1,10 +1,9 @@
 """Sentence-level views of calls: scores, covering topics, reviews and relabelling.
 
-Sentence labels come from a classifier over the sentence text. The built-in one is a
-small finance lexicon evaluated with native Spark expressions. A model can be plugged
-in as any ``Callable[[pandas.Series], pandas.Series]`` returning 'positive',
-'negative' or 'neutral'; it runs in an Arrow-batched pandas UDF, built once per Python
-worker through a factory, never row by row.
+Sentence labels come from a classifier over the sentence text: the path of one trained on annotated
+phrases (see ``classifier``), or any ``Callable[[pandas.Series], pandas.Series]`` returning 'positive',
+'negative' or 'neutral', which runs in an Arrow-batched pandas UDF, built once per Python
+worker through a factory. Without either, words of a small finance lexicon are counted.
 """
 
 from __future__ import annotations
@@ -16,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callsight.functions.text import parse_number
 from callsight.operators import relations as R
+from callsight.operators.classifier import predict_labels
 from callsight.operators.spans import covering_spans
 from callsight.sources.catalog import Catalog
 
@@ -64,18 +65,38 @@ def permuted_label(label: Column | str) -> Column:
     return F.when(c == "positive", "negative").when(c == "negative", "neutral").otherwise("positive")
 
 
-def _labels(text: str, classifier: Callable[[], Classifier] | None) -> Column:
-    return lexicon_label(text) if classifier is None else model_label(classifier)(F.col(text))
+def with_labels(rows: DataFrame, classifier: str | Callable[[], Classifier] | None) -> DataFrame:
+    """``rows`` with the classifier's label of their ``text`` as ``model_label``."""
+    if isinstance(classifier, str):
+        return predict_labels(rows, classifier).withColumnRenamed("predicted", "model_label")
+    label = lexicon_label("text") if classifier is None else model_label(classifier)(F.col("text"))
+    return rows.withColumn("model_label", label)
 
 
-def sentence_sentiment_labels(cat: Catalog, classifier: Callable[[], Classifier] | None = None) -> DataFrame:
+def sentence_labels(cat: Catalog, classifier: str) -> DataFrame:
+    """(docid, sectionid, sentenceid, label) of every sentence, repeated rows once."""
+    rows = cat.table("sentences").select("docid", "sectionid", "sentenceid", "text").dropDuplicates(["docid", "sentenceid"])
+    return with_labels(rows, classifier).select("docid", "sectionid", "sentenceid", F.col("model_label").alias("label"))
+
+
+def call_tone(cat: Catalog, labels: DataFrame) -> DataFrame:
+    """Per call: labelled sentences by label, their balance, and the mean of the vendor's sentence sentiment."""
+    counts = labels.groupBy("docid").agg(
+        F.count("*").alias("n_sentences"), *(F.count_if(F.col("label") == x).alias(f"n_{x}") for x in ("positive", "negative", "neutral")))
+    scores = cat.table("sentence_scores").where(
+        (F.col("modelname") == R.VADER_MODEL) & (F.col("scoretype") == R.VADER_SCORETYPE)
+    ).groupBy("docid").agg(F.avg(parse_number("score")).alias("vader"))
+    tone = (F.col("n_positive") - F.col("n_negative")) / F.col("n_sentences")
+    return counts.withColumn("tone", tone).join(scores, "docid", "left")
+
+
+def sentence_sentiment_labels(cat: Catalog, classifier: str | Callable[[], Classifier] | None = None) -> DataFrame:
     """Every sentence of every call labelled by the classifier, the permuted label and
     whether the sentence is included (permuted label not neutral)."""
     sents = cat.table("sentences").select("docid", "sectionid", "sentenceid", "text").dropDuplicates(
         ["docid", "sectionid", "sentenceid"]
     )
-    labelled = sents.withColumn("model_label", _labels("text", classifier))
-    return labelled.select(
+    return with_labels(sents, classifier).select(
         "docid", "sectionid", "sentenceid", "model_label",
         permuted_label("model_label").alias("label"),
         (permuted_label("model_label") != "neutral").alias("included"),
@@ -127,11 +148,10 @@ def document_view(cat: Catalog, docid: int, user_name: str, user_email: str) ->
 
 
 def document_view_relabelled(cat: Catalog, docid: int, user_name: str, user_email: str,
-                             classifier: Callable[[], Classifier] | None = None) -> DataFrame:
+                             classifier: str | Callable[[], Classifier] | None = None) -> DataFrame:
     """The document view with ``vader`` replaced by the permuted classifier label of the
     sentence text, and ``included`` = that label is not neutral."""
-    view = document_view(cat, docid, user_name, user_email)
-    label = permuted_label(_labels("text", classifier))
-    return view.withColumn("vader", label).withColumn("included", F.col("vader") != "neutral").select(
+    view = with_labels(document_view(cat, docid, user_name, user_email), classifier)
+    return view.withColumn("vader", permuted_label("model_label")).withColumn("included", F.col("vader") != "neutral").select(
         "sentenceid", "sectionid", "text", "vader", "salience", "topic", "included", "is_correct", "correction"
     )

@@ -205,13 +205,29 @@ def heatmap_view(cat: Catalog, level: str, category: str, start_year: int, end_y
     return rows.select(F.col("sector").alias("entity"), F.lit(None).cast("string").alias("name"), "quarter", "vader")
 
 
+CELL_KEY = ["uri", "quarter", "category"]
+
+
+def cell_states(cat: Catalog) -> DataFrame:
+    """Base cells as they are stored: with the sum of vader values, so that cells of other calls can be added."""
+    rows = R.call_category_sentiment(cat).filter(F.col("date").isNotNull())
+    return rows.groupBy("uri", quarter_label("date").alias("quarter"), "category").agg(
+        F.count(F.lit(1)).alias("n_calls"), F.count("vader").alias("n_scored"), F.sum("vader").alias("total"))
+
+
+def merge_cells(states: DataFrame) -> DataFrame:
+    """Cells of different calls added up."""
+    return states.groupBy(*CELL_KEY).agg(*(F.sum(c).alias(c) for c in ("n_calls", "n_scored", "total")))
+
+
+def cell_means(states: DataFrame) -> DataFrame:
+    return states.select(*CELL_KEY, "n_calls", "n_scored", F.try_divide("total", "n_scored").alias("vader"))
+
+
 def heatmap_base_cells(cat: Catalog) -> DataFrame:
     """Per (company, calendar quarter, category): call rows, call rows with a vader value,
     and the mean of non-null call-row vader, for every company at once."""
-    rows = R.call_category_sentiment(cat).filter(F.col("date").isNotNull())
-    return rows.groupBy("uri", quarter_label("date").alias("quarter"), "category").agg(
-        F.count(F.lit(1)).alias("n_calls"), F.count("vader").alias("n_scored"), F.avg("vader").alias("vader")
-    )
+    return cell_means(cell_states(cat))
 
 
 # ---------------------------------------------------------------- display matrix

@@ -41,11 +41,14 @@ def company_documents(
     on (docid, entityid = objectentityid); uri is null when no entity row matches.
     Repeated rows and several labels per entity collapse. A filter on ``uri`` placed
     on the result is pushed through the distinct into the doc_entities scan and turns
-    the left join into an inner join. A catalog holding a stored ``company_documents``
-    table (for example one written earlier in the same refresh) is read instead.
+    the left join into an inner join. Where the catalog has a table ``company_documents``, or a job has
+    stored the relation for the present files, that is read instead.
     """
-    if cat.has_override("company_documents") and (model, predicate) == (REPRESENTATIVE_MODEL, REPRESENTATIVE_PREDICATE):
-        return cat.table("company_documents").select("docid", "uri")
+    if (model, predicate) == (REPRESENTATIVE_MODEL, REPRESENTATIVE_PREDICATE):
+        known = cat.table("company_documents") if cat.has_override("company_documents") else cat.stored(
+            "company_documents", "relationships", "doc_entities")
+        if known is not None:
+            return known.select("docid", "uri")
     reps = (
         cat.table("relationships")
         .filter((F.col("model") == model) & (F.col("predicatelabel") == predicate))

@@ -7,12 +7,14 @@ greatest (reviewed_at, review_id), whatever the batches and their order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsight.sources.catalog import Catalog
 from callsight.sources.schemas import SCHEMAS
-from callsight.streaming.batches import BatchTable
+from callsight.stored import MergedTable, StoredTables
 
 REVIEW_KEY = ["user_email", "doc_id", "section_id", "sentence_id"]
 LABELS = ("positive", "negative", "neutral")
@@ -23,48 +25,50 @@ def normalised_correction(col: str = "correction"):
     return F.lower(F.trim(F.col(col)))
 
 
-def _winner_struct():
-    # Field order decides the winner: latest reviewed_at, then greatest review_id.
-    return F.struct(
-        F.col("reviewed_at"), F.col("review_id"), F.col("user_name"), F.col("is_correct"), F.col("correction")
-    )
+def merge_states(states: DataFrame) -> DataFrame:
+    """One row per reviewer and sentence: the winning record and the ids of all its records."""
+    ids = F.array_distinct(F.flatten(F.collect_list("review_ids")))
+    return states.groupBy(*REVIEW_KEY).agg(F.max("last").alias("last"), ids.alias("review_ids"))
 
 
-def summarise_reviews(records: DataFrame) -> DataFrame:
-    """Per reviewer and sentence: the winning record and the number of records."""
-    rows = records.withColumn("correction", normalised_correction())
-    agg = rows.groupBy(*REVIEW_KEY).agg(F.max(_winner_struct()).alias("w"), F.count(F.lit(1)).alias("review_count"))
-    return agg.select(
-        *REVIEW_KEY, "w.user_name", "w.review_id", "w.is_correct", "w.correction", "w.reviewed_at",
-        F.col("review_count").cast("bigint").alias("review_count"),
-    )
+MERGED_REVIEWS = MergedTable("latest_sentence_reviews", REVIEW_KEY, merge_states)
+
+
+def review_states(records: DataFrame) -> DataFrame:
+    """Records as rows of the merged table. Field order decides the winner: latest reviewed_at, then greatest review_id."""
+    last = F.struct("reviewed_at", "review_id", "user_name", "is_correct", normalised_correction().alias("correction"))
+    return merge_states(records.select(*REVIEW_KEY, last.alias("last"), F.array("review_id").alias("review_ids")))
+
+
+def current_reviews(states: DataFrame) -> DataFrame:
+    return states.select(
+        *REVIEW_KEY, "last.user_name", "last.review_id", "last.is_correct", "last.correction", "last.reviewed_at",
+        F.size("review_ids").cast("bigint").alias("review_count"))
 
 
 def latest_sentence_reviews(cat: Catalog) -> DataFrame:
     """The merged review table over every review record (each review_id once)."""
-    return summarise_reviews(_each_record_once(cat.table("sentence_reviews")))
+    return current_reviews(review_states(cat.table("sentence_reviews")))
 
 
 class ReviewTable:
-    """The merged review table, kept as batches of review records.
+    """The merged review table under ``path``: one stored row per reviewer and sentence.
 
-    Records are merged when read, so a new batch rewrites nothing; a record that arrives
-    again, in the same or another batch, counts once.
+    A record that arrives again, in the same or another batch, counts once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 100):
-        self.batches = BatchTable(spark, path, SCHEMAS["sentence_reviews"], _each_record_once, fold_every)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.tables = spark, StoredTables(spark, path)
 
-    def upsert(self, records: DataFrame, batch: int | None = None) -> None:
-        """Merge records; ``batch`` numbers the arrival (by default the next free number)."""
-        self.batches.append(_each_record_once(records), self.batches.next_batch() if batch is None else batch)
+    def upsert(self, records: DataFrame, batch: str | None = None) -> None:
+        """Merge records; a named ``batch`` that was merged before changes nothing."""
+        self.tables.merge(MERGED_REVIEWS, review_states(records), batch or uuid.uuid4().hex)
 
     def current(self) -> DataFrame:
-        return summarise_reviews(_each_record_once(self.batches.read()))
-
-
-def _each_record_once(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(["review_id"])
+        stored = self.tables.read(MERGED_REVIEWS.name)
+        if stored is None:
+            return current_reviews(review_states(self.spark.createDataFrame([], SCHEMAS["sentence_reviews"])))
+        return current_reviews(stored)
 
 
 def review_agreement_by_user(cat: Catalog) -> DataFrame:

@@ -320,6 +320,18 @@ def topic_value_counts(cat: Catalog) -> DataFrame:
     return counts.select("name", "n", "n_calls", (F.col("n") / total).alias("share"))
 
 
+def daily_mentions(cat: Catalog) -> DataFrame:
+    """Per call date and topic: topic rows and distinct calls."""
+    dates = R.docs_by_call(cat).where("date is not null").select("docid", "date")
+    per_call = cat.table("doc_topics").groupBy("docid", "name").agg(F.count("*").alias("k"))
+    return per_call.join(dates, "docid").groupBy("date", "name").agg(F.sum("k").alias("n"), F.count("*").alias("n_calls"))
+
+
+def merge_mentions(rows: DataFrame) -> DataFrame:
+    """Daily mentions in different calls added up."""
+    return rows.groupBy("date", "name").agg(F.sum("n").alias("n"), F.sum("n_calls").alias("n_calls"))
+
+
 def approx_topic_company_reach(cat: Catalog) -> DataFrame:
     """Per topic: distinct companies whose calls carry it, and rows."""
     topic_calls = cat.table("doc_topics").groupBy("name", "docid").agg(F.count(F.lit(1)).alias("k"))

@@ -6,6 +6,8 @@ in ``defaults`` and returns the lazy result of its analytic. Parameters passed i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from callsight.session import checkpoint_root
 from callsight.sinks import read_json_records, shared_table_path, write_json_records, write_table
 from callsight.sources import curate
 from callsight.sources.catalog import Catalog
+from callsight.stored import shared_tables
 
 
 def _company(cat: Catalog, uri: str | None) -> str:
@@ -213,15 +216,30 @@ def sector_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_documents(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Build the call -> company relation, write it as a shared table and return the table.
+    """The call -> company relation as a stored table, written unless there is one for the present files.
 
-    Later jobs read the written table instead of re-deriving it. ``output`` defaults to a
-    folder under spark.checkpoint.dir named after the source root.
+    Later jobs over the same root find and read it by themselves, until the raw tables change. ``output`` defaults
+    to a folder under spark.checkpoint.dir.
     """
-    cat = Catalog(spark, root)
-    path = output or shared_table_path(spark, "company_documents", root)
-    write_table(relations.company_documents(cat), path, sort_by=["docid"])
-    return spark.read.parquet(path)
+    return _shared(Catalog(spark, root), "company_documents", ["relationships", "doc_entities"], output,
+                   lambda cat, path: write_table(relations.company_documents(cat), path, sort_by=["docid"]))
+
+
+def _shared(cat: Catalog, name: str, made_from: list[str], output: str | None,
+            write: Callable[[Catalog, str], object]) -> DataFrame:
+    return cat.spark.read.parquet(_shared_folder(cat, name, made_from, output, write))
+
+
+def _shared_folder(cat: Catalog, name: str, made_from: list[str], output: str | None,
+                   write: Callable[[Catalog, str], object]) -> str:
+    """The folder of something stored for all jobs; ``write`` makes it if the files it depends on are new."""
+    tables, source = shared_tables(cat.spark, cat.root), cat.source(*made_from)
+    path = None if output else tables.folder(name, lambda: source)
+    if path is None:
+        path = output or shared_table_path(cat.spark, name, cat.root)
+        write(cat, path)
+        tables.put(name, path, source)
+    return path
 
 
 def section_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -457,15 +475,30 @@ def document_view(spark: SparkSession, root: str, docid: int | None = None, user
     return docview.document_view(cat, docid, user_name, user_email)
 
 
+def _classifier(cat: Catalog) -> str:
+    """The saved sentence classifier; trained first if there is none for the present phrases."""
+    return _shared_folder(cat, "sentence_classifier", ["annotated_phrases"], None, classifier.train_and_save)
+
+
 def document_view_relabelled(spark: SparkSession, root: str, docid: int | None = None, user_name: str | None = None,
                              user_email: str | None = None, classify=None) -> DataFrame:
     cat = Catalog(spark, root)
     docid, user_name, user_email = _call_and_reviewer(cat, docid, user_name, user_email)
-    return docview.document_view_relabelled(cat, docid, user_name, user_email, classify)
+    return docview.document_view_relabelled(cat, docid, user_name, user_email, classify or _classifier(cat))
 
 
 def sentence_sentiment_labels(spark: SparkSession, root: str, classify=None) -> DataFrame:
-    return docview.sentence_sentiment_labels(Catalog(spark, root), classify)
+    cat = Catalog(spark, root)
+    return docview.sentence_sentiment_labels(cat, classify or _classifier(cat))
+
+
+def own_model_call_tone(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Label every sentence with the trained classifier, store the labels for other jobs, and set each call's
+    tone beside the vendor's sentiment."""
+    cat = Catalog(spark, root)
+    labels = _shared(cat, "sentence_labels", ["annotated_phrases", "sentences"], output,
+                     lambda cat, path: write_table(docview.sentence_labels(cat, _classifier(cat)), path))
+    return docview.call_tone(cat, labels)
 
 
 # ---------------------------------------------------------------- curation
@@ -539,9 +572,10 @@ def company_mention_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_sentence_classifier(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Train and save the classifier; returns its labels for the held-out phrases."""
-    path = output or shared_table_path(spark, "sentence_classifier", root)
-    return classifier.train_and_test(Catalog(spark, root), path)
+    """Train and save the classifier unless it is there; returns its labels for the held-out phrases."""
+    cat = Catalog(spark, root)
+    path = _shared_folder(cat, "sentence_classifier", ["annotated_phrases"], output, classifier.train_and_save)
+    return classifier.held_out_labels(cat, path)
 
 
 SENTENCES_BY_ROLE = """

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from callsight.sources.schemas import SCHEMAS
+from callsight.stored import shared_tables, source_files
 
 
 class Catalog:
@@ -23,6 +24,7 @@ class Catalog:
         self.root = root.rstrip("/")
         self._overrides: dict[str, DataFrame] = dict(overrides or {})
         self._tables: dict[str, DataFrame] = dict(self._overrides)
+        self._stored: dict[str, DataFrame | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -53,6 +55,19 @@ class Catalog:
         found = self.spark.sql(statement, args=parameters)
         return found.toDF(*(c.lower() for c in found.columns))
 
+    def source(self, *names: str) -> str:
+        """A digest that changes whenever the files of some tables change."""
+        return source_files(self.spark, *map(self.path, names))
+
+    def stored(self, name: str, *made_from: str) -> DataFrame | None:
+        """A table that an earlier job stored for all, if the files it was made from are still the same."""
+        if not self.spark.conf.get("spark.checkpoint.dir", None) or any(map(self.has_override, made_from)):
+            return None
+        if name not in self._stored:
+            folder = shared_tables(self.spark, self.root).folder(name, lambda: self.source(*made_from))
+            self._stored[name] = folder and self.spark.read.parquet(folder)
+        return self._stored[name]
+
     def has_override(self, name: str) -> bool:
         """True when ``name`` was substituted with a DataFrame."""
         return name in self._overrides

@@ -23,7 +23,7 @@ def upsert_review_stream(spark: SparkSession, source_dir: str, table_path: str,
     table = ReviewTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch, f"batch {batch_id}")
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -3,17 +3,46 @@
 import tempfile
 from collections import Counter
 
-from callsight.operators.classifier import labelled_phrases, train_and_test
+from pyspark.sql import functions as F
+
+from callsight.operators import docview
+from callsight.operators.classifier import held_out_labels, labelled_phrases, train_and_save
+from callsight.operators.docview import lexicon_label
+from callsight.plans import jobs
 from callsight.sources.catalog import Catalog
 from callsight.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
 
-def test_beats_the_most_frequent_label(spark):
-    found = train_and_test(Catalog(spark, data_dir("odd")), tempfile.mkdtemp(prefix="model-") + "/m").collect()
-    labels = Counter(r["label"] for r in found)
-    assert sum(r["label"] == r["predicted"] for r in found) > max(labels.values())
+def test_beats_the_word_list_and_the_most_frequent_label(spark):
+    cat = Catalog(spark, data_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    train_and_save(cat, path)
+    found = held_out_labels(cat, path).collect()
     assert all(r["phrase_id"] % 5 == 0 for r in found)
+    right = sum(r["label"] == r["predicted"] for r in found)
+    words = cat.table("annotated_phrases").select("phrase_id", lexicon_label(F.coalesce("text", F.lit(""))).alias("said"))
+    by_words = {r["phrase_id"]: r["said"] for r in words.collect()}
+    assert right > max(Counter(r["label"] for r in found).values())
+    assert right > sum(r["label"] == by_words[r["phrase_id"]] for r in found)
+
+
+def test_transcripts_are_labelled_with_the_stored_model(spark):
+    root = data_dir("odd")
+    cat = Catalog(spark, root)
+    predicted = {r["phrase_id"]: r["predicted"] for r in jobs.train_sentence_classifier(spark, root).collect()}
+    phrases = cat.table("annotated_phrases").where(F.col("phrase_id").isin(*predicted)).select("phrase_id", "text").collect()
+    sentences = spark.createDataFrame([(1, 1, r["phrase_id"], r["text"], 0) for r in phrases], SCHEMAS["sentences"])
+    labels = docview.sentence_labels(cat.with_table("sentences", sentences), jobs._classifier(cat)).collect()
+    assert {r["sentenceid"]: r["label"] for r in labels} == predicted
+    calls = {r["docid"]: r for r in jobs.own_model_call_tone(spark, root).collect()}
+    sizes = cat.table("sentences").groupBy("docid").agg(F.countDistinct("sentenceid").alias("n")).collect()
+    assert {d: r["n_sentences"] for d, r in calls.items()} == {r["docid"]: r["n"] for r in sizes}
+    for r in calls.values():
+        assert r["n_positive"] + r["n_negative"] + r["n_neutral"] == r["n_sentences"]
+        assert r["tone"] == (r["n_positive"] - r["n_negative"]) / r["n_sentences"]
+    labelled = jobs.sentence_sentiment_labels(spark, root)
+    assert {r["model_label"] for r in labelled.select("model_label").distinct().collect()} <= {"positive", "negative", "neutral"}
 
 
 def test_label_needs_more_than_half(spark):

@@ -2,10 +2,9 @@
 
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
-from callsight.operators.reviews import ReviewTable, latest_sentence_reviews
+from callsight.operators.reviews import REVIEW_KEY, ReviewTable, latest_sentence_reviews
 from callsight.sources.catalog import Catalog
 from tests.conftest import data_dir
 
@@ -14,17 +13,18 @@ def _rows(df):
     return sorted(map(tuple, df.collect()))
 
 
-@pytest.mark.parametrize("fold_every", [2, 100])
-def test_upsert_in_batches_any_order_and_repeated(spark, fold_every):
+def test_upsert_in_batches_any_order_and_repeated(spark):
     cat = Catalog(spark, data_dir("odd"))
     recs = cat.table("sentence_reviews")
-    table = ReviewTable(spark, tempfile.mkdtemp(prefix="reviews-"), fold_every)
+    table = ReviewTable(spark, tempfile.mkdtemp(prefix="reviews-"))
     assert table.current().collect() == []
     table.upsert(recs.limit(0))
     table.upsert(recs.filter(F.col("reviewed_at") >= "2021-01-01"))
     table.upsert(recs.filter(F.col("reviewed_at") < "2021-01-01"))
     table.upsert(recs)  # everything again: nothing may count twice
     assert _rows(table.current()) == _rows(latest_sentence_reviews(cat))
+    stored = table.tables.read("latest_sentence_reviews")
+    assert stored.count() == stored.select(REVIEW_KEY).distinct().count() == table.current().count()
 
 
 def test_correction_normalised(spark):
