@@ -160,24 +160,43 @@ def heatmap_by_company(cat: Catalog, level: str, sector_value: str, category: st
     the grid position four quarters earlier.
     """
     cells = _company_cells(cat, level, sector_value, category, start_year, end_year, region, ig_hy)
-    # Distinct grid quarters of one view: at most 4 x (years + 1) rows, so a global
-    # window over them stays small.
-    grid = cells.select("q").distinct()
-    grid = grid.withColumn("g", F.row_number().over(Window.orderBy("q"))).withColumn(
-        "n_grid", F.count(F.lit(1)).over(Window.partitionBy())
-    )
-    per_company = Window.partitionBy("uri").orderBy("g")
-    observed = cells.join(grid, "q").withColumn("next_g", F.lead("g").over(per_company))
+    out = _carried_changes(cells.withColumnRenamed("q", "quarter"), [])
+    return out.select("uri", company_name("uri").alias("name"), quarter_label("quarter").alias("quarter"), "vader")
+
+
+def _carried_changes(cells: DataFrame, view: list[str]) -> DataFrame:
+    """Year-over-year changes of the cells (view columns, uri, quarter, v) of one or many heatmaps.
+
+    Each heatmap has its own grid: the quarters seen for any of its companies.
+    """
+    # At most a few dozen quarters of a heatmap reach these windows.
+    grid = cells.select(*view, "quarter").distinct()
+    grid = grid.withColumn("g", F.row_number().over(Window.partitionBy(*view).orderBy("quarter"))).withColumn(
+        "n_grid", F.count(F.lit(1)).over(Window.partitionBy(*view)))
+    per_company = Window.partitionBy(*view, "uri").orderBy("g")
+    observed = cells.join(grid, [*view, "quarter"]).withColumn("next_g", F.lead("g").over(per_company))
     filled = observed.select(
-        "uri", F.col("v").alias("f"),
+        *view, "uri", F.col("v").alias("f"),
         F.explode(F.sequence(F.col("g"), F.coalesce(F.col("next_g") - 1, F.col("n_grid")))).alias("g"),
     )
-    out = (
-        filled.withColumn("vader", yoy_percent(F.col("f"), F.lag("f", 4).over(per_company)))
-        .filter(F.col("vader").isNotNull())
-        .join(grid.select("g", "q"), "g")
-    )
-    return out.select("uri", company_name("uri").alias("name"), quarter_label("q").alias("quarter"), "vader")
+    changes = filled.withColumn("vader", yoy_percent(F.col("f"), F.lag("f", 4).over(per_company)))
+    return changes.where("vader is not null").join(grid.select(*view, "g", "quarter"), [*view, "g"]).drop("f", "g")
+
+
+HEATMAP = ["level", "sector", "region", "ig_hy", "category"]
+
+
+def all_company_heatmaps(cat: Catalog, cells: DataFrame | None = None) -> DataFrame:
+    """heatmap_by_company for every sector value of every level, region, rating class and category, over all years.
+
+    ``cells`` are base cells (uri, quarter, category, vader) that are already stored; by default they are computed.
+    """
+    cells = heatmap_base_cells(cat) if cells is None else cells
+    levels = F.explode(F.array(*(F.struct(F.lit(x).alias("level"), F.col(x).alias("sector")) for x in SECTOR_LEVELS)))
+    members = cat.table("company_profiles").select("uri", "region", "ig_hy", levels.alias("at")).select(
+        "uri", "region", "ig_hy", "at.*").dropna().distinct()
+    rows = cells.where("vader is not null").select("uri", "quarter", "category", F.col("vader").alias("v")).join(members, "uri")
+    return _carried_changes(rows, HEATMAP).select(*HEATMAP, "uri", company_name("uri").alias("name"), "quarter", "vader")
 
 
 def heatmap_yoy_strict(cat: Catalog, level: str, sector_value: str, category: str, start_year: int,

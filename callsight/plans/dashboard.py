@@ -81,7 +81,9 @@ def refresh_dashboard(cat: Catalog, output_root: str, as_of: AsOf, trending_days
             shared, D.DEFAULT_LEVEL, D.DEFAULT_CATEGORY, D.DEFAULT_START_YEAR, D.DEFAULT_END_YEAR,
             D.DEFAULT_REGION, D.DEFAULT_RATING),
     }
-    outputs = [(name, df, write_by_company, {}) for name, df in by_company.items()]
+    outputs = [("company_heatmaps", heatmap.all_company_heatmaps(shared).hint("rebalance", "level", "sector"), write_table,
+                {"partition_by": ["level", "sector"]})]
+    outputs += [(name, df, write_by_company, {}) for name, df in by_company.items()]
     outputs += [(name, df, write_table, {}) for name, df in plain.items()]
     outputs.append(("heatmap_base_cells", heatmap.heatmap_base_cells(shared), write_table, {"partition_by": ["quarter"]}))
 

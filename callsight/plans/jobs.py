@@ -438,6 +438,14 @@ def heatmap_base_cells(spark: SparkSession, root: str, output: str | None = None
                          "n_calls", "n_scored", "vader")
 
 
+def all_company_heatmaps(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the finished heatmaps of all companies, one folder for each level and sector, and return them."""
+    path = output or shared_table_path(spark, "company_heatmaps", root)
+    found = heatmap.all_company_heatmaps(Catalog(spark, root))
+    write_table(found.hint("rebalance", "level", "sector"), path, partition_by=["level", "sector"])
+    return spark.read.schema(found.schema).parquet(path).select(found.columns)
+
+
 # ---------------------------------------------------------------- reviews and document view
 
 

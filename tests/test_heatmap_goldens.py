@@ -1,8 +1,12 @@
 """Year-over-year heatmap semantics on made-up series (values are section sentiment)."""
 
 import math
+from collections import defaultdict
 
 from callsight.operators import heatmap
+from callsight.plans import jobs
+from callsight.sources.catalog import Catalog
+from tests.conftest import data_dir
 from tests.toy import PREFIX, call_catalog
 
 ARGS = dict(level="vgi_sector_1", category="Q", start_year=2021, end_year=2023, region="US", ig_hy="IG")
@@ -57,3 +61,16 @@ def test_single_company_sector_equals_company_view_without_gaps(spark):
     by_sector = {q: v for (_, q), v in rows(heatmap.heatmap_by_sector(cat, **ARGS), "sector").items()}
     by_company = {q: v for (_, q), v in rows(heatmap.heatmap_by_company(cat, sector_value="S1", **ARGS)).items()}
     assert by_sector == by_company
+
+
+def test_all_heatmaps_together_equal_single_ones(spark):
+    root = data_dir("sf0.01")
+    found = defaultdict(set)
+    for r in jobs.all_company_heatmaps(spark, root).collect():
+        found[r.level, r.sector, r.region, r.ig_hy, r.category].add((r.uri, r.name, r.quarter, round(r.vader, 6)))
+    assert {key[0] for key in found} == {"vgi_sector_1", "vgi_sector_2", "vgi_sector_3"} and {key[4] for key in found} == {"Q", "A", "MD"}
+    cat = Catalog(spark, root)
+    for key in sorted(found, key=lambda k: -len(found[k]))[:3]:
+        level, sector, region, ig_hy, category = key
+        one = heatmap.heatmap_by_company(cat, level, sector, category, 2000, 2040, region, ig_hy).collect()
+        assert {(r.uri, r.name, r.quarter, round(r.vader, 6)) for r in one} == found[key]
