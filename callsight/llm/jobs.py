@@ -25,7 +25,7 @@ def write_corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = shared_table_path(spark, "tokens", root)
     token_files.write_token_files(corpus_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     sums = token_files.token_checksums(token_files.read_tokens(spark, path))
-    return token_files.document_starts(spark, path).join(sums, "doc_id").select(
+    return token_files.document_starts(spark, path).join(sums, ["file", "row"]).select(
         "doc_id", F.col("start").cast("long"), F.col("n_tokens").cast("long"), "ids_crc32")
 
 

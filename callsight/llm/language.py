@@ -8,12 +8,12 @@ by more than a penalty that grows with the length of the text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 SPAN = 48  # trigrams that are taken to come from one language together
 STEPS = 8
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block of a page becomes one line. Lines of menus, adverts
-and other parts around the article count as empty, as do links. Text lengths are added up
-over a sliding window of lines: the article starts where the sum surges and ends
-where it dives, and the text between is kept. Longer lines than a full one count as full, so
-that a very long paragraph does not make ordinary ones look empty. On a page that marks its
-article only the marked lines are searched, for it may hold menus and lists of links too.
+Markup is stripped so that each block of a page becomes one line. Elements whose names or classes mark them as
+menus, adverts, comments and the like are left out, unless the article itself turns out to stand in
+one of them. Text lengths outside links are added up over a sliding window of lines: the article starts where the sum
+surges and ends where it dives, and the text between is kept. Longer lines than a full one
+count as full, so that a very long paragraph does not make ordinary ones look empty. Paragraphs right around
+the surge belong to it. On a page that marks its article only the marked lines are searched.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,7 +28,7 @@ FULL = 100  # characters from which on a line is full
 
 # Elements that never hold article text.
 OUTSIDE = frozenset(
-    "nav footer aside form script style noscript template iframe object svg canvas button select textarea "
+    "nav footer aside script style noscript template iframe object svg canvas button select textarea "
     "dialog menu head title".split())
 # Elements that start and end a block.
 BLOCKS = frozenset(
@@ -45,6 +46,8 @@ MARKS = frozenset(
     "related recommended recommendations sidebar widget menu nav navbar navigation breadcrumb breadcrumbs masthead topbar "
     "toolbar footer comment comments respond replies disqus login search copyright pagination pager "
     "complementary contentinfo".split())
+COMMENTS = frozenset("comment comments respond replies disqus".split())
+RELEASE = 5  # times as much text as is left without it frees a doubtful element
 _WORDS = re.compile(r"[A-Za-z][a-z]*")
 
 
@@ -52,7 +55,15 @@ class _Line(NamedTuple):
     text: str
     plain: int  # characters outside links
     marked: bool  # in an element that marks the article
-    heading: bool
+    tag: str
+
+
+class _Part(NamedTuple):
+    """Text of a line that lies in the same doubtful elements, given from outside in."""
+
+    text: str
+    plain: int
+    doubtful: tuple[int, ...]
 
 
 class _Lines(HTMLParser):
@@ -60,18 +71,19 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.text: list[str] = []
-        self.plain = 0
+        self.lines: list[tuple[list[_Part], bool, str]] = []
+        self.parts: list[_Part] = []
         self.skipped: list[str] = []  # open elements inside a skipped one, it first
+        self.open: list[tuple[str, int | None]] = []  # open elements from the outermost doubtful one on, doubtful ones numbered
+        self.doubtful: tuple[int, ...] = ()
+        self.comments: list[bool] = []  # by number: whether a doubtful element holds comments
         self.links = self.articles = 0
-        self.heading = False
+        self.tag = ""
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append(_Line(text, self.plain, self.articles > 0, self.heading))
-        self.text, self.plain, self.heading = [], 0, False
+        if self.parts:
+            self.lines.append((self.parts, self.articles > 0, self.tag))
+        self.parts, self.tag = [], ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -83,28 +95,45 @@ class _Lines(HTMLParser):
                 return
         if tag in BLOCKS:
             self.end_line()
-            self.heading = tag in HEADINGS
+            self.tag = tag
         elif tag == "br":
-            self.text.append(" ")
+            self.parts.append(_Part(" ", 0, self.doubtful))
         if tag in VOID:
             return
-        if self._outside(tag, attrs):
+        if tag in OUTSIDE:
             self.skipped = [tag]
-        elif tag in ("article", "main"):
+            return
+        if self.open and tag in CLOSED_BY.get(self.open[-1][0], ()):
+            self._close(self.open[-1][0])
+        words = self._marks(tag, attrs)
+        if words:
+            self.comments.append(not COMMENTS.isdisjoint(words))
+        if self.open or words:
+            self.open.append((tag, len(self.comments) - 1 if words else None))
+            self.doubtful = tuple(n for _, n in self.open if n is not None)
+        if tag in ("article", "main"):
             self.articles += 1
         elif tag == "a":
             self.links = int(any(name == "href" for name, _ in attrs))
 
-    def _outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in OUTSIDE or tag == "header" and not self.articles:
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        for name, value in attrs:
-            if name == "hidden" or name in ("class", "id", "role") and value and any(
-                    w.lower() in MARKS for w in _WORDS.findall(value)):
-                return True
-        return False
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """What marks an element as a part around the article."""
+        found = {tag} if tag == "form" or tag == "header" and not self.articles else set()
+        if tag not in ("html", "body", "main"):
+            for name, value in attrs:
+                if name == "hidden":
+                    found.add(name)
+                elif name in ("class", "id", "role") and value:
+                    found.update(MARKS.intersection(w.lower() for w in _WORDS.findall(value)))
+        return found
+
+    def _close(self, tag: str) -> None:
+        if any(t == tag for t, _ in self.open):
+            while self.open.pop()[0] != tag:
+                pass
+        elif tag in ("html", "body", "article", "main"):
+            self.open = []
+        self.doubtful = tuple(n for _, n in self.open if n is not None)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -121,6 +150,8 @@ class _Lines(HTMLParser):
             self.skipped = []
         if tag in BLOCKS:
             self.end_line()
+        if self.open:
+            self._close(tag)
         if tag in ("article", "main"):
             self.articles = max(0, self.articles - 1)
         elif tag == "a":
@@ -128,24 +159,53 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            self.text.append(data)
-            if not self.links:
-                self.plain += len(data.strip())
+            self.parts.append(_Part(data, 0 if self.links else len(data.strip()), self.doubtful))
+
+    def article_lines(self) -> list[_Line]:
+        """The lines outside doubtful elements.
+
+        An element that holds far more of the article than all that is left is not a part around it: it is
+        freed, but not what is doubtful inside. Comments are freed only if nothing else is left.
+        """
+        marks = any(marked and part.plain for parts, marked, _ in self.lines for part in parts)
+        freed: set[int] = set()
+        while True:
+            left, held = 0, Counter()
+            for parts, marked, _ in self.lines:
+                for part in parts if marked or not marks else ():
+                    within = next((n for n in part.doubtful if n not in freed), None)
+                    if within is None:
+                        left += part.plain
+                    else:
+                        held[within] += part.plain
+            free = [(size, -n) for n, size in held.items() if size > RELEASE * left and not (left and self.comments[n])]
+            if not free:
+                break
+            freed.add(-max(free)[1])
+        found = []
+        for parts, marked, tag in self.lines:
+            kept = [part for part in parts if freed.issuperset(part.doubtful)]
+            text = " ".join("".join(part.text for part in kept).split())
+            if text:
+                found.append(_Line(text, sum(part.plain for part in kept), marked, tag))
+        return found
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one line each; empty if there is none.
 
-    A surge needs a window with a fair share of the fullest window's text. Where the page marks its
-    article, lines elsewhere are left out, and shorter text around the surge stays up to a
-    gap of WINDOW lines without any. A heading just above the text belongs to it even if it is a link.
+    A surge needs a window with a fair share of the fullest window's text. Paragraphs next to it belong to it. Where the
+    page marks its article, lines elsewhere are left out, and it reaches from its first to its last text that
+    is neither a link nor a heading, with up to WINDOW linked lines after it; longer runs of links at the ends
+    are menus. A heading just above the text belongs to it even if it is a link.
     """
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    marked = [line for line in page.lines if line.marked]
-    lines = marked or page.lines
+    found = page.article_lines()
+    marked = [line for line in found if line.marked]
+    lines = marked or found
     lengths = np.array([line.plain for line in lines], int)
     if marked and not lengths.any():  # the whole article is a link
         return "\n".join(line.text for line in lines)
@@ -155,13 +215,19 @@ def main_text(html: str | None) -> str:
     sums = np.convolve(np.minimum(lengths, FULL), np.ones(WINDOW, int))
     ahead, behind = sums[WINDOW - 1:], sums[: len(lengths)]
     least = SURGE * sums.max()
-    first, last = np.flatnonzero(ahead[text] >= least)[0], np.flatnonzero(behind[text] >= least)[-1]
+    first, last = text[np.flatnonzero(ahead[text] >= least)[0]], text[np.flatnonzero(behind[text] >= least)[-1]]
     if marked:
-        part = np.cumsum(np.diff(text, prepend=text[0]) > WINDOW)
-        first, last = np.searchsorted(part, part[first]), np.searchsorted(part, part[last], side="right") - 1
-    start = text[first]
-    above = [i for i in range(max(0, start - WINDOW + 1), start) if lines[i].heading]
-    return "\n".join(line.text for line in lines[min(above, default=start): text[last] + 1])
+        body = [i for i in text if lines[i].tag not in HEADINGS]
+        first, last = min([first, *body]), max([last, *body])
+        if len(lines) - 1 - last <= WINDOW and not any(line.tag in HEADINGS for line in lines[last + 1:]):
+            last = len(lines) - 1
+    else:
+        while first and lines[first - 1].tag == "p" and lengths[first - 1]:
+            first -= 1
+        while last + 1 < len(lines) and lines[last + 1].tag == "p" and lengths[last + 1]:
+            last += 1
+    above = [i for i in range(max(0, first - WINDOW + 1), first) if lines[i].tag in HEADINGS]
+    return "\n".join(line.text for line in lines[min(above, default=first): last + 1])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -74,7 +74,7 @@ class PieceEncoder:
             raise _WhiteSpaceRun
         if max(piece, default="") >= LATIN_END:
             return self._encode_whole(piece)
-        words = [piece] if piece[1:].isalpha() else self.words.findall(piece)
+        words = [piece] if piece.removeprefix(" ").isalpha() else self.words.findall(piece)
         return array("I", [t.id for w in words for t in self.model.tokenize(byte_text(w))]).tobytes()
 
     def _encode_whole(self, text: str) -> bytes:
@@ -124,28 +124,34 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, n_tokens int, tokens array<int>").parquet(path)
 
 
+def row_places(tokens: DataFrame) -> list[Column]:
+    """The file of each row of token files and its number in there, which tell rows of one doc_id apart."""
+    return [tokens["_metadata.file_name"].alias("file"), tokens["_metadata.row_index"].alias("row")]
+
+
 def document_starts(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, n_tokens, start): how many ids stand before each document, read from the
+    """(doc_id, n_tokens, start, file, row): how many ids stand before each document, read from the
     lengths alone. Totals per file are added up first, then rows within each file.
     """
-    lengths = read_tokens(spark, path).select("doc_id", "n_tokens", F.col("_metadata.file_name").alias("file"))
+    tokens = read_tokens(spark, path)
+    lengths = tokens.select("doc_id", "n_tokens", *row_places(tokens))
     files = lengths.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("size"))
     before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    return lengths.join(files, "file").select(
-        "doc_id", "n_tokens", (F.col("base") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).alias("start"))
+    inside = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("base") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
+    return lengths.join(files, "file").select("doc_id", "n_tokens", start.alias("start"), "file", "row")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
-    """(doc_id, ids_crc32): crc32 of each document's ids as little-endian 32-bit integers."""
+    """(file, row, ids_crc32): crc32 of the ids in each row of token files as little-endian 32-bit integers."""
     limit_batches(tokens.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
+            lists = batch.column(2)
             ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.int64())], ["doc_id", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sums, pa.int64())], ["file", "row", "ids_crc32"])
 
-    return tokens.select("doc_id", "tokens").mapInArrow(run, "doc_id long, ids_crc32 long")
+    return tokens.select(*row_places(tokens), "tokens").mapInArrow(run, "file string, row long, ids_crc32 long")

@@ -19,10 +19,10 @@ def test_held_out_accuracy_mixtures_and_odd_rows(spark):
     held_out = [(found[i].lang_pred, lang) for i, _, lang in rows if i >= 300]
     assert sum(a == b for a, b in held_out) >= 0.98 * len(held_out)
     mixed = [(1, sentence(draw, "aa", 300) + " " + sentence(draw, "cc", 100), None), (2, None, None), (3, "", None),
-             (4, "123 ... !", None), (5, "a", None), (2, None, None)]
+             (4, "123 ... !", None), (5, "a", None), (2, None, None), (6, "½ ² ① Ⅷ 7_", None)]
     found = {r.doc_id: r for r in identify(spark.createDataFrame(mixed, "doc_id long, text string, lang string"), model).collect()}
     assert found[1].lang_pred == "aa" and set(found[1].languages) == {"aa", "cc"} and 0.65 < found[1].score < 0.85
-    assert [(found[i].lang_pred, found[i].score) for i in (2, 3, 4)] == [("und", 0.0)] * 3 and found[5].lang_pred != "und"
+    assert [(found[i].lang_pred, found[i].score) for i in (2, 3, 4, 6)] == [("und", 0.0)] * 4 and found[5].lang_pred != "und"
     nothing = train(docs.limit(0))
     assert {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
     assert identify(docs.limit(0), model).collect() == []

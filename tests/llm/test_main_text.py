@@ -34,6 +34,32 @@ def test_links_around_the_text_of_a_marked_article():
     assert main_text(f"<article><a name=top><p>{LONG}</p><p>End.</p></article>") == f"{LONG.strip()}\nEnd."
 
 
+def test_words_on_a_container_of_the_article():
+    body = f"<h1>Title</h1><p>{LONG}</p><div class=ad>Buy!</div><p>End.</p>"
+    article = f"Title\n{LONG.strip()}\nEnd."
+    menu = "<div><a href=/>Home</a></div>"
+    comments = f"<div id=comments><article class=comment><p>{LONG * 9}</p></article></div>"
+    for page in (f'<div class="content with-sidebar"><article>{body}</article></div>', f'<article class="post comment-open">{body}</article>',
+                 f"<form>{menu}<main>{body}</main></form>", f'<div class="page has-banner">{menu}{body}{menu}</div>',
+                 f'<div class="with-sidebar"><article>{body}</article>{comments}</div>', f"<article>{body}</article>{comments}",
+                 f"<form action=/>{menu}{body}{menu}</form>", f"<header>{body}</header>"):
+        assert main_text(f"<body>{menu}{page}<footer>us</footer></body>") == article, page
+    assert main_text(f"<body><p>Short.</p><div class=comments>{LONG * 9}</div></body>") == "Short."
+
+
+def test_linked_paragraphs_at_the_end_of_an_article():
+    references = "".join(f"<li><a href=/{i}>Reference {i}</a></li>" for i in range(5))
+    found = main_text(f"<article><p>{LONG}</p><ol>{references}</ol><p>Thanks.</p><p><a href=/x>Read the report</a></p></article>")
+    assert found.split("\n") == [LONG.strip(), *(f"Reference {i}" for i in range(5)), "Thanks.", "Read the report"]
+
+
+def test_short_paragraphs_at_either_end_of_an_unmarked_article():
+    links = "".join(f"<div><a href=/{i}>Page {i}</a></div>" for i in range(8))
+    short = "".join(f"<p>{i}.</p>" for i in range(5))
+    assert main_text(f"<body>{links}<h1>Title</h1>{short}<p>{LONG}</p>{short}{links}</body>").split("\n") == [
+        "Title", *(f"{i}." for i in range(5)), LONG.strip(), *(f"{i}." for i in range(5))]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, "u", ""), (2, "u", ""), (3, None, "plain text"), (4, "u", "<p>a<p>b" * 20000), (5, "u", "<div <p>>&#xZZ;</")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as text")
