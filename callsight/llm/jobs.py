@@ -101,4 +101,4 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Documents chosen for a mix of half the corpus, each language and source at its target weight."""
     docs = with_domain(corpus_table(spark, root, "documents"))
     mixed = mixing.mix_documents(docs, ["domain", "lang", "source"], MIX_WEIGHTS, budget_share=0.5, epochs=2)
-    return mixed.select("doc_id", "domain", "lang", "source", mixing.word_count(F.col("text")).alias("n_words"), "epoch")
+    return mixed.select("doc_id", "domain", "lang", "source", mixing.text_bytes(F.col("text")).alias("n_bytes"), "epoch")

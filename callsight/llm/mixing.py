@@ -1,4 +1,4 @@
-"""Mixing sources to target weights with a hierarchical token budget.
+"""Mixing sources to target weights with a hierarchical budget of text.
 
 Sources form a tree, for example domain, language, source. A budget flows from the root
 to the leaves in proportion to weights. What a node cannot fill, even by repeating its
@@ -20,9 +20,9 @@ SPREAD = 64  # tasks that the documents of one leaf are dealt to
 _JOINT = "\x1f"
 
 
-def word_count(text: Column) -> Column:
-    """Runs of characters other than white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+def text_bytes(text: Column) -> Column:
+    """Length in UTF-8 bytes; 0 for null. Unlike words, bytes follow tokens in scripts without white space too."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
 def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float],
@@ -31,14 +31,14 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
 
     ``levels`` names the columns of the tree from the top; null and empty values are one
     unknown group. ``weights`` gives nodes, as tuples of level values from the top, a weight other than 1; a node of
-    weight 0 gives nothing. The budget is ``budget_share`` of all words, and no leaf is
-    used more than ``epochs`` times. Documents without words cost nothing and go along with
+    weight 0 gives nothing. The budget is ``budget_share`` of all bytes, and no leaf is
+    used more than ``epochs`` times. Documents without text cost nothing and go along with
     their leaf. Rows equal in doc_id are taken or left together.
     """
     leaf = F.concat_ws(_JOINT, *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in levels))
     sizes = store_and_read(
-        docs.select(leaf.alias("leaf"), "doc_id", word_count(F.col("text")).alias("words")), "mixing-sizes")
-    leaves = store_and_read(sizes.groupBy("leaf").agg(F.sum("words").alias("size")), "mixing-leaves")
+        docs.select(leaf.alias("leaf"), "doc_id", text_bytes(F.col("text")).alias("bytes")), "mixing-sizes")
+    leaves = store_and_read(sizes.groupBy("leaf").agg(F.sum("bytes").alias("size")), "mixing-leaves")
     shares = store_and_read(leaf_shares(leaves, len(levels), weights, budget_share, epochs), "mixing-shares")
     plan = store_and_read(_cuts(sizes, shares, seed), "mixing-plan")
     rows = docs.select(F.struct("*").alias("row"), leaf.alias("leaf")).join(plan, "leaf")
@@ -49,7 +49,7 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
 
 def leaf_shares(leaves: DataFrame, depth: int, weights: dict[tuple[str, ...], float], budget_share: float,
                 epochs: int) -> DataFrame:
-    """(leaf, size, share): the words that each leaf has to give.
+    """(leaf, size, share): the bytes that each leaf has to give.
 
     In a family with budget B, node i gets min(room_i, level * weight_i). With the nodes in order of
     room / weight, the level is the largest of (B - room of those before i) / (weight of i and
@@ -101,12 +101,12 @@ def _cuts(sizes: DataFrame, shares: DataFrame, seed: int) -> DataFrame:
     placed = dealt.join(parts, ["leaf", "part"]).withColumn("place", _place(seed, F.col("doc_id"))).withColumn(
         "slice", F.shiftright("place", 64 - SLICE_BITS))
     running = Window.partitionBy("leaf").orderBy("slice")
-    slices = placed.groupBy("leaf", "slice").agg(F.sum("words").alias("words"), F.first("rest").alias("rest")).withColumn(
-        "upto", F.sum("words").over(running))
+    slices = placed.groupBy("leaf", "slice").agg(F.sum("bytes").alias("bytes"), F.first("rest").alias("rest")).withColumn(
+        "upto", F.sum("bytes").over(running))
     cut_slice = slices.where("upto > rest").groupBy("leaf").agg(
-        F.min_by(F.struct("slice", (F.col("upto") - F.col("words")).alias("base")), "slice").alias("at")).select("leaf", "at.*")
+        F.min_by(F.struct("slice", (F.col("upto") - F.col("bytes")).alias("base")), "slice").alias("at")).select("leaf", "at.*")
     inside = placed.join(cut_slice, ["leaf", "slice"]).withColumn(
-        "upto", F.col("base") + F.sum("words").over(Window.partitionBy("leaf").orderBy("place")))
+        "upto", F.col("base") + F.sum("bytes").over(Window.partitionBy("leaf").orderBy("place")))
     last = inside.where("upto <= rest").groupBy("leaf").agg(F.max("place").alias("last"))
     before_slice = F.shiftleft(F.col("slice").cast("long"), 64 - SLICE_BITS) - 1
     lowest = F.lit(-(1 << 63))

@@ -49,11 +49,18 @@ def test_documents_fill_their_share_in_whole_rounds_and_a_prefix(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as leaf", "2 as cut")
     for share in (0.3, 1.0, 1.7):
         found = mix_documents(docs, ["lang", "source"], {("en",): 2.0}, share, epochs=3).collect()
-        words = sum(len((r.text or "").split()) for r in found)
-        goal = share * sum(len((t or "").split()) for _, t, _, _ in rows)
-        assert goal - 5 * 7 <= words <= goal
+        size = sum(len((r.text or "").encode()) for r in found)
+        goal = share * sum(len((t or "").encode()) for _, t, _, _ in rows)
+        assert goal - 5 * 13 <= size <= goal
         assert len({(r.doc_id, r.epoch) for r in found if r.doc_id != 1002}) == len([r for r in found if r.doc_id != 1002])
         assert found[0].leaf == 1 and found[0].cut == 2
     again = mix_documents(docs.repartition(7), ["lang", "source"], {("en",): 2.0}, 1.7, epochs=3)
     assert sorted((r.doc_id, r.epoch) for r in again.collect()) == sorted((r.doc_id, r.epoch) for r in found)
     assert mix_documents(docs.limit(0), ["lang", "source"], {}).collect() == []
+
+
+def test_texts_without_white_space_use_their_share(spark):
+    rows = [(i, "\u8a9e" * 20 if i % 2 else "word " * 12, "ja" if i % 2 else "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = mix_documents(docs, ["lang"], {}, 0.5, epochs=1).groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in found} == {"ja": 100, "en": 100}
