@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Choose documents so that each language and source has its target share of the words."""
+    """Choose documents so that each language and source has its target share of the text."""
     mixed = mixing.mix_documents(jobs.with_domain(docs), ["domain", "lang", "source"], jobs.MIX_WEIGHTS, epochs=2)
     return mixed.select(docs.columns)
 
