@@ -15,6 +15,7 @@ Year-over-year change compares a quarter with the value four positions earlier:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,10 +92,10 @@ def _quarter_rows(cat: Catalog, pairs: DataFrame, category: str, start_year: int
     )
 
 
-def heatmap_sector_row(cat: Catalog, uris: list[str], category: str, start_year: int, end_year: int) -> DataFrame:
+def heatmap_sector_row(cat: Catalog, companies: DataFrame | Iterable[str], category: str, start_year: int, end_year: int) -> DataFrame:
     """Per quarter (its first day): plain mean of non-null call-row vader over the
     given companies' calls of one category (a call with two listed companies counts twice)."""
-    pairs = R.representative_pairs(cat).filter(F.col("uri").isin(list(uris)))
+    pairs = R.of_companies(R.representative_pairs(cat), companies)
     rows = _quarter_rows(cat, pairs, category, start_year, end_year)
     return rows.groupBy(F.col("q").alias("quarter")).agg(F.avg("vader").alias("vader"))
 

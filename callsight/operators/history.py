@@ -78,3 +78,39 @@ def event_sentiment_study(cat: Catalog) -> DataFrame:
         (with_event + mean).alias("change_with"), (without + mean).alias("change_without"),
         (with_event - without).alias("difference"),
         F.try_divide(with_event - without, F.sqrt(error("a") + error("b"))).alias("t"))
+
+
+def _month_number(at: Column) -> Column:
+    return F.year(at) * 12 + F.month(at) - 1
+
+
+def company_month_history(cat: Catalog, first: str, last: str) -> DataFrame:
+    """What was known about each company by the end of each month from ``first`` to ``last`` ('YYYY-MM').
+
+    A call is known from when it was held and collected. Per company and month: the number of known calls,
+    the latest of them with its sentiment, the change from the one before it, and its readability.
+    """
+    start, end = (int(m[:4]) * 12 + int(m[5:]) - 1 for m in (first, last))
+    collected = docs_by_call(cat).select("docid", "collectdatetime")
+    known = _month_number(F.greatest("docdatetime", "collectdatetime"))
+    calls = company_calls(cat).join(collected, "docid").select(
+        "uri", F.greatest(known, F.lit(start)).alias("m"), F.struct("docdatetime", "docid", "sentiment").alias("call")
+    ).where(F.col("m") <= end)
+
+    def last_two(found: Column) -> Column:
+        return F.slice(F.sort_array(found, asc=False), 1, 2)
+
+    # Calls are reduced to two per month before the months of a company are gone through in order.
+    months = calls.groupBy("uri", "m").agg(F.count("*").alias("n"), last_two(F.collect_list("call")).alias("latest"))
+    order = Window.partitionBy("uri").orderBy("m")
+    months = months.select(
+        "uri", "m", F.sum("n").over(order).alias("n_calls"), last_two(F.flatten(F.collect_list("latest").over(order))).alias("latest"),
+        F.coalesce(F.lead("m").over(order) - 1, F.lit(end)).alias("until"))
+    months = months.withColumn("docid", F.col("latest")[0]["docid"])
+    scores = cat.table("doc_scores").where(F.col("scoretype") == "readability")
+    readability = semi(scores, months.select("docid").distinct()).groupBy("docid").agg(F.avg(parse_number("score")).alias("readability"))
+    sentiment = F.col("latest")[0]["sentiment"]
+    found = months.join(readability, "docid", "left").withColumn("m", F.explode(F.sequence("m", "until")))
+    return found.select(
+        "uri", F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("month"), "n_calls", "docid",
+        sentiment.alias("sentiment"), (sentiment - F.get("latest", F.lit(1))["sentiment"]).alias("change"), "readability")

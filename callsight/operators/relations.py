@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,15 @@ def representative_pairs(cat: Catalog, uri: str | None = None) -> DataFrame:
     return co
 
 
+def of_companies(pairs: DataFrame, companies: DataFrame | Iterable[str] | None) -> DataFrame:
+    """Pairs of the given companies: a table with a column uri, some uris, or None for all."""
+    if companies is None:
+        return pairs
+    if isinstance(companies, DataFrame):
+        return semi(pairs, companies, "uri")
+    return pairs.filter(F.col("uri").isin(list(companies)))
+
+
 def call_keys(pairs: DataFrame) -> DataFrame:
     """The distinct call ids of some (docid, uri) pairs, to cut per-call tables with."""
     return pairs.select("docid").distinct()

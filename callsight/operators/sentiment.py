@@ -20,15 +20,13 @@ def _sign(col: str) -> Column:
     return F.when(F.col(col) < 0, "below").otherwise("above")
 
 
-def peer_sentiment_series(cat: Catalog, uris: Iterable[str] | None, as_of: AsOf, days: int = 1700) -> DataFrame:
-    """Call sentiment of several companies (None: all) over the trailing window, in one query.
+def peer_sentiment_series(cat: Catalog, companies: DataFrame | Iterable[str] | None, as_of: AsOf, days: int = 1700) -> DataFrame:
+    """Call sentiment of several companies (a table with a column uri, some uris, or None for all) over the trailing window, in one query.
 
     One row per (uri, docs row) of a represented call with a call time in the window and
     a sentiment; repeated docs rows appear twice.
     """
-    pairs = R.representative_pairs(cat)
-    if uris is not None:
-        pairs = pairs.filter(F.col("uri").isin(list(uris)))
+    pairs = R.of_companies(R.representative_pairs(cat), companies)
     docs = cat.table("docs").filter(
         (F.col("docdatetime") >= days_before(as_of, days)) & F.col("sentiment").isNotNull()
     )
@@ -173,16 +171,20 @@ def _per_uri_topic_sentiment(cat: Catalog, pairs: DataFrame, keys: list[str], as
 
 
 def _per_uri_readability(cat: Catalog, pairs: DataFrame, keys: list[str], as_of: AsOf, days: int) -> DataFrame:
-    """Per (keys, uri): mean parsed readability over pairs x docs x doc_scores rows."""
+    """Per (keys, uri): mean parsed readability over pairs x docs x doc_scores rows.
+
+    Scores are cut to the pairs' recent calls before they are aggregated.
+    """
     docs = R.docs_by_call(cat, F.col("docdatetime") >= since_midnight(as_of, days)).select("docid", "date", "n_copies")
+    calls = pairs.join(docs, "docid")
     scores = (
-        cat.table("doc_scores").filter(F.col("scoretype") == "readability")
+        R.semi(cat.table("doc_scores").filter(F.col("scoretype") == "readability"), R.call_keys(calls))
         .select("docid", parse_number("score").alias("v"))
         .filter(F.col("v").isNotNull())
         .groupBy("docid").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("c"))
     )
     return (
-        pairs.join(docs, "docid").join(scores, "docid")
+        calls.join(scores, "docid")
         .groupBy(*keys, "uri")
         .agg((F.sum(F.col("n_copies") * F.col("s")) / F.sum(F.col("n_copies") * F.col("c"))).alias("value"))
     )

@@ -74,3 +74,29 @@ def paragraphs(cat: Catalog) -> DataFrame:
             F.coalesce("topics", none).alias("topics"), F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
             F.coalesce("text", F.lit("")).alias("text"))
     )
+
+
+def executive_moves(cat: Catalog) -> DataFrame:
+    """Per company and executive: the calls in which they speak for it, how many calls it had before the first
+    and since the last of them, and the company for which they spoke just before.
+
+    Calls are in order of their time, then docid. Persons are told apart by entityid.
+    """
+    dated = docs_by_call(cat).where("docdatetime is not null").select("docid", F.struct("docdatetime", "docid").alias("at"))
+    order = Window.partitionBy("uri").orderBy("at")
+    calls = representative_pairs(cat).join(dated, "docid").withColumn("place", F.row_number().over(order))
+    sizes = calls.groupBy("uri").agg(F.max("place").alias("size"))
+    spoke = cat.table("section_speakers").where("role = 'executive' and entityid is not null").groupBy("docid", "entityid").agg(
+        F.min("name").alias("name"))
+    served = calls.join(spoke, "docid")
+    terms = served.groupBy("uri", "entityid").agg(
+        F.min("name").alias("name"), F.count("*").alias("n_calls"),
+        F.min(F.struct("at", "place")).alias("first"), F.max(F.struct("at", "place")).alias("last"))
+    # The companies of a person's calls, call by call.
+    career = served.groupBy("entityid", "at").agg(F.min("uri").alias("served"))
+    before = F.lag("served").over(Window.partitionBy("entityid").orderBy("at"))
+    career = career.select("entityid", F.col("at.docid").alias("first_docid"), before.alias("previous_uri"))
+    return terms.join(sizes, "uri").withColumn("first_docid", F.col("first.at.docid")).join(career, ["entityid", "first_docid"]).select(
+        "uri", "entityid", "name", "n_calls", "first_docid", F.col("last.at.docid").alias("last_docid"),
+        (F.col("first.place") - 1).cast("long").alias("calls_before"),
+        (F.col("size") - F.col("last.place")).cast("long").alias("calls_since"), "previous_uri")

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsight.functions.dates import days_before, month_label, quarter_label, quarter_start, since_midnight
 from callsight.functions.text import company_name
 from callsight.operators import relations as R
 from callsight.operators.spans import covering_spans
+from callsight.sinks import store_and_read
 from callsight.sources.catalog import Catalog
 
 AsOf = str | _dt.datetime
@@ -199,23 +200,45 @@ def all_company_topic_importance(cat: Catalog, as_of: AsOf, days: int = 1600) ->
     )
 
 
-def _recent_topic_rows(cat: Catalog, pairs: DataFrame, as_of: AsOf, days: int, topic: str | None = None) -> DataFrame:
-    """pairs x docs x doc_topics with call date (as midnight) >= as_of - days.
+CELL_KEY = ["uri", "date", "name"]
 
-    Returns the pair columns plus date, name, w (product rows), ws, wc (score stats).
-    The date window applies to the stored calls, and topics are cut to the pairs' calls in
-    it before they are aggregated.
+
+def topic_cells(cat: Catalog) -> DataFrame:
+    """Per company, call date and topic: joined rows w, and sum ws and count wc of their scores.
+
+    Cells add up over any stretch of days, so that trends need not go back to the calls.
     """
-    docs = R.docs_by_call(cat, F.col("docdatetime") >= since_midnight(as_of, days)).select("docid", "date", "n_copies")
-    recent = pairs.join(docs, "docid")
-    facts = _topic_stats(cat, R.call_keys(recent), topic)
-    return (
-        recent
-        .join(facts, "docid")
-        .withColumn("w", F.col("n_copies") * F.col("n"))
-        .withColumn("ws", R.weighted("n_copies", "s"))
-        .withColumn("wc", F.col("n_copies") * F.col("c"))
-    )
+    return _company_topic_rows(cat, R.representative_pairs(cat), F.col("docdatetime").isNotNull())
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Cells of different calls added up."""
+    scores = F.struct(F.sum("ws.exact").alias("exact"), F.sum("ws.rest").alias("rest"))
+    return cells.groupBy(*CELL_KEY).agg(F.sum("w").alias("w"), scores.alias("ws"), F.sum("wc").alias("wc"))
+
+
+def _company_topic_rows(cat: Catalog, pairs: DataFrame, where: Column, topic: str | None = None) -> DataFrame:
+    """The cells of some companies' calls. Topics are cut to these calls before they are aggregated."""
+    calls = pairs.join(R.docs_by_call(cat, where).select("docid", "date", "n_copies"), "docid")
+    rows = calls.join(_topic_stats(cat, R.call_keys(calls), topic), "docid")
+    return merge_cells(rows.select(
+        *CELL_KEY, (F.col("n_copies") * F.col("n")).alias("w"), R.weighted("n_copies", "s").alias("ws"),
+        (F.col("n_copies") * F.col("c")).alias("wc")))
+
+
+def _recent_topic_rows(cat: Catalog, companies: DataFrame, as_of: AsOf, days: int, topic: str | None = None) -> DataFrame:
+    """Topic cells of some companies (uri, ...) with call date (as midnight) >= as_of - days.
+
+    A catalog with a stored table ``topic_cells`` is asked for these alone.
+    """
+    since = since_midnight(as_of, days)
+    if cat.has_override("topic_cells"):
+        cells = cat.table("topic_cells").where(F.col("date") >= F.to_date(since))
+        cells = cells if topic is None else cells.where(F.col("name") == topic)
+    else:
+        pairs = R.of_companies(R.representative_pairs(cat), companies)
+        cells = _company_topic_rows(cat, pairs, F.col("docdatetime") >= since, topic)
+    return cells.join(companies, "uri")
 
 
 def _trending(rows: DataFrame, keys: list[str], alias: str = "topic_frequency") -> DataFrame:
@@ -225,56 +248,51 @@ def _trending(rows: DataFrame, keys: list[str], alias: str = "topic_frequency")
 
 def trending_topics(cat: Catalog, sector: str, days: int, as_of: AsOf) -> DataFrame:
     """Topics of a sector's recent calls by mean daily count over the days they occur."""
-    rows = _recent_topic_rows(cat, R.sector_representative_pairs(cat, sector), as_of, days)
+    rows = _recent_topic_rows(cat, R.sector_uris(cat, sector), as_of, days)
     return _trending(rows, []).select("name", "topic_frequency")
 
 
 def all_sector_trending_topics(cat: Catalog, days: int, as_of: AsOf) -> DataFrame:
     """trending_topics for every level-3 sector in one pass, tagged with the sector."""
-    pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
-    rows = _recent_topic_rows(cat, pairs, as_of, days)
+    rows = _recent_topic_rows(cat, R.sector_pairs(cat), as_of, days)
     return _trending(rows, ["sector"]).select("sector", "name", "topic_frequency")
 
 
 def topic_change(cat: Catalog, sector: str, days: int, as_of: AsOf, recent_days: int = 100) -> DataFrame:
     """Per topic of a sector, mean daily count over the last ``recent_days`` next to the
     same over the last ``days`` (windows may overlap); topics present in both."""
-    return _topic_changes(cat, R.sector_representative_pairs(cat, sector), [], days, as_of, recent_days)
+    return _topic_changes(cat, R.sector_uris(cat, sector), [], days, as_of, recent_days)
 
 
 def all_sector_topic_changes(cat: Catalog, days: int, as_of: AsOf, recent_days: int = 100) -> DataFrame:
     """topic_change for every level-3 sector in one pass, tagged with the sector."""
-    pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
-    return _topic_changes(cat, pairs, ["sector"], days, as_of, recent_days)
+    return _topic_changes(cat, R.sector_pairs(cat), ["sector"], days, as_of, recent_days)
 
 
-def _topic_changes(cat: Catalog, pairs: DataFrame, keys: list[str], days: int, as_of: AsOf, recent_days: int) -> DataFrame:
-    recent = _trending(_recent_topic_rows(cat, pairs, as_of, recent_days), keys, "freq_recent")
-    window = _trending(_recent_topic_rows(cat, pairs, as_of, days), keys, "freq_window")
+def _topic_changes(cat: Catalog, companies: DataFrame, keys: list[str], days: int, as_of: AsOf, recent_days: int) -> DataFrame:
+    recent = _trending(_recent_topic_rows(cat, companies, as_of, recent_days), keys, "freq_recent")
+    window = _trending(_recent_topic_rows(cat, companies, as_of, days), keys, "freq_window")
     return recent.join(window, [*keys, "name"]).select(*keys, "name", "freq_recent", "freq_window")
 
 
 def topic_frequency_over_time(cat: Catalog, topic: str, sector: str, days: int, as_of: AsOf, top: int = 3) -> DataFrame:
     """Monthly frequency of one topic for a sector (mean of per-company daily counts in
     the month) plus monthly series of the ``top`` sector companies mentioning it most."""
-    rows = _recent_topic_rows(cat, R.sector_representative_pairs(cat, sector), as_of, days, topic)
-    base = (
+    rows = _recent_topic_rows(cat, R.sector_uris(cat, sector), as_of, days, topic)
+    # One small row per company and month serves all three results, so it is stored.
+    months = store_and_read(
         rows.groupBy("uri", "date").agg(F.sum("w").alias("cnt"))
-        .withColumn("year_month", month_label("date"))
-    )
-    sector_series = base.groupBy("year_month").agg(F.avg("cnt").alias("topic_frequency")).select(
+        .groupBy("uri", month_label("date").alias("year_month")).agg(F.sum("cnt").alias("total"), F.count("*").alias("days")),
+        "topic-months")
+    mean = (F.sum("total") / F.sum("days")).alias("topic_frequency")
+    sector_series = months.groupBy("year_month").agg(mean).select(
         F.lit("sector").alias("series"), F.lit(None).cast("string").alias("uri"),
         F.lit(None).cast("string").alias("name"), "year_month", "topic_frequency",
     )
-    leaders = (
-        base.groupBy("uri").agg(F.avg("cnt").alias("mean_cnt"))
-        .orderBy(F.desc("mean_cnt"), F.asc("uri")).limit(top).select("uri")
-    )
-    company_series = (
-        R.semi(base, leaders, "uri")
-        .groupBy("uri", "year_month").agg(F.avg("cnt").alias("topic_frequency"))
-        .select(F.lit("company").alias("series"), "uri", company_name("uri").alias("name"), "year_month", "topic_frequency")
-    )
+    leaders = months.groupBy("uri").agg(mean).orderBy(F.desc("topic_frequency"), F.asc("uri")).limit(top).select("uri")
+    company_series = R.semi(months, leaders, "uri").select(
+        F.lit("company").alias("series"), "uri", company_name("uri").alias("name"), "year_month",
+        (F.col("total") / F.col("days")).alias("topic_frequency"))
     return sector_series.unionByName(company_series)
 
 
@@ -284,9 +302,8 @@ def all_sector_topic_frequencies(cat: Catalog, days: int, as_of: AsOf) -> DataFr
     Means of per-company daily counts, as in topic_frequency_over_time; rows with a null
     uri are the sector's own series.
     """
-    pairs = R.representative_pairs(cat).join(R.sector_pairs(cat), "uri")
     daily = (
-        _recent_topic_rows(cat, pairs, as_of, days)
+        _recent_topic_rows(cat, R.sector_pairs(cat), as_of, days)
         .groupBy("sector", "name", "uri", "date").agg(F.sum("w").alias("cnt"))
         .withColumn("year_month", month_label("date"))
     )
@@ -296,7 +313,7 @@ def all_sector_topic_frequencies(cat: Catalog, days: int, as_of: AsOf) -> DataFr
 
 def sector_top_topics_by_score(cat: Catalog, sector: str, as_of: AsOf, days: int = 700, k: int = 20) -> DataFrame:
     """The k topics with the highest mean score over a sector's recent calls-by-topics rows."""
-    rows = _recent_topic_rows(cat, R.sector_representative_pairs(cat, sector), as_of, days)
+    rows = _recent_topic_rows(cat, R.sector_uris(cat, sector), as_of, days)
     scores = (
         rows.groupBy("name").agg(R.weighted_mean(None, "ws", "wc").alias("score"))
         .filter(F.col("score").isNotNull())

@@ -55,12 +55,6 @@ def largest_rated_sector(cat: Catalog, level: str, region: str, ig_hy: str) -> s
     return _first(counts.orderBy(F.desc("n"), F.asc(level)).limit(1), level)
 
 
-def sector_members(cat: Catalog, sector: str, level: str = "vgi_sector_3") -> list[str]:
-    """Uris listed under a sector value: the bounded selection list of a sector view."""
-    rows = R.sector_uris(cat, sector, level).orderBy("uri").collect()
-    return [r["uri"] for r in rows]
-
-
 def commonest_topic(cat: Catalog) -> str | None:
     """The topic name with the most topic rows; ties go to the smaller name."""
     counts = cat.table("doc_topics").groupBy("name").agg(F.count(F.lit(1)).alias("n"))

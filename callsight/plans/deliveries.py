@@ -31,14 +31,22 @@ KEPT = [
     KeptTable(MergedTable("heatmap_base_cells", heatmap.CELL_KEY, heatmap.merge_cells), heatmap.cell_states, heatmap.cell_means),
     KeptTable(reviews.MERGED_REVIEWS, lambda cat: reviews.review_states(cat.table("sentence_reviews")), reviews.current_reviews),
     KeptTable(MergedTable("daily_topic_mentions", ["date", "name"], topics.merge_mentions), topics.daily_mentions, lambda rows: rows),
+    KeptTable(MergedTable("topic_cells", topics.CELL_KEY, topics.merge_cells), topics.topic_cells, lambda rows: rows),
 ]
 
 
-def take_in(tables: StoredTables, delivery: Catalog, name: str) -> None:
-    """Bring all stored tables up to date with a delivery; one taken in before under this name changes nothing."""
-    for kept in KEPT:
-        if not tables.holds(kept.merged.name, name):
-            tables.merge(kept.merged, kept.states(delivery), name)
+def take_in(tables: StoredTables, delivery: Catalog, name: str, kept: list[KeptTable] = KEPT) -> None:
+    """Bring stored tables up to date with a delivery; one taken in before under this name changes nothing."""
+    for table in kept:
+        if not tables.holds(table.merged.name, name):
+            tables.merge(table.merged, table.states(delivery), name)
+
+
+def with_stored(cat: Catalog, tables: StoredTables) -> Catalog:
+    """``cat`` with the stored company relation and topic cells, which topic trends then read instead of the raw tables."""
+    for name in ("company_documents", "topic_cells"):
+        cat = cat.with_table(name, stored_rows(tables, name))
+    return cat
 
 
 def stored_rows(tables: StoredTables, name: str) -> DataFrame:

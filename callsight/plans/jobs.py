@@ -148,9 +148,8 @@ def sector_event_class_share(spark: SparkSession, root: str) -> DataFrame:
 def peer_sentiment_series(spark: SparkSession, root: str, uris: list[str] | None = None,
                           as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     cat = Catalog(spark, root)
-    if uris is None:
-        uris = D.sector_members(cat, _sector(cat, None))
-    return sentiment.peer_sentiment_series(cat, uris, as_of)
+    peers = relations.sector_uris(cat, _sector(cat, None)) if uris is None else uris
+    return sentiment.peer_sentiment_series(cat, peers, as_of)
 
 
 def company_theme_view(spark: SparkSession, root: str, uri: str | None = None, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
@@ -357,9 +356,8 @@ def heatmap_sector_row(spark: SparkSession, root: str, uris: list[str] | None =
                        category: str = D.DEFAULT_CATEGORY, start_year: int = D.DEFAULT_START_YEAR,
                        end_year: int = D.DEFAULT_END_YEAR) -> DataFrame:
     cat = Catalog(spark, root)
-    if uris is None:
-        uris = D.sector_members(cat, _sector(cat, None))
-    return heatmap.heatmap_sector_row(cat, uris, category, start_year, end_year)
+    members = relations.sector_uris(cat, _sector(cat, None)) if uris is None else uris
+    return heatmap.heatmap_sector_row(cat, members, category, start_year, end_year)
 
 
 def _heatmap_args(level: str, category: str, start_year: int, end_year: int, region: str, ig_hy: str) -> dict:
@@ -571,6 +569,14 @@ def earnings_watchlist(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS
     return history.earnings_watchlist(Catalog(spark, root), as_of, days)
 
 
+def company_month_history(spark: SparkSession, root: str, first: str = "2015-01", last: str = "2024-12") -> DataFrame:
+    return history.company_month_history(Catalog(spark, root), first, last)
+
+
+def executive_moves(spark: SparkSession, root: str) -> DataFrame:
+    return speakers.executive_moves(Catalog(spark, root))
+
+
 def event_sentiment_study(spark: SparkSession, root: str) -> DataFrame:
     return history.event_sentiment_study(Catalog(spark, root))
 

@@ -22,7 +22,6 @@ def test_default_rules_match_brute_force(spark):
             members.setdefault(p["vgi_sector_3"], set()).add(p["uri"])
     top = max(len(v) for v in members.values())
     assert D.largest_sector(cat) == min(s for s, v in members.items() if len(v) == top)
-    assert D.sector_members(cat, D.largest_sector(cat)) == sorted(members[D.largest_sector(cat)])
 
     topics = Counter(r["name"] for r in cat.table("doc_topics").collect())
     top = max(topics.values())

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsight.operators import heatmap, relations, reviews, topics
-from callsight.plans.deliveries import KEPT, changed_rows, stored_rows, take_in
+from callsight.plans.defaults import DEFAULT_AS_OF as AS_OF, largest_sector
+from callsight.plans.deliveries import KEPT, changed_rows, stored_rows, take_in, with_stored
 from callsight.sources.catalog import Catalog
 from callsight.stored import StoredTables
 from tests.conftest import data_dir
@@ -37,6 +38,12 @@ def test_deliveries_one_after_the_other(spark, tmp_path):
              "latest_sentence_reviews": reviews.latest_sentence_reviews(cat), "daily_topic_mentions": topics.daily_mentions(cat)}
     for name, df in whole.items():
         assert rows(stored_rows(tables, name)) == rows(df), name
+    kept_up = with_stored(cat, tables)
+    for trend in (lambda c: topics.all_sector_trending_topics(c, 3000, AS_OF), lambda c: topics.all_sector_topic_changes(c, 3000, AS_OF, 900),
+                  lambda c: topics.sector_top_topics_by_score(c, largest_sector(cat), AS_OF, 3000)):
+        found = trend(kept_up)
+        assert rows(found) == rows(trend(cat)) != []
+        assert not any("doc_topics" in path or "relationships" in path for path in found.inputFiles())
     take_in(tables, part_of(cat, "docid % 3 != 0"), "second")
     commits = tables.spark.read.parquet(f"{tables.path}/commits")
     assert commits.agg(F.max("version")).first()[0] == 1
