@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from callsight.llm.bpe import Remembered
 from callsight.llm.tables import limit_batches
+from callsight.sinks import store_and_read
 
 BITS = 128
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x165667B19E3779F9], np.uint64)
@@ -38,8 +39,8 @@ def fingerprint(text: str) -> bytes:
     words = text.lower().split()
     if not words:
         return bytes(BITS // 8)
-    hashes, sizes = (np.array(c) for c in zip(*map(_WORDS.__getitem__, words)))
-    hashes = hashes.astype(np.uint64)
+    hashes, sizes = zip(*map(_WORDS.__getitem__, words))
+    hashes, sizes = np.array(hashes, np.uint64), np.array(sizes)
     if len(words) > 1:
         hashes, sizes = hashes[:-1] * _MIX[0] + hashes[1:], sizes[:-1] + sizes[1:]
     votes = np.zeros(BITS)
@@ -113,5 +114,26 @@ def within_radius(prints: DataFrame, queries: DataFrame, radius: int = 3, blocks
         "query", "fingerprint", "bits").distinct()
 
 
+def compare_versions(pairs: DataFrame, every: int = 20) -> DataFrame:
+    """Fingerprints of documents (doc_id, text) and their ``edited`` texts, compared with each other and with
+    the document ``next_id``, all by share of equal bits.
+
+    For every document whose doc_id is divisible by ``every``, ``n_near`` counts the other documents with a fingerprint
+    within 3 bits. Null texts count as empty. Of rows that share a doc_id each is compared with each next one.
+    """
+    pairs = pairs.select("doc_id", "next_id", "text", "edited").withColumns({
+        "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long"), "edited_sha256": F.sha2(F.coalesce("edited", F.lit("")), 256)})
+    prints = store_and_read(fingerprint_documents(pairs, ("text", "edited")), "fingerprints")
+    others = prints.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next"))
+    sizes = prints.groupBy(F.col("text").alias("fingerprint")).agg(F.count("*").alias("n"))
+    asked = F.col("doc_id") % every == 0
+    near = within_radius(prints.select(F.col("text").alias("fingerprint")), prints.where(asked).select(F.col("text").alias("fingerprint")))
+    near = near.join(sizes, "fingerprint").groupBy("query").agg(F.sum("n").alias("n"))
+    return prints.join(others, "next_id").join(near, F.col("text") == F.col("query"), "left").select(
+        "doc_id", "n_chars", "edited_sha256", as_hex("text").alias("fingerprint"), as_hex("edited").alias("edited_fingerprint"),
+        likeness("text", "edited").alias("near_edited"), likeness("text", "next").alias("near_next"),
+        F.when(asked, F.col("n") - 1).alias("n_near"))
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
