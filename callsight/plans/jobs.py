@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callsight.operators import (
     classifier, companies, docview, events, heatmap, history, keywords, mentions, relations, reviews, scores, sentiment,
-    similarity, speakers, topics,
+    similarity, speakers, topics, wording,
 )
 from callsight.plans import dashboard
 from callsight.plans import defaults as D
@@ -577,6 +577,14 @@ def executive_moves(spark: SparkSession, root: str) -> DataFrame:
     return speakers.executive_moves(Catalog(spark, root))
 
 
+def question_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return wording.question_coverage(Catalog(spark, root))
+
+
+def call_text_change(spark: SparkSession, root: str) -> DataFrame:
+    return wording.call_text_change(Catalog(spark, root))
+
+
 def event_sentiment_study(spark: SparkSession, root: str) -> DataFrame:
     return history.event_sentiment_study(Catalog(spark, root))
 
