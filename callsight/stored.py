@@ -35,9 +35,8 @@ class MergedTable(NamedTuple):
 def source_files(spark: SparkSession, *paths: str) -> str:
     """A digest of the files under some paths: their names, sizes and times of change."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    rows = files.select(F.concat_ws("|", "path", "length", F.col("modificationTime").cast("double")).alias("file"))
-    listed = rows.agg(F.array_join(F.sort_array(F.collect_list(F.sha2("file", 256))), "")).first()[0]
-    return hashlib.sha256(listed.encode()).hexdigest()
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count("*"), F.sum("length"), F.bit_xor(mark), F.sum(F.shiftright(mark, 32))).first()))
 
 
 def shared_tables(spark: SparkSession, source_root: str) -> StoredTables:
