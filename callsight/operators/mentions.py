@@ -35,9 +35,10 @@ def company_mention_rank(cat: Catalog, follow: float = 0.85, tolerance: float =
     scores = companies.withColumn("score", F.lit(1.0 / max(n, 1)))
     distance = float(n > 0)
     while distance > tolerance:
-        reached = links.join(scores.select(F.col("uri").alias("a"), "score"), "a").groupBy(F.col("b").alias("uri")).agg(
+        # Merged, not broadcast: a broadcast goes through the driver, again at each step.
+        reached = links.join(scores.select(F.col("uri").alias("a"), "score").hint("merge"), "a").groupBy(F.col("b").alias("uri")).agg(
             F.sum(F.col("share") * F.col("score")).alias("reached"))
-        step = scores.join(reached, "uri", "left").select(
+        step = scores.join(reached.hint("merge"), "uri", "left").select(
             "uri", "n_calls", F.col("score").alias("before"), F.coalesce("reached", F.lit(0.0)).alias("reached")).checkpoint()
         elsewhere = (1 - follow * step.agg(F.sum("reached")).first()[0]) / n
         scores = step.withColumn("score", follow * F.col("reached") + F.lit(elsewhere))

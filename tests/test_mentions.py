@@ -36,3 +36,17 @@ def test_scores(spark):
 
 def test_no_mentions(spark):
     assert company_mention_rank(_catalog(spark, [(7, "e", "e")])).collect() == []
+
+
+def test_steps_send_nothing_through_the_driver(spark, monkeypatch, capsys):
+    plans = []
+    keep = type(spark.range(1)).checkpoint
+
+    def seen(self, *args):
+        self.explain()
+        plans.append(capsys.readouterr().out)
+        return keep(self, *args)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", seen)
+    mentions.company_mention_rank(Catalog(spark, data_dir("sf0.001"))).collect()
+    assert plans and not any("Broadcast" in plan for plan in plans)
