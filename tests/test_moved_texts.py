@@ -30,3 +30,7 @@ def test_call_text_change(cat, capsys):
     found = wording.call_text_change(cat)
     assert times_moved(found, capsys, "text") == 1
     assert times_moved(found, capsys, "word") == 1
+
+
+def test_questions(cat, capsys):
+    assert times_moved(wording._questions(cat), capsys, "text", "asked", "answered") == 1
