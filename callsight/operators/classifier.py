@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer
@@ -11,6 +16,8 @@ from pyspark.sql import functions as F
 from callsight.sources.catalog import Catalog
 
 LABELS = ["negative", "neutral", "positive"]
+# Every step of the training sends the driver weights of all terms from some of the partitions, so they are few and large.
+PHRASES_PER_PARTITION = 250_000
 
 
 def labelled_phrases(cat: Catalog) -> DataFrame:
@@ -39,10 +46,28 @@ def train_classifier(phrases: DataFrame) -> PipelineModel:
     return Pipeline(stages=[words, pairs, both, counts, fit, name]).fit(phrases.withColumn("target", target))
 
 
+def _best_label(weights: np.ndarray, intercepts: np.ndarray, labels: list[str]) -> Callable[[pa.Array], pa.Array]:
+    """A function that labels feature vectors by the greatest sum of their terms' weights (terms x labels)."""
+
+    def label(features: pa.Array) -> pa.Array:
+        terms, counts = features.field("indices"), features.field("values").flatten().to_numpy()
+        rows = np.repeat(np.arange(len(features)), pc.list_value_length(terms).to_numpy())
+        found = weights[terms.flatten().to_numpy()] * counts[:, None]
+        sums = [np.bincount(rows, x, len(features)) + start for x, start in zip(found.T, intercepts)]
+        return pa.array(labels).take(pa.array(np.argmax(sums, axis=0)))
+
+    return label
+
+
 def predict_labels(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` with the saved classifier's label for ``text`` as ``predicted`` (a null text counts as empty)."""
-    found = PipelineModel.load(path).transform(rows.withColumn("text", F.coalesce("text", F.lit(""))))
-    return found.select(*rows.columns, "predicted")
+    """``rows`` with the saved classifier's label for ``text`` as ``predicted`` (a null text counts as empty).
+
+    The saved weights are looked up by term: the fitted stage itself would go through all of them for each text.
+    """
+    *features, fit, name = PipelineModel.load(path).stages
+    found = PipelineModel(features).transform(rows.withColumn("text", F.coalesce("text", F.lit(""))))
+    label = _best_label(fit.coefficientMatrix.toArray().T.copy(), fit.interceptVector.toArray(), name.getLabels())
+    return found.select(*rows.columns, F.arrow_udf(label, "string")("features").alias("predicted"))
 
 
 def _split_phrases(cat: Catalog) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +80,8 @@ def _split_phrases(cat: Catalog) -> tuple[DataFrame, DataFrame]:
 
 def train_and_save(cat: Catalog, path: str) -> None:
     """Train on four fifths of the phrases and save the model to ``path``."""
-    train_classifier(_split_phrases(cat)[0]).save(path)
+    learned = _split_phrases(cat)[0]
+    train_classifier(learned.coalesce(learned.count() // PHRASES_PER_PARTITION + 1)).save(path)
 
 
 def held_out_labels(cat: Catalog, path: str) -> DataFrame:

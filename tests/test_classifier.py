@@ -3,10 +3,11 @@
 import tempfile
 from collections import Counter
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from callsight.operators import docview
-from callsight.operators.classifier import held_out_labels, labelled_phrases, train_and_save
+from callsight.operators import classifier, docview
+from callsight.operators.classifier import held_out_labels, labelled_phrases, predict_labels, train_and_save, train_classifier
 from callsight.operators.docview import lexicon_label
 from callsight.plans import jobs
 from callsight.sources.catalog import Catalog
@@ -51,3 +52,34 @@ def test_label_needs_more_than_half(spark):
             (4, "d", []), (5, "e", None)]
     cat = Catalog(spark, "/nonexistent", {"annotated_phrases": spark.createDataFrame(rows, SCHEMAS["annotated_phrases"])})
     assert sorted(map(tuple, labelled_phrases(cat).collect())) == [(1, "a", "positive"), (3, "", "negative")]
+
+
+def test_labels_are_those_of_the_fitted_stage_without_running_it(spark, monkeypatch):
+    said = [("profit rose", "positive"), ("profit fell", "negative"), ("the report is out", "neutral")]
+    phrases = spark.createDataFrame(said * 4, "text string, label string")
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    fitted = train_classifier(phrases)
+    fitted.save(path)
+    texts = [(i, text) for i, text in enumerate(["profit rose", "it fell, fell", "rose", "out", "unheard of", "", None])]
+    rows = spark.createDataFrame(texts, "id int, text string")
+    expected = {r["id"]: r["predicted"] for r in fitted.transform(rows.fillna("")).collect()}
+
+    def refuse(*_):
+        raise AssertionError("goes through all weights for each text")
+
+    monkeypatch.setattr(LogisticRegressionModel, "transform", refuse)
+    assert {r["id"]: r["predicted"] for r in predict_labels(rows, path).collect()} == expected
+
+
+def test_training_gathers_weights_from_few_partitions(spark, monkeypatch):
+    rows = [(i, f"made-up phrase {i}", ["neutral"]) for i in range(40)]
+    phrases = spark.createDataFrame(rows, SCHEMAS["annotated_phrases"]).repartition(7)
+    used = []
+
+    class Trained:
+        def save(self, path):
+            pass
+
+    monkeypatch.setattr(classifier, "train_classifier", lambda learned: used.append(learned.rdd.getNumPartitions()) or Trained())
+    train_and_save(Catalog(spark, "/nonexistent", {"annotated_phrases": phrases}), "unused")
+    assert used == [1]
