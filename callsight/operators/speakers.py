@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,27 +54,30 @@ def paragraphs(cat: Catalog) -> DataFrame:
     the call represents and the topics whose spans meet the section; both lists in order, empty if there are none.
     """
     key = ["docid", "sectionid"]
-    sections = cat.table("sections").groupBy(*key).agg(F.first(category_expr()).alias("category"))
-    sentences = cat.table("sentences").dropDuplicates(["docid", "sentenceid"])
-    texts = sentences.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_sentences"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("sentenceid", "text")))["text"], " ").alias("text"))
     spans = cat.table("doc_topics").select("docid", "name", "startsentenceid", "endsentenceid").distinct()
-    topics = (
-        covering_spans(sentences.select(*key, "sentenceid"), spans, "inner")
-        .groupBy(*key).agg(F.sort_array(F.collect_set("t_name")).alias("topics"))
-    )
+    ids = cat.table("sentences").select(*key, "sentenceid").dropDuplicates(["docid", "sentenceid"])
+    topics = covering_spans(ids, spans, "inner").groupBy(*key).agg(F.sort_array(F.collect_set("t_name")).alias("topics"))
+    # What is known of a section meets in the partition of its call, so that its text moves once.
+    parts = [
+        cat.table("sections").select(*key, category_expr().alias("category")),
+        section_speakers(cat).select(*key, F.col("name").alias("speaker")), topics,
+        cat.table("sentences").select(*key, F.struct("sentenceid", "text").alias("sentence")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition("docid")
+    sections = rows.groupBy(*key).agg(
+        *(F.first(c, ignorenulls=True).alias(c) for c in ("category", "speaker", "topics")),
+        F.sort_array(F.collect_list("sentence")).alias("sentences")).where("category is not null")
+    sections = sections.withColumn("sentences", F.filter(
+        "sentences", lambda x, i: (i == 0) | (x["sentenceid"] != F.get("sentences", i - 1)["sentenceid"])))
     companies = representative_pairs(cat).groupBy("docid").agg(F.sort_array(F.collect_set("uri")).alias("companies"))
     none = F.array().cast("array<string>")
     return (
-        sections.join(texts, key, "left").join(topics, key, "left")
-        .join(section_speakers(cat).select(*key, F.col("name").alias("speaker")), key, "left")
-        .join(docs_by_call(cat).select("docid", "title", "docdatetime"), "docid", "left")
+        sections.join(docs_by_call(cat).select("docid", "title", "docdatetime"), "docid", "left")
         .join(companies, "docid", "left")
         .select(
             *key, "title", "docdatetime", "category", "speaker", F.coalesce("companies", none).alias("companies"),
-            F.coalesce("topics", none).alias("topics"), F.coalesce("n_sentences", F.lit(0)).alias("n_sentences"),
-            F.coalesce("text", F.lit("")).alias("text"))
+            F.coalesce("topics", none).alias("topics"), F.size("sentences").cast("long").alias("n_sentences"),
+            F.array_join("sentences.text", " ").alias("text"))
     )
 
 

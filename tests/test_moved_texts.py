@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from callsight.operators import relations, wording
+from callsight.operators import relations, speakers, wording
 from callsight.sources.catalog import Catalog
 from callsight.sources.schemas import SCHEMAS
 from tests.plans import times_moved
@@ -34,3 +34,7 @@ def test_call_text_change(cat, capsys):
 
 def test_questions(cat, capsys):
     assert times_moved(wording._questions(cat), capsys, "text", "asked", "answered") == 1
+
+
+def test_paragraphs(cat, capsys):
+    assert times_moved(speakers.paragraphs(cat), capsys, "text", "sentence", "sentences") == 1
