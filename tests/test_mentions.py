@@ -48,5 +48,5 @@ def test_steps_send_nothing_through_the_driver(spark, monkeypatch, capsys):
         return keep(self, *args)
 
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", seen)
-    mentions.company_mention_rank(Catalog(spark, data_dir("sf0.001"))).collect()
+    company_mention_rank(_catalog(spark, CALLS)).collect()
     assert plans and not any("Broadcast" in plan for plan in plans)
