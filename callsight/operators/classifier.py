@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from callsight.sources.catalog import Catalog
 
 LABELS = ["negative", "neutral", "positive"]
-# Every step of the training sends the driver weights of all terms from some of the partitions, so they are few and large.
-PHRASES_PER_PARTITION = 250_000
+# Each of the training's many steps runs a task for every partition; smaller ones would cost more than they save.
+PHRASES_PER_PARTITION = 20_000
 
 
 def labelled_phrases(cat: Catalog) -> DataFrame:
@@ -74,7 +74,7 @@ def _split_phrases(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     """(learned, held out): ids divisible by 5 are held out, and phrases that repeat their text are not learned from."""
     phrases = labelled_phrases(cat).withColumn("plain", F.lower(F.trim("text")))
     held_out = phrases.where(F.col("phrase_id") % 5 == 0)
-    learned = phrases.where(F.col("phrase_id") % 5 != 0).join(held_out.select("plain"), "plain", "left_anti")
+    learned = phrases.where(F.col("phrase_id") % 5 != 0).join(held_out.select("plain").hint("merge"), "plain", "left_anti")
     return learned, held_out
 
 

@@ -87,7 +87,7 @@ def call_tone(cat: Catalog, labels: DataFrame) -> DataFrame:
         (F.col("modelname") == R.VADER_MODEL) & (F.col("scoretype") == R.VADER_SCORETYPE)
     ).groupBy("docid").agg(F.avg(parse_number("score")).alias("vader"))
     tone = (F.col("n_positive") - F.col("n_negative")) / F.col("n_sentences")
-    return counts.withColumn("tone", tone).join(scores, "docid", "left")
+    return counts.withColumn("tone", tone).join(scores.hint("merge"), "docid", "left")
 
 
 def sentence_sentiment_labels(cat: Catalog, classifier: str | Callable[[], Classifier] | None = None) -> DataFrame:

@@ -83,3 +83,14 @@ def test_training_gathers_weights_from_few_partitions(spark, monkeypatch):
     monkeypatch.setattr(classifier, "train_classifier", lambda learned: used.append(learned.rdd.getNumPartitions()) or Trained())
     train_and_save(Catalog(spark, "/nonexistent", {"annotated_phrases": phrases}), "unused")
     assert used == [1]
+
+
+def test_phrases_and_calls_do_not_pass_through_the_driver(spark, capsys):
+    rows = [(i, f"made-up phrase {i}", ["neutral"]) for i in range(9)]
+    cat = Catalog(spark, "/nonexistent", {
+        "annotated_phrases": spark.createDataFrame(rows, SCHEMAS["annotated_phrases"]),
+        "sentence_scores": spark.createDataFrame([(1, 1, 1, "vader", "sentence-sentiment", "0.5")], SCHEMAS["sentence_scores"])})
+    classifier._split_phrases(cat)[0].explain()
+    docview.call_tone(cat, spark.createDataFrame([(1, "neutral")], "docid long, label string")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
