@@ -11,6 +11,8 @@ from callsight.operators.relations import category_expr, docs_by_call, represent
 from callsight.operators.spans import covering_spans
 from callsight.sources.catalog import Catalog
 
+STRETCH_BITS = 10  # section ids of a call that are put together in one task, as a power of two
+
 
 def section_speakers(cat: Catalog) -> DataFrame:
     """(docid, sectionid, entityid, name), one row per section with a known speaker entry."""
@@ -57,28 +59,31 @@ def paragraphs(cat: Catalog) -> DataFrame:
     spans = cat.table("doc_topics").select("docid", "name", "startsentenceid", "endsentenceid").distinct()
     ids = cat.table("sentences").select(*key, "sentenceid").dropDuplicates(["docid", "sentenceid"])
     topics = covering_spans(ids, spans, "inner").groupBy(*key).agg(F.sort_array(F.collect_set("t_name")).alias("topics"))
-    # What is known of a section meets in the partition of its call, so that its text moves once.
+    # What is known of a section meets in the partition of its stretch of the call, so that its text moves once.
+    # A very long call has many stretches, so that no task holds all of its text.
+    stretch = F.coalesce(F.shiftright("sectionid", STRETCH_BITS), F.lit(0)).alias("stretch")
     parts = [
         cat.table("sections").select(*key, category_expr().alias("category")),
         section_speakers(cat).select(*key, F.col("name").alias("speaker")), topics,
         cat.table("sentences").select(*key, F.struct("sentenceid", "text").alias("sentence")),
     ]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition("docid")
-    sections = rows.groupBy(*key).agg(
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    rows = rows.select("*", stretch).repartition("docid", "stretch")
+    sections = rows.groupBy("stretch", *key).agg(
         *(F.first(c, ignorenulls=True).alias(c) for c in ("category", "speaker", "topics")),
         F.sort_array(F.collect_list("sentence")).alias("sentences")).where("category is not null")
     sections = sections.withColumn("sentences", F.filter(
         "sentences", lambda x, i: (i == 0) | (x["sentenceid"] != F.get("sentences", i - 1)["sentenceid"])))
     companies = representative_pairs(cat).groupBy("docid").agg(F.sort_array(F.collect_set("uri")).alias("companies"))
-    none = F.array().cast("array<string>")
-    return (
-        sections.join(docs_by_call(cat).select("docid", "title", "docdatetime"), "docid", "left")
-        .join(companies, "docid", "left")
-        .select(
-            *key, "title", "docdatetime", "category", "speaker", F.coalesce("companies", none).alias("companies"),
-            F.coalesce("topics", none).alias("topics"), F.size("sentences").cast("long").alias("n_sentences"),
-            F.array_join("sentences.text", " ").alias("text"))
+    calls = (
+        cat.table("sections").select("docid", stretch).distinct()
+        .join(docs_by_call(cat).select("docid", "title", "docdatetime"), "docid", "left").join(companies, "docid", "left")
     )
+    none = F.array().cast("array<string>")
+    return sections.join(calls, ["docid", "stretch"], "left").select(
+        *key, "title", "docdatetime", "category", "speaker", F.coalesce("companies", none).alias("companies"),
+        F.coalesce("topics", none).alias("topics"), F.size("sentences").cast("long").alias("n_sentences"),
+        F.array_join("sentences.text", " ").alias("text"))
 
 
 def executive_moves(cat: Catalog) -> DataFrame:
