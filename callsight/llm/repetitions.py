op13_periodic_runs: words that cannot be in a run are not compressed

Symptom: op13_periodic_runs spends 617 CPU seconds a GB, nearly all of them in Python.
Evidence: In a profile of 12,000 documents three quarters of the time went into compressing all words by Re-Pair and looking for runs in the symbols, though every word of a run occurs in it again and most words here cannot.
Fix: Texts are cut at words that they have only once, and pieces too short for a run are set aside before Re-Pair. All runs are still found by Re-Pair. Texts without such words pay for one more sort of their words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 603 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4015 -> 1439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 92 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 262 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,6 @@
 """Periodic runs in texts: stretches of words that repeat with a period at least twice.
 
-The words of a batch of texts are compressed by Re-Pair: pairs of neighbouring symbols that occur more
+Words that cannot be in a run are set aside. The others of a batch of texts are compressed by Re-Pair: pairs of neighbouring symbols that occur more
 than once become a symbol of their own, frequent pairs first, until none repeats; what is left of each
 text is then paired off as it stands. Every run of words crosses the border between the two parts of some
 symbol. So runs are searched once for each symbol, around that border, and then carried
@@ -187,6 +187,27 @@ def _crossing(grams: np.ndarray, matcher: _Matcher, start: np.ndarray, border: n
     return which[new], Runs(first[new], last[new], period[new])
 
 
+def _repeating(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all words that may be in a run, and the number of the stretch each is in.
+
+    Every word of a run occurs again in it, so none reaches over a word that its text has once.
+    What is left between such words is looked at again as long as that sets much aside.
+    """
+    at, stretch = np.arange(len(words)), texts
+    while True:
+        before = len(at)
+        _, word, counts = np.unique(stretch * (words.max() + 1) + words[at], return_inverse=True, return_counts=True)
+        again = counts[word] > 1
+        at, stretch = at[again], stretch[again]
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) > 1) | (np.diff(stretch) != 0)
+        stretch = np.cumsum(new) - 1
+        long = (np.bincount(stretch) >= LEAST)[stretch]
+        at, stretch = at[long], stretch[long]
+        if len(at) > before / 2 or not len(at):
+            return at, stretch
+
+
 def find_runs(words: np.ndarray, texts: np.ndarray) -> Runs:
     """All maximal runs of at least LEAST words and two periods, by start and period.
 
@@ -196,6 +217,10 @@ def find_runs(words: np.ndarray, texts: np.ndarray) -> Runs:
     if len(words) < LEAST:
         return Runs(*(np.zeros(0, np.int64) for _ in range(3)))
     words = np.asarray(words, np.int64)
+    place, texts = _repeating(words, texts)
+    words = words[place]
+    if not len(words):
+        return find_runs(words, texts)
     padded = np.concatenate([words, np.full(_GRAM, -1)])
     grams = np.unique(padded[:-1] * (words.max() + 2) + padded[1:], return_inverse=True)[1]
     grams = grams[:-1] * (words.max() + 2) + padded[2:]
@@ -229,7 +254,7 @@ def find_runs(words: np.ndarray, texts: np.ndarray) -> Runs:
         if not np.array_equal(words[s: e - q], words[s + q: e]):
             raise ArithmeticError("two different stretches of words have equal hashes")
     order = np.lexsort((period, start))
-    return Runs(start[order], end[order], period[order])
+    return Runs(place[start[order]], place[end[order] - 1] + 1, period[order])
 
 
 def collapse_runs(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from callsight.llm import repetitions
 from callsight.llm.repetitions import collapse_runs, find_runs
 
 
@@ -48,6 +49,18 @@ def test_many_texts_of_one_word():
     assert len(find_runs(words, texts).start) == 0
 
 
+def test_only_words_that_may_be_in_a_run_are_compressed(monkeypatch):
+    compressed, pair_symbols = [], repetitions.pair_symbols
+    monkeypatch.setattr(repetitions, "pair_symbols", lambda words, texts: compressed.append(len(words)) or pair_symbols(words, texts))
+    once = list(range(100, 600))
+    texts = [once + [1, 2, 3] * 5 + [7] + [4, 5] * 5, once, [1, 2, 3] * 3]
+    words, numbers = np.array(sum(texts, [])), np.repeat(np.arange(3), list(map(len, texts)))
+    runs = find_runs(words, numbers)
+    assert list(zip(runs.start, runs.end, runs.period)) == [(500, 515, 3)]
+    assert compressed == [15]
+    assert len(find_runs(np.array(once), np.zeros(500, int)).start) == 0
+
+
 def test_documents(spark):
     draw = random.Random(2)
     texts = [" \n".join(map(str, repetitive_words(draw, 300))) for _ in range(40)]
