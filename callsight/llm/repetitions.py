op13_periodic_runs: Arrow splits, numbers and joins the words

Symptom: op13_periodic_runs spends 303 CPU seconds a GB, though few words are left to search for runs.
Evidence: In a profile of 12,000 documents more than half of the time went into numbering words one by one in a Python loop.
Fix: Texts are split into words, numbered and joined again by Arrow's own functions on whole batches, instead of lists of Python objects.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 603 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4015 -> 1439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 92 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 262 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,13 +9,12 @@ over to all places where the symbol stands. Pieces of longer runs are dropped.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from callsight.llm.tables import limit_batches
@@ -268,24 +267,25 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
-            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+            texts = pc.ascii_trim_whitespace(batch.column(1))
+            split = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+            sizes = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
             first = np.cumsum(sizes) - sizes
-            number = defaultdict(count().__next__)
-            words = np.fromiter((number[w] for row in rows for w in row), np.int64, sizes.sum())
-            runs = find_runs(words, np.repeat(np.arange(len(rows)), sizes))
+            said = split.flatten()
+            words = said.dictionary_encode().indices.to_numpy()
+            runs = find_runs(words, np.repeat(np.arange(len(sizes)), sizes))
             covered = np.zeros(len(words) + 1, np.int64)
             np.add.at(covered, runs.start + runs.period, 1)
             np.add.at(covered, runs.end, -1)
-            kept = np.cumsum(covered) == 0
+            kept = np.cumsum(covered)[:-1] == 0
             text = np.searchsorted(first, runs.start, side="right") - 1
-            for i in np.unique(text):
-                rows[i] = compress(rows[i], kept[first[i]: first[i] + sizes[i]].tolist())
             fields = [runs.start - first[text], runs.end - runs.start, runs.period]
             found = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(text, np.arange(len(rows) + 1)).astype(np.int32)),
+                pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)).astype(np.int32)),
                 pa.StructArray.from_arrays(list(map(pa.array, fields)), ["start", "length", "period"]))
-            collapsed = pa.array(list(map(b" ".join, rows)), pa.binary()).cast(pa.string())
+            n_kept = np.append(0, np.cumsum(kept))[np.append(first, len(words))]
+            left = pa.ListArray.from_arrays(pa.array(n_kept, pa.int32()), said.filter(pa.array(kept)))
+            collapsed = pc.binary_join(left, " ").cast(pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), found, collapsed], ["doc_id", "runs", "collapsed"])
 
     return docs.select("doc_id", "text").mapInArrow(
